@@ -119,8 +119,12 @@ def _tick_bounds(start, end) -> tuple[Column, Column]:
     return start_s, end_s
 
 
-def transitions_from_series(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
-    """State changes of every active rule at each whole minute in [start, end]."""
+def state_grid(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
+    """Every active rule's state at each whole minute in [start, end], with the previous tick's state.
+
+    Columns: rule_id, tick, value, state, from_state (``normal`` before the first tick).
+    The grid is rules x minutes of the period, independent of the data volume.
+    """
     start_s, end_s = _tick_bounds(start, end)
     cover = covered_ticks(series, active, start_s, end_s)
     grid = active.select(
@@ -129,11 +133,26 @@ def transitions_from_series(series: DataFrame, active: DataFrame, start, end) ->
     states = grid.join(cover, ["rule_id", "tick_s"], "left").withColumn(
         "state", state_of(F.col("value"), F.col("op"), F.col("threshold")))
     w = Window.partitionBy("rule_id").orderBy("tick_s")
-    prev = F.lag("state", 1, "normal").over(w)
-    return (states.withColumn("from_state", prev)
-            .filter(F.col("from_state") != F.col("state"))
-            .select("rule_id", F.timestamp_seconds("tick_s").alias("tick"), "from_state",
-                    F.col("state").alias("to_state"), "value"))
+    return states.select("rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state",
+                         F.lag("state", 1, "normal").over(w).alias("from_state"))
+
+
+def changes(states: DataFrame) -> DataFrame:
+    """The ticks of a state grid where the state changed."""
+    return (states.filter(F.col("from_state") != F.col("state"))
+            .select("rule_id", "tick", "from_state", F.col("state").alias("to_state"), "value"))
+
+
+def transitions_from_series(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
+    """State changes of every active rule at each whole minute in [start, end]."""
+    return changes(state_grid(series, active, start, end))
+
+
+def feed_alert_transitions(rules: DataFrame, finals: DataFrame, start, end) -> DataFrame:
+    """Replay of the close and volume rules over final feed bars (the streaming twin's batch form)."""
+    active = active_rules(rules, PRICE_METRICS)
+    series = rule_series(active, finals, None)
+    return transitions_from_series(series, active, start, end)
 
 
 def alert_transitions(rules: DataFrame, prices: DataFrame, indicators: DataFrame, start, end) -> DataFrame:

@@ -29,14 +29,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed provider responses as a stream of new Parquet files.
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                     file_glob: str | None = None) -> DataFrame:
+    """Landed provider responses as a stream of new Parquet files in ``landing_dir``.
 
     The schema is declared, so the stream starts without sampling files and
-    new files with extra columns cannot change it.
+    new files with extra columns cannot change it. ``file_glob`` restricts the
+    stream to matching file names (e.g. ``bar_feed*.parquet`` in a folder that
+    also holds other tables).
     """
     reader = spark.readStream.schema(BAR_FEED).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(landing_dir)

@@ -1,2 +1,259 @@
-def stream_ingest(spark, data_dir): raise NotImplementedError
-stream_indicators = stream_latest_quotes = stream_alerts = stream_ingest
+"""Structured Streaming twins of the batch jobs.
+
+Each stream reads landed provider files from a folder with the declared feed
+schema, checkpoints its progress in the store, and applies every micro-batch
+through ``foreachBatch`` with the same DataFrame operators as the batch jobs.
+The per-batch work is idempotent and keyed by the epoch, so a restart resumes
+from the checkpoint without losing or re-applying rows, and the final tables
+do not depend on how the stream was cut into micro-batches.
+
+Production triggers run every few minutes (``processingTime``); the ``run_*``
+jobs use ``availableNow`` to process everything landed so far and stop.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from candela.functions import as_timestamp, utc_date
+from candela.operators import alerts as al
+from candela.operators import merge as mg
+from candela.operators.feed import valid_rows, validate_bars
+from candela.operators.indicators import compute_indicators
+from candela.operators.reads import quote_records
+from candela.plans.defaults import from_micros, time_span
+from candela.plans.jobs import open_store
+from candela.plans.store import TableStore
+from candela.plans.sizing import broadcast_if_small
+from candela.session import configure, new_scratch_dir
+from candela.sources import read_feed_stream, read_table
+from candela.streaming import state
+
+INGEST_TRIGGER = {"processingTime": "5 minutes"}
+LIVE_TRIGGER = {"processingTime": "1 minute"}
+CATCH_UP = {"availableNow": True}
+FEED_FILES = "bar_feed*.parquet"
+
+
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    return (stream.writeStream.queryName(name).foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def _touched_rows(df: DataFrame, sessions: DataFrame) -> DataFrame:
+    return (df.withColumn("session_date", utc_date("ts"))
+            .join(sessions, ["symbol", "session_date"], "left_semi").drop("session_date"))
+
+
+# ----------------------------------------------------------------- ingest
+
+def start_ingest_stream(spark: SparkSession, landing_dir: str, store: TableStore,
+                        trigger: dict = INGEST_TRIGGER, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Continuous ingest: merge landed bars into ``prices`` and refresh touched sessions' indicators.
+
+    ``store`` must already hold ``prices`` and ``indicators``. A late or
+    revised bar only wins if it is the last arrival of its key
+    (``bar_versions``); its whole session is recomputed.
+    """
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        raw = batch_df.filter(F.col("bar_interval") == "1m")
+        batch, dates = state.fold_batch(store, raw, epoch_id)
+        if batch is None:
+            return
+        as_of = state.batch_clock(batch)
+        winners = state.versions(store, dates).select("symbol", "ts", "o", "h", "l", "c", "v")
+        store.replace_dates("prices", mg.merge_prices(store.read("prices", dates), winners, as_of))
+        sessions = mg.touched_sessions(batch)
+        touched = _touched_rows(store.read("prices", dates), sessions)
+        fresh = mg.indicator_batch(touched)
+        store.replace_dates("indicators", mg.merge_indicators(store.read("indicators", dates), fresh, as_of))
+
+    stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
+    return _start(stream, handle, store.path("_checkpoints/ingest"), trigger, "candela_ingest")
+
+
+# ------------------------------------------------------------- indicators
+
+INDICATOR_TABLE = "stream_indicators"
+
+
+def start_indicator_stream(spark: SparkSession, landing_dir: str, store: TableStore,
+                           trigger: dict = INGEST_TRIGGER, file_glob: str | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Session indicators over the landed feed, kept equal to the batch result over final bars.
+
+    Gates are retroactive and a revised bar changes every later EMA of its
+    session, so each micro-batch recomputes exactly the sessions it touched
+    (at most one trading day of bars each) and replaces their rows.
+    """
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        raw = batch_df.filter(F.col("bar_interval") == "1m")
+        batch, dates = state.fold_batch(store, raw, epoch_id, quarantine=False)
+        if batch is None:
+            return
+        sessions = mg.touched_sessions(batch)
+        fresh = compute_indicators(_touched_rows(state.versions(store, dates), sessions))
+        out = fresh
+        if store.exists(INDICATOR_TABLE):
+            kept = (store.read(INDICATOR_TABLE, dates).withColumn("session_date", utc_date("ts"))
+                    .join(sessions, ["symbol", "session_date"], "left_anti").drop("session_date"))
+            out = kept.unionByName(fresh)
+        store.replace_dates(INDICATOR_TABLE, out)
+
+    stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
+    return _start(stream, handle, store.path("_checkpoints/indicators"), trigger, "candela_indicators")
+
+
+# ----------------------------------------------------------- live quotes
+
+QUOTE_TABLE = "live_quotes"
+
+
+def start_quote_stream(spark: SparkSession, landing_dir: str, store: TableStore,
+                       trigger: dict = LIVE_TRIGGER, file_glob: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Newest quote per ticker as a stateful streaming aggregation.
+
+    The state holds one struct per ticker (newest ts, then last arrival), so it
+    is bounded by the number of tickers. Every trigger rewrites the small live
+    table with the complete result.
+    """
+    valid = valid_rows(validate_bars(read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)))
+    best = F.max(F.struct("ts", "fetched_at", "fetch_id", "c", "v", "o", "h", "l")).alias("q")
+    newest = valid.groupBy("symbol").agg(best)
+
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        rows = batch_df.select("symbol", "q.ts", F.col("q.o").cast("decimal(10,2)").alias("o"),
+                               F.col("q.h").cast("decimal(10,2)").alias("h"),
+                               F.col("q.l").cast("decimal(10,2)").alias("l"),
+                               F.col("q.c").cast("decimal(10,2)").alias("c"), F.col("q.v").alias("v"))
+        store.write_plain(QUOTE_TABLE, quote_records(rows))
+
+    return (newest.writeStream.queryName("candela_quotes").outputMode("complete").foreachBatch(handle)
+            .option("checkpointLocation", store.path("_checkpoints/quotes")).trigger(**trigger).start())
+
+
+# ----------------------------------------------------------------- alerts
+
+STATE_TABLE = "alert_states"
+BOUNDS_TABLE = "alert_bounds"
+
+
+def _read_bounds(store: TableStore):
+    if not store.exists(BOUNDS_TABLE):
+        return None, None
+    row = store.read_plain(BOUNDS_TABLE).collect()
+    if not row:
+        return None, None
+    return from_micros(row[0]["lo_us"]), from_micros(row[0]["hi_us"])
+
+
+def _floor_minute(t: dt.datetime) -> dt.datetime:
+    return t.replace(second=0, microsecond=0)
+
+
+def _ceil_minute(t: dt.datetime) -> dt.datetime:
+    f = _floor_minute(t)
+    return f if f == t else f + dt.timedelta(minutes=1)
+
+
+def start_alert_stream(spark: SparkSession, landing_dir: str, rules: DataFrame, store: TableStore,
+                       trigger: dict = LIVE_TRIGGER, file_glob: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-minute close/volume alert states over the landed feed.
+
+    The stored grid holds every rule's state at every minute from the first
+    to the last final bar. A micro-batch changes states only from its
+    earliest bar on (and extends the grid when it brings newer bars), so that
+    suffix is recomputed, seeded with the state one tick before it. Changes
+    are the grid rows whose state differs from the previous tick's.
+    """
+    active = al.active_rules(rules, al.PRICE_METRICS).cache()
+    max_lb = int(active.agg(F.max("lookback_s")).collect()[0][0] or 0)
+
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        raw = batch_df.filter(F.col("bar_interval") == "1m")
+        old_lo, old_hi = _read_bounds(store)
+        batch, dates = state.fold_batch(store, raw, epoch_id, quarantine=False)
+        if batch is None:
+            return
+        b_lo, b_hi = time_span(batch)
+        lo = b_lo if old_lo is None else min(old_lo, b_lo)
+        hi = b_hi if old_hi is None else max(old_hi, b_hi)
+        first_tick, last_tick = _ceil_minute(lo), _floor_minute(hi)
+        start = _ceil_minute(b_lo)
+        if old_hi is not None and _floor_minute(old_hi) < last_tick:
+            start = min(start, _floor_minute(old_hi) + dt.timedelta(minutes=1))
+        start = max(start, first_tick)
+        if start > last_tick:
+            return
+        seed = start - dt.timedelta(minutes=1) if start > first_tick else start
+        since = seed - dt.timedelta(seconds=max_lb)
+        days = [since.date() + dt.timedelta(days=k) for k in range((hi.date() - since.date()).days + 1)]
+        recent = state.versions(store, days).filter(
+            (F.col("ts") >= as_timestamp(since)) & (F.col("ts") <= as_timestamp(hi)))
+        series = al.rule_series(active, recent, None)
+        grid = al.state_grid(series, active, seed, last_tick).filter(F.col("tick") >= as_timestamp(start))
+        out = grid
+        start_date = start.date()
+        if store.exists(STATE_TABLE):
+            earlier = store.read(STATE_TABLE, [start_date]).filter(F.col("tick") < as_timestamp(start))
+            out = earlier.unionByName(grid)
+        store.replace_dates(STATE_TABLE, out, time_col="tick")
+        bounds = spark.createDataFrame(
+            [(int(lo.timestamp() * 1_000_000), int(hi.timestamp() * 1_000_000))], "lo_us long, hi_us long")
+        store.write_plain(BOUNDS_TABLE, bounds)
+
+    stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
+    return _start(stream, handle, store.path("_checkpoints/alerts"), trigger, "candela_alerts")
+
+
+def alert_changes(store: TableStore) -> DataFrame:
+    """State changes recorded by the alert stream."""
+    return al.changes(store.read(STATE_TABLE))
+
+
+# ------------------------------------------------- jobs over a data folder
+
+def _catch_up(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stream the landed feed of ``data_dir`` into a prices table seeded from its price store."""
+    configure(spark)
+    store = open_store(spark, data_dir, "stream-ingest", ("prices", "indicators"), store_root)
+    _catch_up(start_ingest_stream(spark, data_dir, store, CATCH_UP, FEED_FILES))
+    return store.read("prices").select("symbol", "ts", "o", "h", "l", "c", "v")
+
+
+def stream_indicators(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-indicators"))
+    _catch_up(start_indicator_stream(spark, data_dir, store, CATCH_UP, FEED_FILES))
+    if not store.exists(INDICATOR_TABLE):
+        return spark.createDataFrame([], "symbol string, ts timestamp, indicator_type string, period int, "
+                                         "value double")
+    return store.read(INDICATOR_TABLE).select("symbol", "ts", "indicator_type", "period", "value")
+
+
+def stream_latest_quotes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-quotes"))
+    _catch_up(start_quote_stream(spark, data_dir, store, CATCH_UP, FEED_FILES))
+    return store.read_plain(QUOTE_TABLE)
+
+
+def stream_alerts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-alerts"))
+    rules = broadcast_if_small(read_table(spark, data_dir, "alert_rules"))
+    _catch_up(start_alert_stream(spark, data_dir, rules, store, CATCH_UP, FEED_FILES))
+    return alert_changes(store)
