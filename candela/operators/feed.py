@@ -24,13 +24,18 @@ PRICE_LIMIT = 100_000_000.0
 REJECT_REASONS = ("symbol", "ts", "price_null", "price_not_finite", "price_range", "volume_null")
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
+def normalize_bars(raw: DataFrame, interval: str | None = None) -> DataFrame:
     """Typed bars with a canonical ticker, a UTC bar time and cent-rounded double prices.
 
     One row per landed row; nothing is dropped or validated here. ``ts`` is
     parsed from ``Datetime`` for intraday rows and from ``Date`` for daily rows.
+    With ``interval="1m"`` the rows are known to be intraday, so only
+    ``Datetime`` is read and the scan prunes ``Date``.
     """
-    ts_text = F.when(F.col("bar_interval") == "1d", F.col("Date")).otherwise(F.col("Datetime"))
+    if interval == "1m":
+        ts_text = F.col("Datetime")
+    else:
+        ts_text = F.when(F.col("bar_interval") == "1d", F.col("Date")).otherwise(F.col("Datetime"))
     return raw.select(
         F.col("fetch_id"),
         canonical_symbol("symbol").alias("symbol"),
@@ -69,7 +74,7 @@ def validate_bars(raw: DataFrame) -> DataFrame:
     Only the store's NOT NULL and numeric-range constraints are checked: zero
     or negative prices, negative volumes and a high below the low stay valid.
     """
-    bars = normalize_bars(raw.filter(F.col("bar_interval") == "1m"))
+    bars = normalize_bars(raw.filter(F.col("bar_interval") == "1m"), interval="1m")
     return bars.select(
         "fetch_id", "symbol", "ts", "o", "h", "l", "c", "v", "fetched_at",
         reject_reason().alias("reason"),

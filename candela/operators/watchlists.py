@@ -39,7 +39,7 @@ def watchlist_bars(bar_feed: DataFrame, watchlists: DataFrame, as_of, list_id=No
     gives each row once (semi join on the distinct member set).
     """
     members = broadcast_if_small(watchlist_members(watchlists, as_of, list_id))
-    bars = normalize_bars(bar_feed.filter(F.col("bar_interval") == "1m"))
+    bars = normalize_bars(bar_feed.filter(F.col("bar_interval") == "1m"), interval="1m")
     return bars.join(members, "symbol", "left_semi").select(
         "fetch_id", "symbol", "ts", "o", "h", "l", "c", "v", "fetched_at")
 
