@@ -7,29 +7,33 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space a ticker may carry: ASCII white space and the no-break space.
-_EDGE_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
+# Characters trimmed from both ends of a ticker: ASCII white space and the no-break space.
+_TRIM_CHARS = " \t\n\r\f\u000b\u00a0"
 
-# Provider time texts, tried in order: exchange time with a UTC offset
-# ("2024-03-05 10:31:00-05:00"), ISO UTC ("2024-03-05T15:31:00Z") and naive
-# text that means UTC ("2024-03-05 15:31:00").
-PROVIDER_TIME_FORMATS = (
-    "yyyy-MM-dd HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd HH:mm:ss",
-)
+# Provider time texts come in three forms: exchange time with a UTC offset
+# ("2024-03-05 10:31:00-05:00", 25 characters), ISO UTC ("2024-03-05T15:31:00Z",
+# 20) and naive text that means UTC ("2024-03-05 15:31:00", 19).
+PROVIDER_TIME_LENGTHS = (19, 20, 25)
 
 
 def canonical_symbol(col: Column | str) -> Column:
     """Ticker text trimmed of white space (incl. tab and no-break space), upper-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.upper(F.btrim(c, F.lit(_TRIM_CHARS)))
 
 
 def parse_provider_time(col: Column | str) -> Column:
-    """UTC timestamp from provider text; null when null or unparseable."""
+    """UTC timestamp from provider text; null when null or unparseable.
+
+    The text's length picks its form; naive text gets an explicit ``Z`` so it
+    means UTC whatever the session zone. The cast itself never throws, so no
+    row pays for a failed parse attempt.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in PROVIDER_TIME_FORMATS])
+    n = F.length(c)
+    naive, *zoned = PROVIDER_TIME_LENGTHS
+    text = F.when(n == naive, F.concat(c, F.lit("Z"))).when(n.isin(*zoned), c)
+    return text.try_cast("timestamp")
 
 
 def cent_round(col: Column | str) -> Column:

@@ -80,15 +80,31 @@ def _local_ema_parts(c: Column, pos: Column, keys: list, r: float) -> tuple[Colu
     return num, den, block
 
 
+def max_session_rows(prices: DataFrame, ts_col: str = "ts") -> int:
+    """Length of the longest session (a partial aggregate per session, then one max)."""
+    top = (prices.groupBy("symbol", utc_date(ts_col).alias("d")).count()
+           .agg(F.max("count")).collect()[0][0])
+    return int(top or 0)
+
+
 def session_ema_column(span: int, c: Column | None = None, pos: Column | None = None,
-                       keys: list | None = None) -> Column:
-    """EMA of ``c`` restarting at every session (rows ordered by ``pos``)."""
+                       keys: list | None = None, max_rows: int | None = None) -> Column:
+    """EMA of ``c`` restarting at every session (rows ordered by ``pos``).
+
+    When every session fits in one epoch (``max_rows`` known and at most
+    ``B``), the rebased sums need no epoch split and share the session
+    window (one sort for all spans); otherwise the epoch form is used.
+    """
     c = (c if c is not None else F.col("c")).cast("double")
     pos = pos if pos is not None else F.col("i")
     keys = keys or SESSION_KEY
     r = _decay(span)
     if r == 0.0:
         return c
+    if max_rows is not None and max_rows <= _epoch_rows(r):
+        w = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        weight = F.pow(F.lit(r), -pos)
+        return F.sum(weight * c).over(w) / F.sum(weight).over(w)
     num, den, _ = _local_ema_parts(c, pos, keys, r)
     return num / den
 
@@ -96,7 +112,9 @@ def session_ema_column(span: int, c: Column | None = None, pos: Column | None =
 def ema(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
     """Session EMA of the close for every bar and span, without the length gate, unrounded."""
     base = with_session(prices.select("symbol", "ts", "c"))
-    wide = base.select("symbol", "ts", *[session_ema_column(int(p)).alias(f"ema{p}") for p in spans])
+    longest = max_session_rows(prices)
+    wide = base.select("symbol", "ts", *[session_ema_column(int(p), max_rows=longest).alias(f"ema{p}")
+                                         for p in spans])
     cols = [F.struct(F.lit(int(p)).alias("span"), F.col(f"ema{p}").alias("ema")) for p in spans]
     return (wide.select("symbol", "ts", F.explode(F.array(*cols)).alias("e"))
             .select("symbol", "ts", "e.span", "e.ema"))
@@ -107,7 +125,7 @@ def sma(prices: DataFrame, period: int = 20) -> DataFrame:
     if period < 1:
         raise ValueError("period must be positive")
     base = with_session(prices.select("symbol", "ts", "c"))
-    w = Window.partitionBy(*SESSION_KEY).orderBy("i").rowsBetween(1 - period, 0)
+    w = Window.partitionBy(*SESSION_KEY).orderBy("ts").rowsBetween(1 - period, 0)
     return (base.withColumn("sma", F.avg(F.col("c").cast("double")).over(w))
             .filter(F.col("i") >= period - 1)
             .select("symbol", "ts", F.lit(int(period)).alias("period"), "sma"))
@@ -134,7 +152,7 @@ def rsi_rounded(g: Column, l: Column) -> Column:
 
 
 def _with_session_moves(base: DataFrame, period: int) -> DataFrame:
-    w = Window.partitionBy(*SESSION_KEY).orderBy("i")
+    w = Window.partitionBy(*SESSION_KEY).orderBy("ts")
     gain, loss = _moves(F.col("c"), F.lag("c").over(w))
     frame = w.rowsBetween(1 - period, 0)
     return (base.withColumn("gain", gain).withColumn("loss", loss)
@@ -167,11 +185,12 @@ def compute_indicators(prices: DataFrame, spans=DEFAULT_SPANS, rsi_period: int =
     places; magnitudes of 1,000,000 or more are omitted.
     """
     base = prices.select("symbol", F.col(ts_col).alias("ts"), "c")
+    longest = max_session_rows(base)
     base = with_session(base)
     n = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))
     base = _with_session_moves(base.withColumn("n", n), rsi_period)
     base = base.select("symbol", "ts", "i", "n", "G", "L",
-                       *[session_ema_column(int(p)).alias(f"ema{p}") for p in spans])
+                       *[session_ema_column(int(p), max_rows=longest).alias(f"ema{p}") for p in spans])
     base = base.filter(F.col("n") >= min_bars)
     entries = []
     for p in spans:

@@ -44,15 +44,19 @@ def watchlist_bars(bar_feed: DataFrame, watchlists: DataFrame, as_of, list_id=No
         "fetch_id", "symbol", "ts", "o", "h", "l", "c", "v", "fetched_at")
 
 
-def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFrame, as_of) -> DataFrame:
+def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFrame, as_of,
+                  validated: DataFrame | None = None, finals: DataFrame | None = None) -> DataFrame:
     """Per current watch-list ticker: prices, indicators, rejected rows and status; plus a totals row.
 
     status is 'ok' with prices, else 'error' when the ticker only has failed
-    requests, else 'empty'.
+    requests, else 'empty'. An ingest run passes its already materialised
+    ``validated`` rows and ``finals`` so the feed is not cleaned twice.
     """
     members = watchlist_members(watchlists, as_of)
-    validated = validate_bars(bar_feed)
-    finals = final_bars_of_valid(valid_rows(validated))
+    if validated is None:
+        validated = validate_bars(bar_feed)
+    if finals is None:
+        finals = final_bars_of_valid(valid_rows(validated))
     prices = finals.groupBy("symbol").agg(F.count(F.lit(1)).alias("prices"))
     indicators = compute_indicators(finals).groupBy("symbol").agg(F.count(F.lit(1)).alias("indicators"))
     rejected = (validated.filter(F.col("reason").isNotNull()).groupBy("symbol")

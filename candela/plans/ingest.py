@@ -24,7 +24,7 @@ from candela.operators import merge as mg
 from candela.operators import watchlists as wl
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
-from candela.plans.store import TableStore
+from candela.plans.store import TableStore, stage
 from candela.session import configure
 from candela.sources import read_table
 
@@ -32,9 +32,9 @@ from candela.sources import read_table
 def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
                fetch_log: DataFrame | None = None, watchlists: DataFrame | None = None) -> dict:
     """Run one ingest over ``feed`` against the tables in ``store``."""
-    validated = fd.validate_bars(feed).checkpoint(eager=True)
+    validated = stage(fd.validate_bars(feed))
     store.write_plain("quarantine", fd.quarantined_rows(validated))
-    batch = fd.final_bars_of_valid(fd.valid_rows(validated)).checkpoint(eager=True)
+    batch = stage(fd.final_bars_of_valid(fd.valid_rows(validated)))
 
     dates = upsert_prices_into(store, batch, as_of)
     indicator_dates: list = []
@@ -42,10 +42,10 @@ def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
         sessions = mg.touched_sessions(batch)
         merged = store.read("prices", dates).withColumn("session_date", F.to_date("ts"))
         touched = merged.join(sessions, ["symbol", "session_date"], "left_semi").drop("session_date")
-        fresh = mg.indicator_batch(touched).checkpoint(eager=True)
+        fresh = stage(mg.indicator_batch(touched))
         indicator_dates = upsert_indicators_into(store, fresh, as_of)
     if fetch_log is not None and watchlists is not None:
-        report = wl.ingest_report(feed, fetch_log, watchlists, as_of)
+        report = wl.ingest_report(feed, fetch_log, watchlists, as_of, validated=validated, finals=batch)
         store.write_plain("ingest_report", report)
     return {"price_dates": dates, "indicator_dates": indicator_dates}
 

@@ -26,7 +26,7 @@ from candela.operators import merge as mg
 from candela.operators import reads as rd
 from candela.operators import watchlists as wl
 from candela.plans.defaults import latest_event, max_time, time_span
-from candela.plans.store import TableStore, dates_of
+from candela.plans.store import TableStore, dates_of, stage
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
@@ -75,7 +75,7 @@ def validate_bars(spark: SparkSession, data_dir: str, store_root: str | None = N
     """Label every one-minute row; write valid rows and the quarantine as tables."""
     configure(spark)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "validate"))
-    validated = fd.validate_bars(_feed(spark, data_dir)).checkpoint(eager=True)
+    validated = stage(fd.validate_bars(_feed(spark, data_dir)))
     store.write_plain("valid_bars", fd.valid_rows(validated))
     store.write_plain("quarantine", fd.quarantined_rows(validated))
     return validated
@@ -297,7 +297,7 @@ def alert_messages(spark: SparkSession, data_dir: str, start=None, end=None,
     rules = _rules(spark, data_dir)
     start, end = _alert_period(prices, start, end)
     changes = al.alert_transitions(rules, prices, _indicators(spark, data_dir), start, end)
-    messages = al.alert_messages(changes, rules).checkpoint(eager=True)
+    messages = stage(al.alert_messages(changes, rules))
     store = TableStore(spark, store_root or new_scratch_dir(spark, "alerts"))
     append_to_outbox(store, messages)
     return messages
@@ -308,7 +308,7 @@ def append_to_outbox(store: TableStore, messages: DataFrame) -> None:
     new = messages
     if store.exists("outbox"):
         sent = store.read("outbox").select("rule_id", "tick")
-        new = messages.join(sent, ["rule_id", "tick"], "left_anti").checkpoint(eager=True)
+        new = stage(messages.join(sent, ["rule_id", "tick"], "left_anti"))
     store.append("outbox", new, time_col="tick")
 
 
@@ -344,7 +344,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, as_of=None, store_root: st
     configure(spark)
     as_of = as_of if as_of is not None else _run_clock(spark, data_dir)
     store = open_store(spark, data_dir, "upsert-prices", ("prices",), store_root)
-    batch = fd.final_bars(_feed(spark, data_dir)).checkpoint(eager=True)
+    batch = stage(fd.final_bars(_feed(spark, data_dir)))
     upsert_prices_into(store, batch, as_of)
     return store.read("prices").select(*mg.PRICE_OUT)
 
@@ -363,7 +363,7 @@ def upsert_indicators(spark: SparkSession, data_dir: str, as_of=None, store_root
     as_of = as_of if as_of is not None else _run_clock(spark, data_dir)
     store = open_store(spark, data_dir, "upsert-indicators", ("indicators",), store_root)
     finals = fd.final_bars(_feed(spark, data_dir))
-    batch = mg.indicator_batch(finals).checkpoint(eager=True)
+    batch = stage(mg.indicator_batch(finals))
     upsert_indicators_into(store, batch, as_of)
     return store.read("indicators").select(*mg.INDICATOR_OUT)
 
@@ -381,7 +381,7 @@ def insert_missing(spark: SparkSession, data_dir: str, as_of=None, store_root: s
     configure(spark)
     as_of = as_of if as_of is not None else _run_clock(spark, data_dir)
     store = open_store(spark, data_dir, "insert-missing", ("prices",), store_root)
-    batch = fd.final_bars(_feed(spark, data_dir)).checkpoint(eager=True)
+    batch = stage(fd.final_bars(_feed(spark, data_dir)))
     dates = dates_of(batch)
     if dates:
         store.replace_dates("prices", mg.insert_missing(store.read("prices", dates), batch, as_of))
@@ -394,7 +394,7 @@ def indicator_rebuild(spark: SparkSession, data_dir: str, as_of=None, store_root
     prices = _prices(spark, data_dir)
     as_of = as_of if as_of is not None else max_time(prices)
     store = open_store(spark, data_dir, "indicator-rebuild", ("indicators",), store_root)
-    batch = mg.indicator_batch(prices).checkpoint(eager=True)
+    batch = stage(mg.indicator_batch(prices))
     upsert_indicators_into(store, batch, as_of)
     return store.read("indicators").select(*mg.INDICATOR_OUT)
 
@@ -407,7 +407,7 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of=None, days: int =
     prices, indicators = store.read("prices"), store.read("indicators")
     if as_of is None:
         as_of = max_time(prices)
-    report = mg.retention_report(prices, indicators, as_of, days).checkpoint(eager=True)
+    report = stage(mg.retention_report(prices, indicators, as_of, days))
     cut = mg.retention_cutoff(as_of, days)
     for name in ("prices", "indicators"):
         table = store.read(name)
@@ -423,11 +423,11 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
     prices = _prices(spark, data_dir)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "daily"))
     if dates is None:
-        fresh = dy.daily_aggregates(prices).checkpoint(eager=True)
+        fresh = stage(dy.daily_aggregates(prices))
         store.write_all("daily", fresh, time_col="date", stage=False)
         return fresh
     wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates})
-    fresh = dy.daily_aggregates(prices.filter(F.to_date("ts").isin(wanted))).checkpoint(eager=True)
+    fresh = stage(dy.daily_aggregates(prices.filter(F.to_date("ts").isin(wanted))))
     if not store.exists("daily"):
         store.write_all("daily", fresh, time_col="date", stage=False)
         return fresh

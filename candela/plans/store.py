@@ -20,11 +20,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import utc_date
-from candela.session import checkpoint_root
+from candela.session import new_scratch_dir
 
 PARTITION_COL = "ts_date"
 
 
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from these files, and a
+    later overwrite of the tables ``df`` was read from is safe). Unlike
+    ``Dataset.checkpoint``, which computes the plan a second time to write
+    its files unless it is persisted, the plan runs exactly once.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _remove_own(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the staged files behind ``df`` (only ever a folder this module just made)."""
+    files = df.inputFiles()
+    if not files:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+    folder.getFileSystem(conf).delete(folder, True)
+
+
 class TableStore:
     """Date-partitioned Parquet tables under one root folder."""
 
@@ -52,25 +77,32 @@ class TableStore:
         return df.drop(PARTITION_COL)
 
     def _stage(self, df: DataFrame) -> DataFrame:
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return stage(df, "table-stage")
 
     def _with_partition(self, df: DataFrame, time_col: str) -> DataFrame:
         return df.withColumn(PARTITION_COL, utc_date(time_col))
 
-    def write_all(self, name: str, df: DataFrame, time_col: str = "ts", stage: bool = True) -> None:
-        """Replace the whole table with ``df``."""
-        out = self._stage(df) if stage else df
-        (self._with_partition(out, time_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
+    def _write(self, name: str, df: DataFrame, time_col: str, mode: str, staged: bool) -> None:
+        out = self._stage(df) if staged else df
+        (self._with_partition(out, time_col)
+         .repartition(PARTITION_COL, "symbol")
+         .sortWithinPartitions(PARTITION_COL, "symbol", time_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(PARTITION_COL).parquet(self.path(name)))
+        if staged:
+            _remove_own(self.spark, out)
+
+    def write_all(self, name: str, df: DataFrame, time_col: str = "ts", stage: bool = True) -> None:
+        """Replace the whole table with ``df``.
+
+        Rows are clustered by (date, symbol) and sorted by time within each
+        file, so Parquet row-group statistics prune ticker and time filters.
+        """
+        self._write(name, df, time_col, "static", stage)
 
     def replace_dates(self, name: str, df: DataFrame, time_col: str = "ts", stage: bool = True) -> None:
         """Overwrite exactly the date partitions present in ``df``; other dates stay untouched."""
-        out = self._stage(df) if stage else df
-        (self._with_partition(out, time_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COL).parquet(self.path(name)))
+        self._write(name, df, time_col, "dynamic", stage)
 
     def append(self, name: str, df: DataFrame, time_col: str = "ts") -> None:
         (self._with_partition(df, time_col).write.mode("append")

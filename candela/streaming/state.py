@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from candela.operators.feed import (ARRIVAL_ORDER, final_bars_of_valid, latest_version, quarantined_rows,
                                    valid_rows, validate_bars)
 from candela.plans.defaults import max_time
-from candela.plans.store import TableStore, dates_of
+from candela.plans.store import TableStore, dates_of, stage
 
 VERSIONS = "bar_versions"
 VERSION_COLUMNS = ["symbol", "ts", "o", "h", "l", "c", "v", "fetched_at", "fetch_id"]
@@ -33,10 +33,10 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
     Rejected rows are written to ``quarantine/epoch=<id>``; a replayed epoch
     overwrites its own quarantine file instead of adding to it.
     """
-    validated = validate_bars(raw_batch).checkpoint(eager=True)
+    validated = stage(validate_bars(raw_batch))
     if quarantine:
         store.write_plain(f"quarantine/epoch={epoch_id}", quarantined_rows(validated))
-    batch = final_bars_of_valid(valid_rows(validated)).checkpoint(eager=True)
+    batch = stage(final_bars_of_valid(valid_rows(validated)))
     dates = dates_of(batch)
     if not dates:
         return None, []
