@@ -84,9 +84,10 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, time_col: str, mode: str, staged: bool) -> None:
         out = self._stage(df) if staged else df
+        series = [c for c in ("symbol", "rule_id") if c in out.columns][:1]
         (self._with_partition(out, time_col)
-         .repartition(PARTITION_COL, "symbol")
-         .sortWithinPartitions(PARTITION_COL, "symbol", time_col)
+         .repartition(PARTITION_COL, *series)
+         .sortWithinPartitions(PARTITION_COL, *series, time_col)
          .write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(PARTITION_COL).parquet(self.path(name)))
         if staged:
