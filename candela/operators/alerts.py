@@ -130,11 +130,14 @@ def state_grid(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
     grid = active.select(
         "rule_id", "op", "threshold",
         F.explode(F.sequence(start_s, end_s, F.lit(60).cast("long"))).alias("tick_s"))
-    states = grid.join(cover, ["rule_id", "tick_s"], "left").withColumn(
-        "state", state_of(F.col("value"), F.col("op"), F.col("threshold")))
-    w = Window.partitionBy("rule_id").orderBy("tick_s")
-    return states.select("rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state",
-                         F.lag("state", 1, "normal").over(w).alias("from_state"))
+    states = grid.join(cover, ["rule_id", "tick_s"], "left").select(
+        "rule_id", "tick_s", "value", state_of(F.col("value"), F.col("op"), F.col("threshold")).alias("state"))
+    # The previous tick's state by an equi-join on the shifted tick, so no task holds a rule's whole period.
+    before = states.select("rule_id", (F.col("tick_s") + F.lit(60)).alias("tick_s"),
+                           F.col("state").alias("from_state"))
+    return states.join(before, ["rule_id", "tick_s"], "left").select(
+        "rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state",
+        F.coalesce(F.col("from_state"), F.lit("normal")).alias("from_state"))
 
 
 def changes(states: DataFrame) -> DataFrame:

@@ -168,12 +168,12 @@ def available_indicators(indicators: DataFrame) -> DataFrame:
 def previous_prices(prices: DataFrame, gap_minutes: int = 1) -> DataFrame:
     """Last close per ticker strictly before (greatest ts of the table - gap).
 
-    The cutoff is one value for the whole table; it is computed as a scalar
-    aggregate and joined as a single broadcast row.
+    The cutoff is one value for the whole table, planned as a scalar subquery
+    that runs before the main scan; no join is needed to apply it.
     """
-    cutoff = prices.agg((F.max("ts") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(gap_minutes))))
-                        .alias("cutoff"))
-    before = prices.join(F.broadcast(cutoff), F.col("ts") < F.col("cutoff"))
+    newest = prices.agg(F.max("ts").alias("newest")).scalar()
+    cutoff = newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(gap_minutes)))
+    before = prices.filter(F.col("ts") < cutoff)
     best = F.max(F.struct("ts", "c")).alias("_b")
     return before.groupBy("symbol").agg(best).select(
         "symbol", F.col("_b.ts").alias("previous_ts"), F.col("_b.c").alias("previous_price"))

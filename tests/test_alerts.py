@@ -66,7 +66,8 @@ def test_empty_summary_uses_title(spark, rules):
     prices = _prices(spark, [(0, 1.0)])
     inds = indicators_df(spark, [("AAPL", at(0), "rsi", 90.0, 14), ("AAPL", at(1), "rsi", 10.0, 14)])
     changes = al.alert_transitions(rules, prices, inds, at(0), at(1))
-    msg = [r for r in al.alert_messages(changes, rules).collect() if r["rule_id"] == "r_rsi"]
+    msg = sorted((r for r in al.alert_messages(changes, rules).collect() if r["rule_id"] == "r_rsi"),
+                 key=lambda r: r["tick"])
     assert msg[0]["message"] == "[AAPL] AAPL rsi > 70 — state: firing"
     assert msg[1]["status"] == "resolved"
 
