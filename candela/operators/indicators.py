@@ -144,16 +144,26 @@ def rsi_value(g: Column, l: Column) -> Column:
 
 
 def rsi_rounded(g: Column, l: Column) -> Column:
-    """100 * G / (G + L) rounded half-up to 4 places in exact decimal arithmetic."""
+    """100 * G / (G + L) rounded half-up to 4 places in exact decimal arithmetic.
+
+    G and L may be in any unit (cents or currency); only their ratio matters.
+    """
     g2 = g.cast("decimal(24,2)")
     total = (g + l).cast("decimal(24,2)")
     ratio = F.try_divide(F.lit(100).cast("decimal(5,0)") * g2, total)
     return F.when(total != 0, F.round(ratio, 4).cast("double"))
 
 
+def _cents(c: Column) -> Column:
+    """A DECIMAL(10,2) price as whole cents in a long: exact, and cheap to sum in windows."""
+    return (c * F.lit(100)).cast("long")
+
+
 def _with_session_moves(base: DataFrame, period: int) -> DataFrame:
     w = Window.partitionBy(*SESSION_KEY).orderBy("ts")
-    gain, loss = _moves(F.col("c"), F.lag("c").over(w))
+    cents = _cents(F.col("c"))
+    delta = F.coalesce(cents - F.lag(cents).over(w), F.lit(0).cast("long"))
+    gain, loss = F.greatest(delta, F.lit(0).cast("long")), F.greatest(-delta, F.lit(0).cast("long"))
     frame = w.rowsBetween(1 - period, 0)
     return (base.withColumn("gain", gain).withColumn("loss", loss)
             .withColumn("G", F.sum("gain").over(frame))

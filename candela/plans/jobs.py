@@ -331,10 +331,14 @@ def watchlist_bars(spark: SparkSession, data_dir: str, list_id=None, as_of=None)
 
 
 def ingest_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per-ticker outcome of ingesting ``data_dir``'s feed (cleaned once, then counted)."""
     configure(spark)
     as_of = as_of if as_of is not None else _run_clock(spark, data_dir)
-    return wl.ingest_report(_feed(spark, data_dir), read_table(spark, data_dir, "fetch_log"),
-                            read_table(spark, data_dir, "watchlists"), as_of)
+    feed = _feed(spark, data_dir)
+    validated = stage(fd.validate_bars(feed))
+    finals = stage(fd.final_bars_of_valid(fd.valid_rows(validated)))
+    return wl.ingest_report(feed, read_table(spark, data_dir, "fetch_log"),
+                            read_table(spark, data_dir, "watchlists"), as_of, validated=validated, finals=finals)
 
 
 # ---------------------------------------------------------- store upkeep
@@ -362,7 +366,7 @@ def upsert_indicators(spark: SparkSession, data_dir: str, as_of=None, store_root
     configure(spark)
     as_of = as_of if as_of is not None else _run_clock(spark, data_dir)
     store = open_store(spark, data_dir, "upsert-indicators", ("indicators",), store_root)
-    finals = fd.final_bars(_feed(spark, data_dir))
+    finals = stage(fd.final_bars(_feed(spark, data_dir)))
     batch = stage(mg.indicator_batch(finals))
     upsert_indicators_into(store, batch, as_of)
     return store.read("indicators").select(*mg.INDICATOR_OUT)
