@@ -165,6 +165,18 @@ def available_indicators(indicators: DataFrame) -> DataFrame:
     return per_type.select("indicator_type", "periods", total.alias("total_types"))
 
 
+def indicator_catalogue(indicators: DataFrame) -> DataFrame:
+    """The catalogue as one row: a map from indicator type to its sorted periods, and the type count.
+
+    Only the distinct (type, period) pairs reach the single final group, so
+    its size is bounded by the catalogue, not by the table.
+    """
+    per_type = available_indicators(indicators)
+    return per_type.agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("indicator_type", "periods")))).alias("catalogue"),
+        F.count(F.lit(1)).cast("int").alias("total_types"))
+
+
 def previous_prices(prices: DataFrame, gap_minutes: int = 1) -> DataFrame:
     """Last close per ticker strictly before (greatest ts of the table - gap).
 

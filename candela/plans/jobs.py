@@ -23,6 +23,7 @@ from candela.operators import daily as dy
 from candela.operators import feed as fd
 from candela.operators import indicators as ind
 from candela.operators import merge as mg
+from candela.operators import quality as qa
 from candela.operators import reads as rd
 from candela.operators import watchlists as wl
 from candela.plans.defaults import latest_event, max_time, time_span
@@ -447,3 +448,20 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return mg.store_integrity(_prices(spark, data_dir), _indicators(spark, data_dir))
+
+
+# --------------------------------------------------------- data quality
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return qa.session_gaps(_prices(spark, data_dir))
+
+
+def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return qa.indicator_drift(_prices(spark, data_dir), _indicators(spark, data_dir))
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return qa.feed_latency(_feed(spark, data_dir))

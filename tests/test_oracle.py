@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from candela.operators import alerts_sql, daily_sql, feed_sql, indicators_sql, merge_sql, reads_sql
+from candela.operators import alerts_sql, daily_sql, feed_sql, indicators_sql, merge_sql, quality_sql, reads_sql
 from candela.plans import ingest, jobs
 
 CASES = {
@@ -54,11 +54,14 @@ CASES = {
     "daily_bar_context": (jobs.daily_bar_context, daily_sql.DAILY_BAR_CONTEXT_SQL),
     "refresh_daily_aggregates": (jobs.refresh_daily_aggregates, daily_sql.REFRESH_DAILY_AGGREGATES_SQL),
     "store_integrity": (jobs.store_integrity, merge_sql.STORE_INTEGRITY_SQL),
+    "session_gaps": (jobs.session_gaps, quality_sql.SESSION_GAPS_SQL),
+    "indicator_drift": (jobs.indicator_drift, quality_sql.INDICATOR_DRIFT_SQL),
+    "feed_latency": (jobs.feed_latency, quality_sql.FEED_LATENCY_SQL),
 }
 
 # Indicator values stored at 4 places may differ by one unit in the last place where
 # the two engines round a double that sits on a tie.
-ROUNDED = {"compute_indicators", "candle_indicators", "upsert_indicators", "indicator_rebuild"}
+ROUNDED = {"compute_indicators", "candle_indicators", "upsert_indicators", "indicator_rebuild", "indicator_drift"}
 ORDERED = {"close_series", "ema_series", "rsi_series", "volume_series", "wide_series", "recent_quotes",
            "recent_indicators", "market_summary"}
 
