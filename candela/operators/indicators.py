@@ -224,6 +224,7 @@ def _day_summary_window() -> Window:
 
 def ema_history(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
     """EMA over each ticker's whole history, carried across sessions; unrounded."""
+    longest = max_session_rows(prices)
     base = with_session(prices.select("symbol", "ts", F.col("c").cast("double").alias("c")))
     n_day = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))
     base = base.withColumn("n_day", n_day)
@@ -233,6 +234,12 @@ def ema_history(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
         if r == 0.0:
             local_cols.append(F.col("c").alias(f"L{p}"))
             continue
+        if longest <= _epoch_rows(r):
+            # One epoch per session: the undivided local sum r^i * sum(r^-j c[j]) on the session window.
+            w = Window.partitionBy(*SESSION_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+            local = F.pow(F.lit(r), F.col("i")) * F.sum(F.pow(F.lit(r), -F.col("i")) * F.col("c")).over(w)
+            local_cols.append(local.alias(f"L{p}"))
+            continue
         num, _, block = _local_ema_parts(F.col("c"), F.col("i"), SESSION_KEY, r)
         epoch = F.floor(F.col("i") / F.lit(block))
         u = F.col("i") - epoch * F.lit(block)
