@@ -7,7 +7,7 @@ summary queries, builds chart series and evaluates threshold alerts, in batch
 and with Structured Streaming.
 
 Every operator is a DataFrame transform planned by Catalyst; only the table
-store and the streaming drivers perform I/O.
+store and the streaming jobs perform I/O.
 """
 
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for alert evaluation, replay and messages.
+"""Independent SQL (DuckDB dialect) for alert evaluation, replay and messages.
 
 The replay is written the direct way: every (rule, minute) of the period is
 matched to the latest bar at or before it with an as-of join. The period

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for daily views, candles and chart series."""
+"""Independent SQL (DuckDB dialect) for daily views, candles and chart series."""
 
 DAY = "CAST(timezone('UTC', ts) AS DATE)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed queries, used to test the Spark plans.
+"""Independent SQL (DuckDB dialect) for the feed queries, used to test the Spark plans.
 
 Each constant is a complete query over tables registered under their own
 names (``bar_feed``, ``fetch_log``, ``watchlists``, ...). Times come out as

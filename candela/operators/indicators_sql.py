@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the indicator queries, used to test the Spark plans.
+"""Independent SQL (DuckDB dialect) for the indicator queries, used to test the Spark plans.
 
 The EMA here is the textbook closed form ``sum(c * r^-i) / sum(r^-i)`` over
 the session prefix (fine for the default spans and one-day sessions), and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for merges, maintenance and the ingest report.
+"""Independent SQL (DuckDB dialect) for merges, maintenance and the ingest report.
 
 Run clocks follow the jobs' defaults: merges of the feed use the newest
 ``fetched_at``, rebuilds and retention the newest stored ``ts``.

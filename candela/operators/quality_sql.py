@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports, used to test the Spark plans."""
+"""Independent SQL (DuckDB dialect) for the data-quality reports, used to test the Spark plans."""
 
 from candela.operators.feed_sql import VALIDATED
 from candela.operators.indicators_sql import COMPUTE_INDICATORS_SQL

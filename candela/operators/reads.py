@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions import as_timestamp, canonical_symbol, parse_symbol_list
+from candela.functions import as_timestamp, parse_symbol_list
 
 # White space trimmed from user-supplied filter values, the no-break space included.
 _SPACE = " \t\n\r\f\v\u00a0"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the read-side queries, used to test the Spark plans.
+"""Independent SQL (DuckDB dialect) for the read-side queries, used to test the Spark plans.
 
 Clocks follow the jobs' defaults: ``as_of`` is the newest ``ts`` of the table
 read, chart ranges are the 7 days ending there.

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Every batch job against an independent SQL statement of it, run by DuckDB over the same Parquet tables."""
 
 import os
 
@@ -82,7 +82,7 @@ def connections(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, connections, name):
+def test_matches_independent_sql(spark, connections, name):
     job, sql = CASES[name]
     for folder, con in connections.items():
         actual = oracle.spark_rows(job(spark, folder))
