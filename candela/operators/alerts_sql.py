@@ -6,7 +6,7 @@ defaults to the whole span of the prices table, the evaluation clock to its
 newest bar.
 """
 
-from candela.operators.feed_sql import CANON
+from candela.operators.feed_sql import CANON, naive_utc
 
 RULES = f"""
 SELECT rule_id, title, {CANON.format(col='symbol')} AS symbol, metric, period, op, threshold,
@@ -26,7 +26,7 @@ STATE = """CASE WHEN {v} IS NULL THEN 'no_data'
      WHEN (op = 'gt' AND {v} > threshold) OR (op = 'lt' AND {v} < threshold) THEN 'firing'
      ELSE 'normal' END"""
 
-EVALUATE_ALERTS_SQL = f"""
+EVALUATE_ALERTS_SQL = naive_utc(f"""
 WITH r AS ({RULES}), s AS ({SERIES}),
 clock AS (SELECT max(ts) AS as_of FROM price_store),
 l AS (
@@ -35,7 +35,7 @@ l AS (
   WHERE s.ts <= clock.as_of AND s.ts >= clock.as_of - to_seconds(r.lookback_s)
   GROUP BY s.rule_id)
 SELECT r.rule_id, r.symbol, l.last_ts, l.last_value, {STATE.format(v='l.last_value')} AS state
-FROM r LEFT JOIN l USING (rule_id)"""
+FROM r LEFT JOIN l USING (rule_id)""", "last_ts")
 
 TRANSITIONS = f"""
 WITH r AS ({RULES}), s AS ({SERIES}),
@@ -59,9 +59,9 @@ ch AS (
   FROM states)
 SELECT rule_id, tick, from_state, state AS to_state, value FROM ch WHERE from_state <> state"""
 
-ALERT_TRANSITIONS_SQL = TRANSITIONS
+ALERT_TRANSITIONS_SQL = naive_utc(TRANSITIONS, "tick")
 
-ALERT_MESSAGES_SQL = f"""
+ALERT_MESSAGES_SQL = naive_utc(f"""
 WITH c AS ({TRANSITIONS}), r AS ({RULES})
 SELECT c.rule_id, c.tick, c.status,
        r.title || ' (' || c.status || ')' AS subject,
@@ -69,4 +69,4 @@ SELECT c.rule_id, c.tick, c.status,
 FROM (SELECT *, CASE WHEN to_state = 'firing' THEN 'firing'
                      WHEN from_state = 'firing' THEN 'resolved' END AS status FROM c) c
 JOIN r USING (rule_id)
-WHERE c.status IS NOT NULL"""
+WHERE c.status IS NOT NULL""", "tick")
\ No newline at end of file

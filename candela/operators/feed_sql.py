@@ -17,6 +17,12 @@ PARSE_TIME = """coalesce(
     try_strptime({col}, '%Y-%m-%d %H:%M:%S'))"""
 
 
+def naive_utc(sql: str, *columns: str) -> str:
+    """``sql`` with the named timestamp columns as naive UTC values, as a UTC Spark session returns them."""
+    cast = ", ".join(f"CAST({c} AS TIMESTAMP) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({cast}) FROM ({sql}) q"
+
+
 def cents(col: str) -> str:
     return f"round_even({col} * 100, 0) / 100"
 
@@ -52,17 +58,17 @@ FROM (
   FROM ({VALIDATED}) x WHERE reason IS NULL) r
 WHERE rn = 1"""
 
-NORMALIZE_BARS_SQL = NORMALIZED
+NORMALIZE_BARS_SQL = naive_utc(NORMALIZED, "ts", "fetched_at")
 
-VALIDATE_BARS_SQL = VALIDATED
+VALIDATE_BARS_SQL = naive_utc(VALIDATED, "ts", "fetched_at")
 
-FINAL_BARS_SQL = FINAL
+FINAL_BARS_SQL = naive_utc(FINAL, "ts", "fetched_at")
 
-QUARANTINE_SUMMARY_SQL = f"""
+QUARANTINE_SUMMARY_SQL = naive_utc(f"""
 SELECT symbol, reason, count(*) AS rejected_rows, count(DISTINCT fetch_id) AS fetches,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM ({VALIDATED}) x WHERE reason IS NOT NULL
-GROUP BY symbol, reason"""
+GROUP BY symbol, reason""", "first_fetched_at", "last_fetched_at")
 
 DAILY_HISTORY_SQL = f"""
 SELECT symbol, date, o::DECIMAL(10,2) AS o, h::DECIMAL(10,2) AS h, l::DECIMAL(10,2) AS l,
@@ -92,14 +98,14 @@ WHERE added_at <= {as_of} AND (removed_at IS NULL OR removed_at > {as_of})
 WATCH_CLOCK = "(SELECT greatest(max(added_at), coalesce(max(removed_at), max(added_at))) FROM watchlists)"
 FEED_CLOCK = "(SELECT max(fetched_at) FROM bar_feed)"
 
-WATCHLIST_SYMBOLS_SQL = f"""
+WATCHLIST_SYMBOLS_SQL = naive_utc(f"""
 SELECT list_id, symbol, min(added_at) AS added_at
 FROM ({CURRENT_ENTRIES.format(canon=CANON.format(col='symbol'), as_of=WATCH_CLOCK)}) e
-GROUP BY list_id, symbol"""
+GROUP BY list_id, symbol""", "added_at")
 
-WATCHLIST_BARS_SQL = f"""
+WATCHLIST_BARS_SQL = naive_utc(f"""
 SELECT fetch_id, symbol, ts, o, h, l, c, v, fetched_at
 FROM ({NORMALIZED}) n
 WHERE bar_interval = '1m'
   AND symbol IN (SELECT symbol FROM ({CURRENT_ENTRIES.format(
-      canon=CANON.format(col='symbol'), as_of=FEED_CLOCK)}) e)"""
+      canon=CANON.format(col='symbol'), as_of=FEED_CLOCK)}) e)""", "ts", "fetched_at")

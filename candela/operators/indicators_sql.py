@@ -6,7 +6,7 @@ the history EMA is an explicit recursion; both state the definition, not
 the Spark algorithm.
 """
 
-from candela.operators.feed_sql import FINAL
+from candela.operators.feed_sql import FINAL, naive_utc
 
 SPANS = (9, 21, 50)
 
@@ -48,7 +48,10 @@ SELECT symbol, ts, 'rsi', 14, round(100 * G / (G + L), 4) FROM s WHERE i >= 13 A
 SELECT symbol, ts, indicator_type, period, value::DOUBLE AS value FROM o WHERE abs(value) < 1e6"""
 
 
-COMPUTE_INDICATORS_SQL = session_indicators("SELECT symbol, ts, c FROM price_store")
+# The stored prices' indicators as a relation to compose with (times as stored), and as a query.
+PRICE_INDICATORS = session_indicators("SELECT symbol, ts, c FROM price_store")
+
+COMPUTE_INDICATORS_SQL = naive_utc(PRICE_INDICATORS, "ts")
 
 FEED_INDICATORS_SQL = session_indicators(f"SELECT symbol, ts, c FROM ({FINAL}) f")
 
@@ -57,25 +60,25 @@ SELECT symbol, to_timestamp(epoch(ts)::BIGINT // 300 * 300) AS bucket_start,
        arg_max(c, ts) AS c
 FROM price_store GROUP BY 1, 2"""
 
-CANDLE_INDICATORS_SQL = session_indicators(CANDLES_5M, ts_col="bucket_start")
+CANDLE_INDICATORS_SQL = naive_utc(session_indicators(CANDLES_5M, ts_col="bucket_start"), "ts")
 
-EMA_SQL = "\nUNION ALL\n".join(f"""
+EMA_SQL = naive_utc("\nUNION ALL\n".join(f"""
 SELECT symbol, ts, {p} AS span,
        sum(c * pow({_r(p)}, -i)) OVER w / sum(pow({_r(p)}, -i)) OVER w AS ema
 FROM (SELECT symbol, ts, c::DOUBLE AS c,
              row_number() OVER (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE) ORDER BY ts) - 1 AS i
       FROM price_store) b
 WINDOW w AS (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE) ORDER BY i
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""" for p in SPANS)
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""" for p in SPANS), "ts")
 
-SMA_SQL = """
+SMA_SQL = naive_utc("""
 SELECT symbol, ts, 20 AS period, sma FROM (
   SELECT symbol, ts,
          avg(c::DOUBLE) OVER (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE) ORDER BY ts
                               ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma,
          row_number() OVER (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE) ORDER BY ts) - 1 AS i
   FROM price_store) s
-WHERE i >= 19"""
+WHERE i >= 19""", "ts")
 
 
 def _rsi(partition: str) -> str:
@@ -93,11 +96,11 @@ SELECT symbol, ts, 14 AS period, (100 * G / (G + L))::DOUBLE AS rsi FROM (
 WHERE i >= 13 AND G + L > 0"""
 
 
-RSI_SQL = _rsi("symbol, CAST(timezone('UTC', ts) AS DATE)")
+RSI_SQL = naive_utc(_rsi("symbol, CAST(timezone('UTC', ts) AS DATE)"), "ts")
 
-RSI_HISTORY_SQL = _rsi("symbol")
+RSI_HISTORY_SQL = naive_utc(_rsi("symbol"), "ts")
 
-EMA_HISTORY_SQL = """
+EMA_HISTORY_SQL = naive_utc("""
 WITH RECURSIVE b AS (
   SELECT symbol, ts, c::DOUBLE AS c, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS i
   FROM price_store),
@@ -108,4 +111,4 @@ rec AS (
   SELECT b.symbol, rec.p, b.i, b.ts,
          (1 - 2.0 / (rec.p + 1)) * rec.num + b.c, (1 - 2.0 / (rec.p + 1)) * rec.den + 1
   FROM rec JOIN b ON b.symbol = rec.symbol AND b.i = rec.i + 1)
-SELECT symbol, ts, p AS span, num / den AS ema FROM rec"""
+SELECT symbol, ts, p AS span, num / den AS ema FROM rec""", "ts")
\ No newline at end of file

@@ -4,8 +4,8 @@ Run clocks follow the jobs' defaults: merges of the feed use the newest
 ``fetched_at``, rebuilds and retention the newest stored ``ts``.
 """
 
-from candela.operators.feed_sql import CANON, CURRENT_ENTRIES, FEED_CLOCK, FINAL, VALIDATED
-from candela.operators.indicators_sql import COMPUTE_INDICATORS_SQL, FEED_INDICATORS_SQL
+from candela.operators.feed_sql import CANON, CURRENT_ENTRIES, FEED_CLOCK, FINAL, VALIDATED, naive_utc
+from candela.operators.indicators_sql import FEED_INDICATORS_SQL, PRICE_INDICATORS
 
 
 def _merge_prices(batch: str, as_of: str) -> str:
@@ -35,19 +35,19 @@ FROM indicator_store t FULL OUTER JOIN ({batch}) b
 
 STORE_CLOCK = "(SELECT max(ts) FROM price_store)"
 
-UPSERT_PRICES_SQL = _merge_prices(FINAL, FEED_CLOCK)
+UPSERT_PRICES_SQL = naive_utc(_merge_prices(FINAL, FEED_CLOCK), "ts", "created_at", "updated_at")
 
 INGEST_RUN_SQL = UPSERT_PRICES_SQL
 
-INSERT_MISSING_SQL = f"""
+INSERT_MISSING_SQL = naive_utc(f"""
 SELECT symbol, ts, o, h, l, c, v, created_at, updated_at FROM price_store
 UNION ALL
 SELECT b.symbol, b.ts, b.o, b.h, b.l, b.c, b.v, {FEED_CLOCK}, {FEED_CLOCK}
-FROM ({FINAL}) b ANTI JOIN price_store t ON t.symbol = b.symbol AND t.ts = b.ts"""
+FROM ({FINAL}) b ANTI JOIN price_store t ON t.symbol = b.symbol AND t.ts = b.ts""", "ts", "created_at", "updated_at")
 
-UPSERT_INDICATORS_SQL = _merge_indicators(FEED_INDICATORS_SQL, FEED_CLOCK)
+UPSERT_INDICATORS_SQL = naive_utc(_merge_indicators(FEED_INDICATORS_SQL, FEED_CLOCK), "ts", "created_at", "updated_at")
 
-INDICATOR_REBUILD_SQL = _merge_indicators(COMPUTE_INDICATORS_SQL, STORE_CLOCK)
+INDICATOR_REBUILD_SQL = naive_utc(_merge_indicators(PRICE_INDICATORS, STORE_CLOCK), "ts", "created_at", "updated_at")
 
 APPLY_RETENTION_SQL = f"""
 WITH cut AS (SELECT {STORE_CLOCK} - INTERVAL 30 DAY AS cutoff)
@@ -58,7 +58,7 @@ UNION ALL
 SELECT 'indicators', count(*) FILTER (WHERE ts < cutoff), count(*) FILTER (WHERE ts >= cutoff)
 FROM indicator_store, cut"""
 
-STORE_INTEGRITY_SQL = """
+STORE_INTEGRITY_SQL = naive_utc("""
 WITH k AS (
   SELECT 'prices' AS table_name, symbol, ts, NULL::VARCHAR AS indicator_type, NULL::INTEGER AS period,
          (symbol IS NULL OR ts IS NULL OR o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR v IS NULL)
@@ -74,7 +74,7 @@ g AS (
 SELECT table_name, symbol, ts, indicator_type, period, 'duplicate_key' AS problem, n AS rows_affected
 FROM g WHERE n > 1
 UNION ALL
-SELECT table_name, symbol, ts, indicator_type, period, 'null_value', nn FROM g WHERE nn > 0"""
+SELECT table_name, symbol, ts, indicator_type, period, 'null_value', nn FROM g WHERE nn > 0""", "ts")
 
 INGEST_REPORT_SQL = f"""
 WITH m AS (SELECT DISTINCT symbol FROM ({CURRENT_ENTRIES.format(

@@ -1,9 +1,9 @@
 """Independent SQL (DuckDB dialect) for the data-quality reports, used to test the Spark plans."""
 
-from candela.operators.feed_sql import VALIDATED
-from candela.operators.indicators_sql import COMPUTE_INDICATORS_SQL
+from candela.operators.feed_sql import VALIDATED, naive_utc
+from candela.operators.indicators_sql import PRICE_INDICATORS
 
-SESSION_GAPS_SQL = """
+SESSION_GAPS_SQL = naive_utc("""
 WITH b AS (
   SELECT symbol, ts, CAST(timezone('UTC', ts) AS DATE) AS date,
          floor((epoch(ts) - epoch(lag(ts) OVER (PARTITION BY symbol, CAST(timezone('UTC', ts) AS DATE)
@@ -16,13 +16,13 @@ g AS (
 SELECT symbol, date, first_ts, last_ts, bars,
        greatest(floor((epoch(last_ts) - epoch(first_ts)) / 60)::BIGINT + 1 - bars, 0) AS missing_minutes,
        greatest(hole, 0)::BIGINT AS largest_gap_minutes
-FROM g"""
+FROM g""", "first_ts", "last_ts")
 
-INDICATOR_DRIFT_SQL = f"""
+INDICATOR_DRIFT_SQL = naive_utc(f"""
 WITH s AS (
   SELECT symbol, ts, indicator_type, period, value::DOUBLE AS stored_value FROM indicator_store
   WHERE (indicator_type = 'ema' AND period IN (9, 21, 50)) OR (indicator_type = 'rsi' AND period = 14)),
-f AS (SELECT symbol, ts, indicator_type, period, value AS recomputed_value FROM ({COMPUTE_INDICATORS_SQL}) x),
+f AS (SELECT symbol, ts, indicator_type, period, value AS recomputed_value FROM ({PRICE_INDICATORS}) x),
 j AS (
   SELECT coalesce(s.symbol, f.symbol) AS symbol, coalesce(s.ts, f.ts) AS ts,
          coalesce(s.indicator_type, f.indicator_type) AS indicator_type, coalesce(s.period, f.period) AS period,
@@ -33,7 +33,7 @@ SELECT *, CASE WHEN recomputed_value IS NULL THEN 'not_recomputed'
                WHEN stored_value IS NULL THEN 'not_stored'
                ELSE 'changed' END AS problem
 FROM j
-WHERE recomputed_value IS NULL OR stored_value IS NULL OR abs(stored_value - recomputed_value) > 0.00005"""
+WHERE recomputed_value IS NULL OR stored_value IS NULL OR abs(stored_value - recomputed_value) > 0.00005""", "ts")
 
 FEED_LATENCY_SQL = f"""
 WITH v AS (SELECT * FROM ({VALIDATED}) x WHERE reason IS NULL),
