@@ -338,3 +338,35 @@ def rsi_history(prices: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     return (joined.withColumn("rsi", rsi_value(g, lo))
             .filter(F.col("rsi").isNotNull())
             .select("symbol", "ts", F.lit(int(period)).alias("period"), "rsi"))
+
+
+def sma_history(prices: DataFrame, period: int = 20) -> DataFrame:
+    """Trailing mean of the close over the last ``period`` bars of each ticker's whole history.
+
+    Windows run across sessions. The sum of a window is the difference of two
+    exact DECIMAL prefix sums, ``C[i] - C[i - period]``. Prefixes come from
+    per-session running sums plus a carry over per-day totals. The earlier
+    prefix is found by an equi-join on the global position, so no task ever
+    holds a whole ticker.
+    """
+    if period < 1:
+        raise ValueError("period must be positive")
+    base = with_session(prices.select("symbol", "ts", F.col("c").cast("decimal(38,2)").alias("c")))
+    ws = Window.partitionBy(*SESSION_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    base = (base.withColumn("cum_in", F.sum("c").over(ws))
+            .withColumn("n_day", F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))))
+    days = base.filter(F.col("i") == F.col("n_day") - 1).select("symbol", "session_date", "n_day",
+                                                               F.col("cum_in").alias("day_sum"))
+    before = _day_summary_window().rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(38,2)")
+    days = days.select("symbol", "session_date",
+                       F.coalesce(F.sum("n_day").over(before), F.lit(0)).alias("offset"),
+                       F.coalesce(F.sum("day_sum").over(before), zero).alias("cum0"))
+    rows = base.join(days, SESSION_KEY).select(
+        "symbol", "ts", (F.col("offset") + F.col("i")).alias("pos"),
+        (F.col("cum0") + F.col("cum_in")).alias("cum"))
+    back = rows.select("symbol", (F.col("pos") + period).alias("pos"), F.col("cum").alias("cum_back"))
+    joined = rows.filter(F.col("pos") >= period - 1).join(back, ["symbol", "pos"], "left")
+    total = F.col("cum") - F.coalesce(F.col("cum_back"), zero)
+    return joined.select("symbol", "ts", F.lit(int(period)).alias("period"),
+                         (total.cast("double") / F.lit(float(period))).alias("sma"))

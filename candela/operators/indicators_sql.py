@@ -111,4 +111,11 @@ rec AS (
   SELECT b.symbol, rec.p, b.i, b.ts,
          (1 - 2.0 / (rec.p + 1)) * rec.num + b.c, (1 - 2.0 / (rec.p + 1)) * rec.den + 1
   FROM rec JOIN b ON b.symbol = rec.symbol AND b.i = rec.i + 1)
-SELECT symbol, ts, p AS span, num / den AS ema FROM rec""", "ts")
\ No newline at end of file
+SELECT symbol, ts, p AS span, num / den AS ema FROM rec""", "ts")
+SMA_HISTORY_SQL = naive_utc("""
+SELECT symbol, ts, 20 AS period, sma FROM (
+  SELECT symbol, ts,
+         avg(c::DOUBLE) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS i
+  FROM price_store) s
+WHERE i >= 19""", "ts")

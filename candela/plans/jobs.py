@@ -133,6 +133,11 @@ def rsi_history(spark: SparkSession, data_dir: str, period: int = ind.RSI_PERIOD
     return ind.rsi_history(_prices(spark, data_dir), period)
 
 
+def sma_history(spark: SparkSession, data_dir: str, period: int = 20) -> DataFrame:
+    configure(spark)
+    return ind.sma_history(_prices(spark, data_dir), period)
+
+
 def resample_bars(spark: SparkSession, data_dir: str, interval: str = "5m") -> DataFrame:
     configure(spark)
     return dy.resample_bars(_prices(spark, data_dir), interval)

@@ -182,3 +182,17 @@ def test_magnitude_limit(spark):
     out = ind.compute_indicators(closes_df(spark, [2_000_000.0 + i for i in range(20)]))
     assert out.filter(F.col("indicator_type") == "ema").count() == 0
     assert out.filter(F.col("indicator_type") == "rsi").count() == 7
+
+
+def test_sma_history_crosses_sessions(spark):
+    rnd = random.Random(21)
+    rows, closes = [], []
+    for day in range(8):
+        for k in range(rnd.choice([1, 4, 9, 25])):
+            c = round(30 + rnd.random() * 5, 2)
+            closes.append(c)
+            rows.append(("S", NOW + dt.timedelta(days=day, minutes=k), c, c, c, c, 1))
+    got = ind.sma_history(prices_df(spark, rows), period=5).toPandas().sort_values("ts")
+    expected = pd.Series(closes).rolling(5).mean().dropna()
+    assert len(got) == len(expected)
+    assert max(abs(a - b) for a, b in zip(got["sma"].to_numpy(), expected.to_numpy())) < 1e-9

@@ -57,6 +57,7 @@ CASES = {
     "session_gaps": (jobs.session_gaps, quality_sql.SESSION_GAPS_SQL),
     "indicator_drift": (jobs.indicator_drift, quality_sql.INDICATOR_DRIFT_SQL),
     "feed_latency": (jobs.feed_latency, quality_sql.FEED_LATENCY_SQL),
+    "sma_history": (jobs.sma_history, indicators_sql.SMA_HISTORY_SQL),
 }
 
 # Indicator values stored at 4 places may differ by one unit in the last place where
