@@ -53,10 +53,16 @@ def _epoch_rows(r: float) -> int:
     return max(1, int(_EXP_BUDGET / -math.log(r)))
 
 
-def with_session(prices: DataFrame, ts_col: str = "ts") -> DataFrame:
+def session_date(ts: Column | str, zone: str | None = None) -> Column:
+    """The session a bar belongs to: its UTC date, or its local date in ``zone`` (e.g. an exchange's zone)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return utc_date(c) if zone is None else F.to_date(F.from_utc_timestamp(c, zone))
+
+
+def with_session(prices: DataFrame, ts_col: str = "ts", zone: str | None = None) -> DataFrame:
     """Add ``session_date`` and the 0-based position ``i`` of each bar within its session."""
     w = Window.partitionBy(*SESSION_KEY).orderBy(ts_col)
-    return (prices.withColumn("session_date", utc_date(ts_col))
+    return (prices.withColumn("session_date", session_date(ts_col, zone))
             .withColumn("i", F.row_number().over(w) - 1))
 
 
@@ -80,9 +86,9 @@ def _local_ema_parts(c: Column, pos: Column, keys: list, r: float) -> tuple[Colu
     return num, den, block
 
 
-def max_session_rows(prices: DataFrame, ts_col: str = "ts") -> int:
+def max_session_rows(prices: DataFrame, ts_col: str = "ts", zone: str | None = None) -> int:
     """Length of the longest session (a partial aggregate per session, then one max)."""
-    top = (prices.groupBy("symbol", utc_date(ts_col).alias("d")).count()
+    top = (prices.groupBy("symbol", session_date(ts_col, zone).alias("d")).count()
            .agg(F.max("count")).collect()[0][0])
     return int(top or 0)
 
@@ -109,10 +115,13 @@ def session_ema_column(span: int, c: Column | None = None, pos: Column | None =
     return num / den
 
 
-def ema(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
-    """Session EMA of the close for every bar and span, without the length gate, unrounded."""
-    base = with_session(prices.select("symbol", "ts", "c"))
-    longest = max_session_rows(prices)
+def ema(prices: DataFrame, spans=DEFAULT_SPANS, session_zone: str | None = None) -> DataFrame:
+    """Session EMA of the close for every bar and span, without the length gate, unrounded.
+
+    Sessions are UTC dates, or local dates in ``session_zone``.
+    """
+    base = with_session(prices.select("symbol", "ts", "c"), zone=session_zone)
+    longest = max_session_rows(prices, zone=session_zone)
     wide = base.select("symbol", "ts", *[session_ema_column(int(p), max_rows=longest).alias(f"ema{p}")
                                          for p in spans])
     cols = [F.struct(F.lit(int(p)).alias("span"), F.col(f"ema{p}").alias("ema")) for p in spans]
@@ -120,11 +129,11 @@ def ema(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
             .select("symbol", "ts", "e.span", "e.ema"))
 
 
-def sma(prices: DataFrame, period: int = 20) -> DataFrame:
+def sma(prices: DataFrame, period: int = 20, session_zone: str | None = None) -> DataFrame:
     """Trailing mean of the close over ``period`` bars of a session, once the window is full."""
     if period < 1:
         raise ValueError("period must be positive")
-    base = with_session(prices.select("symbol", "ts", "c"))
+    base = with_session(prices.select("symbol", "ts", "c"), zone=session_zone)
     w = Window.partitionBy(*SESSION_KEY).orderBy("ts").rowsBetween(1 - period, 0)
     return (base.withColumn("sma", F.avg(F.col("c").cast("double")).over(w))
             .filter(F.col("i") >= period - 1)
@@ -170,11 +179,11 @@ def _with_session_moves(base: DataFrame, period: int) -> DataFrame:
             .withColumn("L", F.sum("loss").over(frame)))
 
 
-def rsi(prices: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
+def rsi(prices: DataFrame, period: int = RSI_PERIOD, session_zone: str | None = None) -> DataFrame:
     """Session RSI with simple means, no length gate; flat windows are dropped; unrounded."""
     if period < 1:
         raise ValueError("period must be positive")
-    base = _with_session_moves(with_session(prices.select("symbol", "ts", "c")), period)
+    base = _with_session_moves(with_session(prices.select("symbol", "ts", "c"), zone=session_zone), period)
     return (base.filter(F.col("i") >= period - 1)
             .withColumn("rsi", rsi_value(F.col("G"), F.col("L")))
             .filter(F.col("rsi").isNotNull())
@@ -186,17 +195,19 @@ def _round_value(col: Column) -> Column:
 
 
 def compute_indicators(prices: DataFrame, spans=DEFAULT_SPANS, rsi_period: int = RSI_PERIOD,
-                       min_bars: int = SESSION_MIN_BARS, ts_col: str = "ts") -> DataFrame:
+                       min_bars: int = SESSION_MIN_BARS, ts_col: str = "ts",
+                       session_zone: str | None = None) -> DataFrame:
     """Gated session indicators in long form: symbol, ts, indicator_type, period, value (double).
 
     Sessions under ``min_bars`` bars give nothing; EMA ``p`` is emitted for
     every bar once the session has ``p`` bars; RSI from position
     ``rsi_period - 1`` on, omitted for flat windows. Values are rounded to 4
-    places; magnitudes of 1,000,000 or more are omitted.
+    places; magnitudes of 1,000,000 or more are omitted. Sessions are UTC
+    dates, or local dates in ``session_zone``.
     """
     base = prices.select("symbol", F.col(ts_col).alias("ts"), "c")
-    longest = max_session_rows(base)
-    base = with_session(base)
+    longest = max_session_rows(base, zone=session_zone)
+    base = with_session(base, zone=session_zone)
     n = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))
     base = _with_session_moves(base.withColumn("n", n), rsi_period)
     base = base.select("symbol", "ts", "i", "n", "G", "L",

@@ -196,3 +196,17 @@ def test_sma_history_crosses_sessions(spark):
     expected = pd.Series(closes).rolling(5).mean().dropna()
     assert len(got) == len(expected)
     assert max(abs(a - b) for a, b in zip(got["sma"].to_numpy(), expected.to_numpy())) < 1e-9
+
+
+def test_session_zone_moves_the_boundary(spark):
+    # 20:00-04:59 UTC: two UTC dates, but one New York evening session.
+    start = NOW.replace(hour=20, minute=0)
+    df = closes_df(spark, [100 + (i % 7) for i in range(540)], start=start)
+    utc = ind.compute_indicators(df).filter("indicator_type = 'ema' AND period = 9").count()
+    local = ind.compute_indicators(df, session_zone="America/New_York")
+    assert utc == 540
+    assert local.filter("indicator_type = 'ema' AND period = 9").count() == 540
+    first_local = ind.ema(df, spans=(9,), session_zone="America/New_York").orderBy("ts").collect()
+    assert first_local[240]["ema"] != 100 + (240 % 7)
+    first_utc = ind.ema(df, spans=(9,)).orderBy("ts").collect()
+    assert first_utc[240]["ema"] == 100 + (240 % 7)
