@@ -80,3 +80,22 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "candela", f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans split files at ``partition_bytes``. Shuffles start with enough
+    partitions that each holds about that much (at least two waves of the
+    cluster), and AQE coalesces small ones and splits skewed join partitions
+    at run time. At 100 TB and 256 MB this is about 400,000 shuffle partitions
+    before coalescing.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // int(partition_bytes)))
+    size = f"{int(partition_bytes) // (1024 * 1024)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * int(partition_bytes) // (1024 * 1024)}m",
+    }

@@ -46,3 +46,11 @@ def test_partial_failure_does_not_stop_the_fetch(spark):
     assert status == {"AAPL": "ok", "EMPTY": "empty", "INVALID": "error"}
     bars = fd.final_bars(feed_rows(fetched)).collect()
     assert len(bars) == 3 and {r["symbol"] for r in bars} == {"AAPL"}
+
+
+def test_sizing_for_large_inputs():
+    from candela.session import sizing_conf
+    conf = sizing_conf(100 * 1024 ** 4, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert conf["spark.sql.files.maxPartitionBytes"] == "256m"
+    assert int(sizing_conf(10 * 1024 ** 2, total_cores=8)["spark.sql.shuffle.partitions"]) == 16
