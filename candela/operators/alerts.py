@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions import as_timestamp, canonical_symbol
-from candela.plans.sizing import broadcast_if_small
+from candela.plans.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
 STATES = ("normal", "firing", "no_data")
 PRICE_METRICS = {"close": "c", "volume": "v"}
@@ -34,10 +34,23 @@ def active_rules(rules: DataFrame, metrics=None) -> DataFrame:
     return out
 
 
+def prepare_rules(rules: DataFrame) -> tuple[DataFrame, int]:
+    """Rules ready for joining, plus their longest look-back, from one small aggregate.
+
+    The rule table is broadcast only when its measured row count is within
+    the broadcast bound.
+    """
+    n, max_lb = rules.agg(F.count(F.lit(1)), F.max("lookback_s")).collect()[0]
+    ready = F.broadcast(rules) if n <= BROADCAST_MAX_ROWS else rules
+    return ready, int(max_lb or 0)
+
+
 def rule_series(rules: DataFrame, prices: DataFrame | None, indicators: DataFrame | None,
                 ts_filter: Column | None = None) -> DataFrame:
-    """(rule_id, ts, value) rows of every rule's series, optionally time-filtered."""
-    rules = broadcast_if_small(rules)
+    """(rule_id, ts, value) rows of every rule's series, optionally time-filtered.
+
+    ``rules`` should come from :func:`prepare_rules` (broadcast when small).
+    """
     parts = []
     if prices is not None:
         p = prices.select("symbol", "ts", "c", "v")
@@ -65,19 +78,13 @@ def state_of(value: Column, op: Column, threshold: Column) -> Column:
     return F.when(value.isNull(), F.lit("no_data")).when(firing, F.lit("firing")).otherwise(F.lit("normal"))
 
 
-def _max_lookback(rules: DataFrame) -> int:
-    row = rules.agg(F.max("lookback_s")).collect()[0][0]
-    return int(row or 0)
-
-
 def evaluate_alerts(rules: DataFrame, prices: DataFrame, indicators: DataFrame, as_of) -> DataFrame:
     """State of every active rule at ``as_of``: rule_id, symbol, last_ts, last_value, state."""
-    active = active_rules(rules)
+    active, max_lb = prepare_rules(active_rules(rules))
     t = as_timestamp(as_of)
-    max_lb = _max_lookback(active)
     window_filter = (F.col("ts") <= t) & (F.col("ts") >= t - F.make_dt_interval(secs=F.lit(max_lb)))
     series = rule_series(active, prices, indicators, window_filter)
-    lb = broadcast_if_small(active.select("rule_id", "lookback_s"))
+    lb = active.select("rule_id", "lookback_s")
     inside = series.join(lb, "rule_id").filter(
         F.col("ts") >= t - F.make_dt_interval(secs=F.col("lookback_s")))
     last = inside.groupBy("rule_id").agg(F.max(F.struct("ts", "value")).alias("_l"))
@@ -97,7 +104,7 @@ def _epoch_minute_floor(micros: Column) -> Column:
 
 def covered_ticks(series: DataFrame, rules: DataFrame, start_s: Column, end_s: Column) -> DataFrame:
     """(rule_id, tick, ts, value): for each tick the bar that is latest and inside the look-back."""
-    lb = broadcast_if_small(rules.select("rule_id", "lookback_s"))
+    lb = rules.select("rule_id", "lookback_s")
     s = series.join(lb, "rule_id").withColumn("d", F.to_date("ts"))
     w = Window.partitionBy("rule_id", "d").orderBy("ts")
     s = s.withColumn("next_us", F.lead(F.unix_micros("ts")).over(w))
@@ -153,15 +160,14 @@ def transitions_from_series(series: DataFrame, active: DataFrame, start, end) ->
 
 def feed_alert_transitions(rules: DataFrame, finals: DataFrame, start, end) -> DataFrame:
     """Replay of the close and volume rules over final feed bars (the streaming twin's batch form)."""
-    active = active_rules(rules, PRICE_METRICS)
+    active, _ = prepare_rules(active_rules(rules, PRICE_METRICS))
     series = rule_series(active, finals, None)
     return transitions_from_series(series, active, start, end)
 
 
 def alert_transitions(rules: DataFrame, prices: DataFrame, indicators: DataFrame, start, end) -> DataFrame:
     """Replay evaluation at every whole minute of [start, end] and emit each state change."""
-    active = active_rules(rules)
-    max_lb = _max_lookback(active)
+    active, max_lb = prepare_rules(active_rules(rules))
     s, e = as_timestamp(start), as_timestamp(end)
     ts_filter = (F.col("ts") <= e) & (F.col("ts") >= s - F.make_dt_interval(secs=F.lit(max_lb)))
     series = rule_series(active, prices, indicators, ts_filter)

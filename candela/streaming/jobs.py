@@ -28,7 +28,6 @@ from candela.operators.reads import quote_records
 from candela.plans.defaults import from_micros, time_span
 from candela.plans.jobs import open_store
 from candela.plans.store import TableStore
-from candela.plans.sizing import broadcast_if_small
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_feed_stream, read_table
 from candela.streaming import state
@@ -173,8 +172,7 @@ def start_alert_stream(spark: SparkSession, landing_dir: str, rules: DataFrame,
     suffix is recomputed, seeded with the state one tick before it. Changes
     are the grid rows whose state differs from the previous tick's.
     """
-    active = al.active_rules(rules, al.PRICE_METRICS).cache()
-    max_lb = int(active.agg(F.max("lookback_s")).collect()[0][0] or 0)
+    active, max_lb = al.prepare_rules(al.active_rules(rules, al.PRICE_METRICS))
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
         raw = batch_df.filter(F.col("bar_interval") == "1m")
@@ -254,6 +252,6 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, store_root: str | N
 def stream_alerts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-alerts"))
-    rules = broadcast_if_small(read_table(spark, data_dir, "alert_rules"))
+    rules = read_table(spark, data_dir, "alert_rules")
     _catch_up(start_alert_stream(spark, data_dir, rules, store, CATCH_UP, FEED_FILES))
     return alert_changes(store)
