@@ -1,0 +1 @@
+"""Runnable jobs over a folder of tables, the table store, and run-time helpers."""

@@ -24,7 +24,7 @@ from candela.operators import merge as mg
 from candela.operators import watchlists as wl
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
-from candela.plans.store import TableStore, stage
+from candela.plans.store import TableStore, release, stage
 from candela.session import configure
 from candela.sources import read_table
 
@@ -44,9 +44,11 @@ def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
         touched = merged.join(sessions, ["symbol", "session_date"], "left_semi").drop("session_date")
         fresh = stage(mg.indicator_batch(touched))
         indicator_dates = upsert_indicators_into(store, fresh, as_of)
+        release(fresh)
     if fetch_log is not None and watchlists is not None:
         report = wl.ingest_report(feed, fetch_log, watchlists, as_of, validated=validated, finals=batch)
         store.write_plain("ingest_report", report)
+    release(validated, batch)
     return {"price_dates": dates, "indicator_dates": indicator_dates}
 
 

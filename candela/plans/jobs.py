@@ -27,7 +27,7 @@ from candela.operators import quality as qa
 from candela.operators import reads as rd
 from candela.operators import watchlists as wl
 from candela.plans.defaults import latest_event, max_time, time_span
-from candela.plans.store import TableStore, dates_of, stage
+from candela.plans.store import TableStore, dates_of, release, stage
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
@@ -356,6 +356,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, as_of=None, store_root: st
     store = open_store(spark, data_dir, "upsert-prices", ("prices",), store_root)
     batch = stage(fd.final_bars(_feed(spark, data_dir)))
     upsert_prices_into(store, batch, as_of)
+    release(batch)
     return store.read("prices").select(*mg.PRICE_OUT)
 
 
@@ -375,6 +376,7 @@ def upsert_indicators(spark: SparkSession, data_dir: str, as_of=None, store_root
     finals = stage(fd.final_bars(_feed(spark, data_dir)))
     batch = stage(mg.indicator_batch(finals))
     upsert_indicators_into(store, batch, as_of)
+    release(finals, batch)
     return store.read("indicators").select(*mg.INDICATOR_OUT)
 
 
@@ -395,6 +397,7 @@ def insert_missing(spark: SparkSession, data_dir: str, as_of=None, store_root: s
     dates = dates_of(batch)
     if dates:
         store.replace_dates("prices", mg.insert_missing(store.read("prices", dates), batch, as_of))
+    release(batch)
     return store.read("prices").select(*mg.PRICE_OUT)
 
 
@@ -406,6 +409,7 @@ def indicator_rebuild(spark: SparkSession, data_dir: str, as_of=None, store_root
     store = open_store(spark, data_dir, "indicator-rebuild", ("indicators",), store_root)
     batch = stage(mg.indicator_batch(prices))
     upsert_indicators_into(store, batch, as_of)
+    release(batch)
     return store.read("indicators").select(*mg.INDICATOR_OUT)
 
 

@@ -39,6 +39,13 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def release(*staged: DataFrame) -> None:
+    """Delete the folders behind DataFrames returned by :func:`stage` once nothing reads them."""
+    for df in staged:
+        if df is not None:
+            _remove_own(df.sparkSession, df)
+
+
 def _remove_own(spark: SparkSession, df: DataFrame) -> None:
     """Delete the staged files behind ``df`` (only ever a folder this module just made)."""
     files = df.inputFiles()

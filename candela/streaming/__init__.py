@@ -1,0 +1 @@
+"""Structured Streaming twins of the ingest, indicator, live-quote and alert jobs."""

@@ -27,7 +27,7 @@ from candela.operators.indicators import compute_indicators
 from candela.operators.reads import quote_records
 from candela.plans.defaults import from_micros, time_span
 from candela.plans.jobs import open_store
-from candela.plans.store import TableStore
+from candela.plans.store import TableStore, release
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_feed_stream, read_table
 from candela.streaming import state
@@ -71,6 +71,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, store: TableStore
         touched = _touched_rows(store.read("prices", dates), sessions)
         fresh = mg.indicator_batch(touched)
         store.replace_dates("indicators", mg.merge_indicators(store.read("indicators", dates), fresh, as_of))
+        release(batch)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/ingest"), trigger, "candela_ingest")
@@ -103,6 +104,7 @@ def start_indicator_stream(spark: SparkSession, landing_dir: str, store: TableSt
                     .join(sessions, ["symbol", "session_date"], "left_anti").drop("session_date"))
             out = kept.unionByName(fresh)
         store.replace_dates(INDICATOR_TABLE, out)
+        release(batch)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/indicators"), trigger, "candela_indicators")
@@ -189,6 +191,7 @@ def start_alert_stream(spark: SparkSession, landing_dir: str, rules: DataFrame,
             start = min(start, _floor_minute(old_hi) + dt.timedelta(minutes=1))
         start = max(start, first_tick)
         if start > last_tick:
+            release(batch)
             return
         seed = start - dt.timedelta(minutes=1) if start > first_tick else start
         since = seed - dt.timedelta(seconds=max_lb)
@@ -206,6 +209,7 @@ def start_alert_stream(spark: SparkSession, landing_dir: str, rules: DataFrame,
         bounds = spark.createDataFrame(
             [(int(lo.timestamp() * 1_000_000), int(hi.timestamp() * 1_000_000))], "lo_us long, hi_us long")
         store.write_plain(BOUNDS_TABLE, bounds)
+        release(batch)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/alerts"), trigger, "candela_alerts")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from candela.operators.feed import (ARRIVAL_ORDER, final_bars_of_valid, latest_version, quarantined_rows,
                                    valid_rows, validate_bars)
 from candela.plans.defaults import max_time
-from candela.plans.store import TableStore, dates_of, stage
+from candela.plans.store import TableStore, dates_of, release, stage
 
 VERSIONS = "bar_versions"
 VERSION_COLUMNS = ["symbol", "ts", "o", "h", "l", "c", "v", "fetched_at", "fetch_id"]
@@ -29,7 +29,8 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
                quarantine: bool = True) -> tuple[DataFrame | None, list]:
     """Fold one micro-batch of landed rows into ``bar_versions``.
 
-    Returns the batch's own final bars (checkpointed) and the UTC dates it touched.
+    Returns the batch's own final bars (staged; the caller releases them when
+    done) and the UTC dates it touched.
     Rejected rows are written to ``quarantine/epoch=<id>``; a replayed epoch
     overwrites its own quarantine file instead of adding to it.
     """
@@ -37,8 +38,10 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
     if quarantine:
         store.write_plain(f"quarantine/epoch={epoch_id}", quarantined_rows(validated))
     batch = stage(final_bars_of_valid(valid_rows(validated)))
+    release(validated)
     dates = dates_of(batch)
     if not dates:
+        release(batch)
         return None, []
     combined = batch
     if store.exists(VERSIONS):
