@@ -29,8 +29,9 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
                quarantine: bool = True) -> tuple[DataFrame | None, list]:
     """Fold one micro-batch of landed rows into ``bar_versions``.
 
-    Returns the batch's own final bars (staged; the caller releases them when
-    done) and the UTC dates it touched.
+    Returns the batch's bars that are now the winning version of their key
+    (staged; the caller releases them when done) and their UTC dates; a
+    batch that changes nothing returns (None, []).
     Rejected rows are written to ``quarantine/epoch=<id>``; a replayed epoch
     overwrites its own quarantine file instead of adding to it.
     """
@@ -49,7 +50,17 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
     merged = latest_version(combined, ["symbol", "ts"], ARRIVAL_ORDER,
                             ["o", "h", "l", "c", "v", "fetched_at", "fetch_id"]).select(*VERSION_COLUMNS)
     store.replace_dates(VERSIONS, merged)
-    return batch, dates
+    # Only bars whose winning version came from this batch (new or revised) need downstream work:
+    # a feed that re-sends the day so far changes just its newest minutes.
+    winners = store.read(VERSIONS, dates).select(*VERSION_COLUMNS)
+    changed = stage(batch.join(winners.select("symbol", "ts", "fetched_at", "fetch_id"),
+                               ["symbol", "ts", "fetched_at", "fetch_id"], "left_semi"))
+    release(batch)
+    changed_dates = dates_of(changed)
+    if not changed_dates:
+        release(changed)
+        return None, []
+    return changed, changed_dates
 
 
 def versions(store: TableStore, dates: list | None = None) -> DataFrame:
