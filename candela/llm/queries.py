@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import packing, token_files, tokens
+from candela.llm.near_copies import near_copy_groups
 from candela.session import new_scratch_dir
 
 
@@ -43,3 +44,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), tokens.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies."""
+    return near_copy_groups(read(spark, data_dir, "documents"))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import functools
 import json
+import unicodedata
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -21,10 +25,13 @@ from tokenizers import Tokenizer
 
 from candela.llm.words import chunks, utf8
 
-KEPT_FRAGMENTS = 1_000_000
-KEPT_BYTES = 64 << 20
+KEPT_FRAGMENTS = 500_000
+KEPT_BYTES = 32 << 20
 _FRAGMENTS_AT_ONCE = 500_000
 
+# How byte-level tokenizers split texts into words before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Last bytes of the UTF-8 forms of white space: \t to \r, \x1c to space, U+0085, U+00A0, U+1680,
 # U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 _SPACE_ENDS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F]
@@ -51,13 +58,16 @@ def token_bytes(config: dict) -> dict[int, bytes]:
 def certain_cuts(config: dict) -> np.ndarray:
     """For each pair of bytes (first * 256 + second), whether texts can be cut between them.
 
-    A vocabulary whose tokens mark word ends is cut before a space only. For the others, white
+    A vocabulary whose tokens mark word ends is cut before a space, and between a letter and the
+    punctuation behind it, where words always end. For the others, white
     space must not end a fragment and an apostrophe must not touch a cut, as the pattern that
     splits words looks at what follows them. Fragments begin with whole characters.
     """
     cuts = np.zeros((256, 256), bool)
     if config["model"].get("end_of_word_suffix"):
         cuts[:, 0x20] = True
+        letters = [b for b in range(128) if chr(b).isalpha()]
+        cuts[np.ix_(letters, list(b".,;:!?"))] = True
     else:
         cuts[:] = True
         for token in token_bytes(config).values():
@@ -69,6 +79,36 @@ def certain_cuts(config: dict) -> np.ndarray:
     return cuts.ravel()
 
 
+def fragment_encoding(config: dict) -> Callable[[str], list[int]] | None:
+    """The same merges in a form that encodes short fragments faster, for the vocabularies that allow it.
+
+    They number their tokens in the order of their merges. The end of a word is written as U+0000,
+    so fragments that hold this character need the tokenizer itself.
+    """
+    model, split = config["model"], config["pre_tokenizer"] or {}
+    end = model.get("end_of_word_suffix")
+    first = 512 if end else 256
+    merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+    if any(model["vocab"][a + b] != first + i for i, (a, b) in enumerate(merges)):
+        return None
+    added = {t["id"] for t in config["added_tokens"]}
+    if not end:
+        if config["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+            return None
+        ranks = {b: i for i, b in token_bytes(config).items() if i not in added}
+        return tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    normal = [n["type"] for n in (config["normalizer"] or {}).get("normalizers", [])]
+    if normal != ["NFC", "Replace", "Lowercase"] or split["pretokenizers"][0]["type"] != "Split":
+        return None
+    alphabet = byte_alphabet()
+    ranks = {bytes(alphabet[c] for c in t.removesuffix(end)) + b"\0" * t.endswith(end): i
+             for t, i in model["vocab"].items() if i not in added}
+    ranks[b"\0"] = max(ranks.values()) + 1 + len(added)
+    words = regex.compile(split["pretokenizers"][0]["pattern"]["Regex"])
+    merged = tiktoken.Encoding("ended-words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: merged("".join(w + "\0" for w in words.findall(unicodedata.normalize("NFC", text).lower())))
+
+
 class FragmentEncoder:
     """Encodes texts as the tokenizer of a JSON file does, without adding special tokens."""
 
@@ -79,6 +119,9 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts = certain_cuts(config)
+        self.encode_fragment = fragment_encoding(config)
+        # A sigma's small form depends on its place in the word only where texts are lowered as a whole.
+        self.special = regex.compile("|".join(map(regex.escape, ["\0", "\u03a3", *(t["content"] for t in config["added_tokens"])])))
         self._forget()
 
     def _forget(self) -> None:
@@ -87,9 +130,14 @@ class FragmentEncoder:
         self.ids = np.zeros(1 << 20, np.int32)
         self.ends = np.zeros(1 << 18, np.int64)
 
+    def _encode_new(self, fragments: list[bytes]) -> list[list[int]]:
+        texts, library = [f.decode() for f in fragments], self.tokenizer
+        if not self.encode_fragment:
+            return [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [library.encode(t, add_special_tokens=False).ids if self.special.search(t) else self.encode_fragment(t) for t in texts]
+
     def _learn(self, fragments: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = self._encode_new(fragments)
         n, sizes = len(self.known), np.fromiter(map(len, ids), np.int64, len(ids))
         used = int(self.ends[n])
         ends = used + np.cumsum(sizes)
@@ -106,9 +154,11 @@ class FragmentEncoder:
         """All ids in a row, and how many each fragment has."""
         if len(self.known) > KEPT_FRAGMENTS or self.known_bytes > KEPT_BYTES:
             self._forget()
-        if new := [f for f in dict.fromkeys(fragments) if f not in self.known]:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, fragments), np.int64, len(fragments))
+        at = list(map(self.known.get, fragments))
+        if None in at:
+            self._learn(list(dict.fromkeys(f for f, i in zip(fragments, at) if i is None)))
+            at = list(map(self.known.__getitem__, fragments))
+        at = np.array(at, np.int64)
         starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         before = np.cumsum(sizes) - sizes
         return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
