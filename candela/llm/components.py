@@ -19,8 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
                    .select("node", F.least("node", "m").alias("component")), "labels")
     while True:
-        near = (both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        lower = (labels.withColumnRenamed("component", "old").join(near, "node")
+        near = (both.join(labels.select("node", "component"), F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
+        lower = (labels.select("node", F.col("component").alias("old")).join(near, "node")
                  .select("node", "old", F.least("old", "near").alias("next")))
         of_label = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
         moved = stage(lower.join(of_label, "next", "left")

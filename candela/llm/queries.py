@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candela.llm import packing, token_files, tokens
 from candela.llm.near_copies import near_copy_groups
+from candela.llm.repeats import remove_repeats
 from candela.session import new_scratch_dir
 
 
@@ -49,3 +50,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies."""
     return near_copy_groups(read(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return remove_repeats(read(spark, data_dir, "documents"))
