@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import packing, token_files, tokens
+from candela.llm import language, packing, token_files, tokens
 from candela.llm.near_copies import near_copy_groups
+from candela.llm.pages import extract_pages
 from candela.llm.repeats import remove_repeats
+from candela.llm.vectors import near_vectors
 from candela.session import new_scratch_dir
 
 
@@ -54,4 +56,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has."""
-    return remove_repeats(read(spark, data_dir, "documents"))
+    return remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_pages(read(spark, data_dir, "pages"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors within each label."""
+    return near_vectors(read(spark, data_dir, "embeddings"))

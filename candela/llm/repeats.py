@@ -75,7 +75,7 @@ def _all_runs(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, removed_words`` of each row of ``docs`` (``doc_id``, ``text``) without repeated passages.
+    """``docs`` (``doc_id``, ``text`` and any other columns) with repeated passages cut out of ``text``.
 
     The first place of a passage, by ``doc_id`` and position, keeps it. Texts without repeats come
     back unchanged, null stays null, and a document that is a copy may lose its whole text.
@@ -84,19 +84,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Repeats inside a batch are settled there; they go through the shuffle under keys of their own,
     so a passage found in a third of all documents doesn't gather in one task.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     same_run = Window.partitionBy("run", F.when(F.col("known"), F.struct("doc_id", "part"))).orderBy("doc_id", "part")
-    repeated = (_all_runs(docs).withColumn("nth", F.row_number().over(same_run)).where("known OR nth > 1")
+    repeated = (_all_runs(texts).withColumn("nth", F.row_number().over(same_run)).where("known OR nth > 1")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("part", "parts")).alias("repeats")))
 
-    @F.arrow_udf("struct<text string, removed_words bigint>")
+    @F.arrow_udf("string")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        kept, removed = [], []
+        kept = []
         for i, spans in enumerate(repeats.to_pylist()):
             own = texts.slice(i, 1)
             if not spans:
                 kept.append(own[0].as_py())
-                removed.append(0)
                 continue
             data, bounds = utf8(own)
             starts, ends, first = word_bounds(data, bounds)
@@ -108,8 +107,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             edges = np.r_[starts[parts], len(data)]
             edges[0] = 0
             kept.append(data[np.repeat(~gone, np.diff(edges))].tobytes().decode())
-            removed.append(int(np.diff(np.r_[parts, len(starts)])[gone].sum()))
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int64())], ["text", "removed_words"])
+        return pa.array(kept, pa.string())
 
-    return (docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "repeats").alias("cut"))
-            .select("doc_id", "cut.text", "cut.removed_words"))
+    rest = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left")
+    return rest.select(*[cut(docs["text"], repeated["repeats"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
