@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.words import chunks, utf8
+from candela.llm.words import chunks, in_small_batches, utf8
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -82,7 +82,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, centr
     that short texts, which are never close to a centroid, are kept. Without labelled rows the model
     knows no language.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = in_small_batches(labelled).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.float32), np.ones(BUCKETS, np.float32))

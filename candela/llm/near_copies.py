@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
-from candela.llm.words import chunks, mix, shingle_hashes
+from candela.llm.words import chunks, in_small_batches, mix, shingle_hashes
 from candela.plans.store import stage
 
 SKETCH_LONGS = 16
@@ -173,7 +173,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     signature, all are first compared with a few of them, chosen by hash. That joins large groups of
     near copies, and only pairs that are still in different components are compared after.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(shingle_sets(docs), "shingle-sets")
     classes = stage(described.where("class_hash IS NOT NULL").groupBy("class_hash").agg(
         F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", *[f"s{i}" for i in range(SKETCH_LONGS)])]), "classes")

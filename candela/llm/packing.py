@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.tokens import crc32, encoder
+from candela.llm.words import in_small_batches
 from candela.plans.store import stage
 
 SEQUENCE_TOKENS = 2048
@@ -119,5 +120,5 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int =
     One row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Null
     and empty texts are a single end id; repeated rows are packed each; an empty table packs to none.
     """
-    pieces = stage(token_pieces(docs, tokenizer_file, end_id, capacity), "pieces")
+    pieces = stage(token_pieces(in_small_batches(docs), tokenizer_file, end_id, capacity), "pieces")
     return place_pieces(pieces, capacity).drop("part")

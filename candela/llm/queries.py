@@ -16,11 +16,12 @@ from candela.llm.near_copies import near_copy_groups
 from candela.llm.pages import extract_pages
 from candela.llm.repeats import remove_repeats
 from candela.llm.vectors import near_vectors
+from candela.llm.words import in_small_batches
 from candela.session import new_scratch_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def tokenizer_file(name: str) -> str:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.words import chunks, hash_words, mix, utf8, word_bounds
+from candela.llm.words import chunks, hash_words, in_small_batches, mix, utf8, word_bounds
 
 RUN_SENTENCES = 3
 RUN_WORDS = 20
@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Repeats inside a batch are settled there; they go through the shuffle under keys of their own,
     so a passage found in a third of all documents doesn't gather in one task.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     same_run = Window.partitionBy("run", F.when(F.col("known"), F.struct("doc_id", "part"))).orderBy("doc_id", "part")
     repeated = (_all_runs(texts).withColumn("nth", F.row_number().over(same_run)).where("known OR nth > 1")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("part", "parts")).alias("repeats")))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SHINGLE_WORDS = 5
+BATCH_ROWS = 1000
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,11 +35,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins and ends; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if data is None or not len(offsets):
+    wide = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    if data is None or not len(texts):
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    offsets = np.frombuffer(offsets, wide)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
@@ -120,3 +124,12 @@ def chunks(texts: pa.Array, limit: int = 8 << 20):
         j = max(i + 1, int(np.searchsorted(sizes, (sizes[i - 1] if i else 0) + limit, "right")))
         yield i, texts.slice(i, j - i)
         i = j
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to hand rows to Python ``BATCH_ROWS`` at a time.
+
+    Spark's default of 10,000 rows suits numbers; as many whole texts would take much of a worker's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
