@@ -26,6 +26,7 @@ from candela.llm.words import chunks, in_small_batches, mix, shingle_hashes
 from candela.plans.store import stage
 
 SKETCH_LONGS = 16
+_FEW_LONGS = 4
 _LEADERS = 3
 _SKETCH_BITS = 64 * SKETCH_LONGS
 # Ids that one broadcast may hold: 8 MB.
@@ -155,10 +156,10 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     return stage(pairs.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b"), "links")
 
 
-def _may_be_similar(a: str, b: str):
-    """Whether sizes and sketches allow a similarity of 0.75; true for all similar pairs."""
+def _may_be_similar(a: str, b: str, longs: int = SKETCH_LONGS):
+    """Whether sizes and the first ``longs`` of the sketches allow a similarity of 0.75; true for all similar pairs."""
     n, m = F.col(f"{a}n"), F.col(f"{b}n")
-    flipped = sum((F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(SKETCH_LONGS)), F.lit(0))
+    flipped = sum((F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(longs)), F.lit(0))
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * flipped <= n + m)
 
 
@@ -182,9 +183,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     lead = [F.min(F.struct(F.xxhash64("class_hash", F.lit(k)), "class_hash")).over(together)["class_hash"].alias(f"l{k}") for k in range(_LEADERS)]
     shared = stage(_filed(docs).select("*", F.min("class_hash").over(together).alias("low"), F.max("class_hash").over(together).alias("high"), *lead)
                    .where("low < high").drop("low", "high"), "shared")
-    ordered = (F.least("class_hash", "leader").alias("a"), F.greatest("class_hash", "leader").alias("b"))
-    with_leaders = (shared.select("class_hash", F.explode(F.array(*[f"l{k}" for k in range(_LEADERS)])).alias("leader"))
-                    .where("class_hash != leader").select(*ordered).distinct())
+    # Of the leaders it meets, a class is compared with the first of each order, which most of a group agree on.
+    first = [F.min(F.struct(F.xxhash64(f"l{k}", F.lit(k)).alias("order"), F.col(f"l{k}").alias("leader"))).alias(f"f{k}") for k in range(_LEADERS)]
+    with_leaders = (shared.groupBy("class_hash").agg(*first)
+                    .select("class_hash", F.explode(F.array(*[F.col(f"f{k}.leader") for k in range(_LEADERS)])).alias("leader"))
+                    .where("class_hash != leader")
+                    .select(F.least("class_hash", "leader").alias("a"), F.greatest("class_hash", "leader").alias("b")).distinct())
     links = _similar(with_leaders, classes, docs)
 
     parts = components(links)
@@ -192,9 +196,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                 .withColumn("part", F.coalesce("component", "class_hash")))
     apart = (labelled.select("signature", "class_hash", "part", F.min("part").over(together).alias("low"), F.max("part").over(together).alias("high"))
              .where("low < high").drop("low", "high"))
-    apart = stage(apart.join(classes.withColumnRenamed("n_shingles", "n").drop("first_id"), "class_hash"), "apart")
+    # Few bits of the sketch travel with each signature; the candidates meet the others after.
+    few = classes.select("class_hash", F.col("n_shingles").alias("n"), *[f"s{i}" for i in range(_FEW_LONGS)])
+    apart = stage(apart.join(few, "class_hash"), "apart")
     a, b = (apart.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "signature"]) for s in "ab")
-    rest = (a.join(b, "signature").where((F.col("a_class_hash") < F.col("b_class_hash")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar("a_", "b_"))
+    rest = (a.join(b, "signature").where((F.col("a_class_hash") < F.col("b_class_hash")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar("a_", "b_", _FEW_LONGS))
             .select(F.col("a_class_hash").alias("a"), F.col("b_class_hash").alias("b")).distinct())
     parts = components(links.union(_similar(rest, classes, docs)))
 
