@@ -26,7 +26,7 @@ from candela.llm.words import chunks, in_small_batches, mix, shingle_hashes
 from candela.plans.store import stage
 
 SKETCH_LONGS = 16
-_FEW_LONGS = 4
+_PROFILE_BUCKETS = 2048
 _LEADERS = 3
 _SKETCH_BITS = 64 * SKETCH_LONGS
 # Ids that one broadcast may hold: 8 MB.
@@ -92,6 +92,16 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket, for sets that a sketch is too short for; else nothing.
+
+    The counts of two sets differ by no more than the sets do.
+    """
+    if len(shingles) <= _SKETCH_BITS:
+        return b""
+    return np.bincount((shingles % np.uint64(_PROFILE_BUCKETS)).astype(np.int64), minlength=_PROFILE_BUCKETS).clip(0, 255).astype(np.uint8).tobytes()
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, class_hash`` and a sketch of each document's set; no hash for an empty set."""
     def describe(batches):
@@ -131,15 +141,21 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     sides = pairs
     for side in "ab":
         sides = sides.join(sketched.select(*[F.col(c).alias(f"{side}_{c}" if c != "class_hash" else side) for c in sketched.columns]), side)
-    pairs = stage(sides.where(_may_be_similar("a_", "b_")).select("a", "b"), "candidates")
+    pairs = stage(sides.where(_may_be_similar("a_", "b_")).select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size")), "candidates")
     wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("class_hash")).distinct().join(classes, "class_hash")
                    .select("class_hash", F.col("first_id").alias("doc_id")), "wanted")
     if wanted.count() <= _BROADCAST_IDS:
         wanted = F.broadcast(wanted)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<shingles binary, profile binary>")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in distinct_shingles(texts)], pa.binary())
+        sets = list(distinct_shingles(texts))
+        return pa.StructArray.from_arrays([pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(map(_profile, sets), pa.binary())], ["shingles", "profile"])
+
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        profiles = ((np.frombuffer(v.as_buffer(), np.uint8).astype(np.int16) for v in pair) for pair in zip(left, right))
+        return pa.array([len(a) != len(b) or int(np.abs(a - b).sum()) <= n // 7 for (a, b), n in zip(profiles, sizes.to_pylist())], pa.bool_())
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -151,15 +167,17 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
             out.append(100 * common >= 75 * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    sets = stage(docs.join(wanted, "doc_id").select("class_hash", packed("text").alias("shingles")), "sets")
+    sets = stage(docs.join(wanted, "doc_id").select("class_hash", packed("text").alias("set")).select("class_hash", "set.*"), "sets")
+    left, right = (sets.select(F.col("class_hash").alias(s), F.col("profile").alias(f"{s}_profile")) for s in "ab")
+    pairs = stage(pairs.join(left, "a").join(right, "b").where(alike("a_profile", "b_profile", "size")).select("a", "b"), "candidates")
     left, right = (sets.select(F.col("class_hash").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab")
     return stage(pairs.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b"), "links")
 
 
-def _may_be_similar(a: str, b: str, longs: int = SKETCH_LONGS):
-    """Whether sizes and the first ``longs`` of the sketches allow a similarity of 0.75; true for all similar pairs."""
+def _may_be_similar(a: str, b: str):
+    """Whether sizes and sketches allow a similarity of 0.75; true for all similar pairs."""
     n, m = F.col(f"{a}n"), F.col(f"{b}n")
-    flipped = sum((F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(longs)), F.lit(0))
+    flipped = sum((F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(SKETCH_LONGS)), F.lit(0))
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * flipped <= n + m)
 
 
@@ -196,11 +214,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                 .withColumn("part", F.coalesce("component", "class_hash")))
     apart = (labelled.select("signature", "class_hash", "part", F.min("part").over(together).alias("low"), F.max("part").over(together).alias("high"))
              .where("low < high").drop("low", "high"))
-    # Few bits of the sketch travel with each signature; the candidates meet the others after.
-    few = classes.select("class_hash", F.col("n_shingles").alias("n"), *[f"s{i}" for i in range(_FEW_LONGS)])
-    apart = stage(apart.join(few, "class_hash"), "apart")
+    apart = stage(apart.join(classes.withColumnRenamed("n_shingles", "n").drop("first_id"), "class_hash"), "apart")
     a, b = (apart.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "signature"]) for s in "ab")
-    rest = (a.join(b, "signature").where((F.col("a_class_hash") < F.col("b_class_hash")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar("a_", "b_", _FEW_LONGS))
+    rest = (a.join(b, "signature").where((F.col("a_class_hash") < F.col("b_class_hash")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar("a_", "b_"))
             .select(F.col("a_class_hash").alias("a"), F.col("b_class_hash").alias("b")).distinct())
     parts = components(links.union(_similar(rest, classes, docs)))
 
