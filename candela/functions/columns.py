@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 # Characters trimmed from both ends of a ticker: ASCII white space and the no-break space.
 _TRIM_CHARS = " \t\n\r\f\u000b\u00a0"
 
-# Provider time texts come in three forms: exchange time with a UTC offset
-# ("2024-03-05 10:31:00-05:00", 25 characters), ISO UTC ("2024-03-05T15:31:00Z",
-# 20) and naive text that means UTC ("2024-03-05 15:31:00", 19).
-PROVIDER_TIME_LENGTHS = (19, 20, 25)
-
 
 def canonical_symbol(col: Column | str) -> Column:
     """Ticker text trimmed of white space (incl. tab and no-break space), upper-cased."""
@@ -25,15 +20,20 @@ def canonical_symbol(col: Column | str) -> Column:
 def parse_provider_time(col: Column | str) -> Column:
     """UTC timestamp from provider text; null when null or unparseable.
 
-    The text's length picks its form; naive text gets an explicit ``Z`` so it
-    means UTC whatever the session zone. The cast itself never throws, so no
-    row pays for a failed parse attempt.
+    The text needs a full date (``2024-03-05``). Time, seconds and fractions may follow, then ``Z`` or
+    an offset (``-05``, ``-0500``, ``-05:00``); text without either means UTC whatever the session
+    zone. The cast itself never throws, so no row pays for a failed parse attempt.
     """
     c = F.col(col) if isinstance(col, str) else col
-    n = F.length(c)
-    naive, *zoned = PROVIDER_TIME_LENGTHS
-    text = F.when(n == naive, F.concat(c, F.lit("Z"))).when(n.isin(*zoned), c)
-    return text.try_cast("timestamp")
+    after_date = F.substring(c, 11, 64)
+    zoned = after_date.contains("Z") | after_date.contains("+") | after_date.contains("-")
+    text = (F.when(F.length(c) == 10, F.concat(c, F.lit(" 00:00:00Z")))
+            .when(zoned, c).otherwise(F.concat(c, F.lit("Z"))))
+    # The cast wants seconds before an offset.
+    text = F.when(F.substring(text, 17, 1).isin("Z", "+", "-"),
+                  F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))).otherwise(text)
+    full_date = (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-") & (F.length(c) >= 10)
+    return F.when(full_date, text).try_cast("timestamp")
 
 
 def cent_round(col: Column | str) -> Column:
@@ -64,7 +64,9 @@ def utc_date(col: Column | str) -> Column:
 
 
 def as_timestamp(value) -> Column:
-    """A literal timestamp from a datetime, a date, an ISO text or a Column."""
+    """A literal timestamp from a datetime, a date, an ISO text or a Column; None is null."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
@@ -80,9 +82,10 @@ def parse_symbol_list(symbols) -> list[str] | None:
     """Canonical tickers from a comma-separated text or a list.
 
     Items are trimmed and upper-cased, empty items dropped, repeats kept once
-    in first-seen order. None or an empty list means "no filter".
+    in first-seen order. None and an empty text mean "no filter" and give None; a
+    list or text without any ticker gives an empty list, which matches nothing.
     """
-    if symbols is None:
+    if symbols is None or symbols == "":
         return None
     items = symbols.split(",") if isinstance(symbols, str) else list(symbols)
     out: list[str] = []
@@ -92,4 +95,4 @@ def parse_symbol_list(symbols) -> list[str] | None:
         s = str(item).strip(" \t\n\r\f\v\u00a0").upper()
         if s and s not in out:
             out.append(s)
-    return out or None
+    return out

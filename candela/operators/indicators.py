@@ -35,6 +35,8 @@ from candela.functions import utc_date
 DEFAULT_SPANS = (9, 21, 50)
 RSI_PERIOD = 14
 SESSION_MIN_BARS = 20
+# One-minute bars of a local day, which may have 25 hours.
+DAY_MINUTES = 1500
 # Stored indicator values are DECIMAL(10,4): magnitudes from here on do not fit.
 VALUE_LIMIT = 1_000_000.0
 # Exponent budget for rebased weights: r^-u never exceeds e^600 (doubles reach e^709).
@@ -86,20 +88,12 @@ def _local_ema_parts(c: Column, pos: Column, keys: list, r: float) -> tuple[Colu
     return num, den, block
 
 
-def max_session_rows(prices: DataFrame, ts_col: str = "ts", zone: str | None = None) -> int:
-    """Length of the longest session (a partial aggregate per session, then one max)."""
-    top = (prices.groupBy("symbol", session_date(ts_col, zone).alias("d")).count()
-           .agg(F.max("count")).collect()[0][0])
-    return int(top or 0)
-
-
 def session_ema_column(span: int, c: Column | None = None, pos: Column | None = None,
-                       keys: list | None = None, max_rows: int | None = None) -> Column:
+                       keys: list | None = None) -> Column:
     """EMA of ``c`` restarting at every session (rows ordered by ``pos``).
 
-    When every session fits in one epoch (``max_rows`` known and at most
-    ``B``), the rebased sums need no epoch split and share the session
-    window (one sort for all spans); otherwise the epoch form is used.
+    Spans whose sums can't overflow within the minutes of a day share one window, and so one sort;
+    shorter spans are summed in epochs.
     """
     c = (c if c is not None else F.col("c")).cast("double")
     pos = pos if pos is not None else F.col("i")
@@ -107,7 +101,7 @@ def session_ema_column(span: int, c: Column | None = None, pos: Column | None =
     r = _decay(span)
     if r == 0.0:
         return c
-    if max_rows is not None and max_rows <= _epoch_rows(r):
+    if _epoch_rows(r) >= DAY_MINUTES:
         w = Window.partitionBy(*keys).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         weight = F.pow(F.lit(r), -pos)
         return F.sum(weight * c).over(w) / F.sum(weight).over(w)
@@ -121,8 +115,7 @@ def ema(prices: DataFrame, spans=DEFAULT_SPANS, session_zone: str | None = None)
     Sessions are UTC dates, or local dates in ``session_zone``.
     """
     base = with_session(prices.select("symbol", "ts", "c"), zone=session_zone)
-    longest = max_session_rows(prices, zone=session_zone)
-    wide = base.select("symbol", "ts", *[session_ema_column(int(p), max_rows=longest).alias(f"ema{p}")
+    wide = base.select("symbol", "ts", *[session_ema_column(int(p)).alias(f"ema{p}")
                                          for p in spans])
     cols = [F.struct(F.lit(int(p)).alias("span"), F.col(f"ema{p}").alias("ema")) for p in spans]
     return (wide.select("symbol", "ts", F.explode(F.array(*cols)).alias("e"))
@@ -157,10 +150,10 @@ def rsi_rounded(g: Column, l: Column) -> Column:
 
     G and L may be in any unit (cents or currency); only their ratio matters.
     """
-    g2 = g.cast("decimal(24,2)")
-    total = (g + l).cast("decimal(24,2)")
-    ratio = F.try_divide(F.lit(100).cast("decimal(5,0)") * g2, total)
-    return F.when(total != 0, F.round(ratio, 4).cast("double"))
+    g2, total = g.cast("decimal(24,2)"), (g + l).cast("decimal(24,2)")
+    # Whole ten-thousandths, rounded once: (2 * 10^6 * G + T) div (2 * T).
+    units = F.call_function("div", F.lit(2_000_000) * g2 + total, F.lit(2) * F.when(total != 0, total))
+    return units.cast("double") / F.lit(10000.0)
 
 
 def _cents(c: Column) -> Column:
@@ -206,12 +199,11 @@ def compute_indicators(prices: DataFrame, spans=DEFAULT_SPANS, rsi_period: int =
     dates, or local dates in ``session_zone``.
     """
     base = prices.select("symbol", F.col(ts_col).alias("ts"), "c")
-    longest = max_session_rows(base, zone=session_zone)
     base = with_session(base, zone=session_zone)
     n = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))
     base = _with_session_moves(base.withColumn("n", n), rsi_period)
     base = base.select("symbol", "ts", "i", "n", "G", "L",
-                       *[session_ema_column(int(p), max_rows=longest).alias(f"ema{p}") for p in spans])
+                       *[session_ema_column(int(p)).alias(f"ema{p}") for p in spans])
     base = base.filter(F.col("n") >= min_bars)
     entries = []
     for p in spans:
@@ -235,7 +227,6 @@ def _day_summary_window() -> Window:
 
 def ema_history(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
     """EMA over each ticker's whole history, carried across sessions; unrounded."""
-    longest = max_session_rows(prices)
     base = with_session(prices.select("symbol", "ts", F.col("c").cast("double").alias("c")))
     n_day = F.count(F.lit(1)).over(Window.partitionBy(*SESSION_KEY))
     base = base.withColumn("n_day", n_day)
@@ -245,12 +236,6 @@ def ema_history(prices: DataFrame, spans=DEFAULT_SPANS) -> DataFrame:
         if r == 0.0:
             local_cols.append(F.col("c").alias(f"L{p}"))
             continue
-        if longest <= _epoch_rows(r):
-            # One epoch per session: the undivided local sum r^i * sum(r^-j c[j]) on the session window.
-            w = Window.partitionBy(*SESSION_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-            local = F.pow(F.lit(r), F.col("i")) * F.sum(F.pow(F.lit(r), -F.col("i")) * F.col("c")).over(w)
-            local_cols.append(local.alias(f"L{p}"))
-            continue
         num, _, block = _local_ema_parts(F.col("c"), F.col("i"), SESSION_KEY, r)
         epoch = F.floor(F.col("i") / F.lit(block))
         u = F.col("i") - epoch * F.lit(block)

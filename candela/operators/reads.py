@@ -32,7 +32,8 @@ def time_range(ts: Column, start=None, end=None) -> Column:
 
 
 def _blank(value) -> bool:
-    return value is None or (isinstance(value, str) and value.strip(_SPACE) == "")
+    """Whether a filter is left out; a text of white space is given, and matches nothing."""
+    return value is None or value == ""
 
 
 def _norm_text(value: str, upper: bool) -> str:
@@ -60,7 +61,7 @@ def scan_prices(prices: DataFrame, start=None, end=None, symbols=None) -> DataFr
     """Stored bars with start <= ts <= end whose symbol is in the list (None = all)."""
     out = prices.filter(time_range(F.col("ts"), start, end))
     wanted = parse_symbol_list(symbols)
-    if wanted:
+    if wanted is not None:
         out = out.filter(F.col("symbol").isin(wanted))
     return out.select(*PRICE_COLUMNS)
 
@@ -70,7 +71,7 @@ def scan_indicators(indicators: DataFrame, start=None, end=None, symbols=None,
     """Stored indicator rows by time range, ticker list and type."""
     out = indicators.filter(time_range(F.col("ts"), start, end))
     wanted = parse_symbol_list(symbols)
-    if wanted:
+    if wanted is not None:
         out = out.filter(F.col("symbol").isin(wanted))
     if not _blank(indicator_type):
         out = out.filter(F.col("indicator_type") == _norm_text(indicator_type, upper=False))
@@ -133,7 +134,7 @@ def latest_quotes(prices: DataFrame, symbols: str | None = None) -> DataFrame:
     """Newest quote for the listed tickers (or all); unknown tickers are skipped."""
     wanted = parse_symbol_list(symbols)
     base = prices.select("symbol", "ts", "o", "h", "l", "c", "v")
-    if wanted:
+    if wanted is not None:
         base = base.filter(F.col("symbol").isin(wanted))
     return quote_records(newest_per_key(base, ["symbol"], ["symbol", "ts", "o", "h", "l", "c", "v"]))
 

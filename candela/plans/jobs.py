@@ -32,12 +32,13 @@ from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
 
-def _prices(spark, data_dir):
-    return read_table(spark, data_dir, "price_store")
+def _prices(spark, data_dir, store_root=None):
+    """The prices table that an ingest maintains under ``store_root``, or the one of ``data_dir``."""
+    return TableStore(spark, store_root).read("prices") if store_root else read_table(spark, data_dir, "price_store")
 
 
-def _indicators(spark, data_dir):
-    return read_table(spark, data_dir, "indicator_store")
+def _indicators(spark, data_dir, store_root=None):
+    return TableStore(spark, store_root).read("indicators") if store_root else read_table(spark, data_dir, "indicator_store")
 
 
 def _feed(spark, data_dir):
@@ -98,130 +99,134 @@ def daily_history_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     store = TableStore(spark, store_root or new_scratch_dir(spark, "daily-history"))
     daily = fd.daily_history(_feed(spark, data_dir))
     store.write_all("daily_bars", daily, time_col="date", stage=False)
-    return store.read("daily_bars").select("symbol", "date", "o", "h", "l", "c", "v")
+    return store.read("daily_bars", schema=daily.schema).select("symbol", "date", "o", "h", "l", "c", "v")
 
 
 # ------------------------------------------------------------ indicators
 
-def compute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_indicators(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.compute_indicators(_prices(spark, data_dir))
+    return ind.compute_indicators(_prices(spark, data_dir, store_root))
 
 
-def ema(spark: SparkSession, data_dir: str, spans=ind.DEFAULT_SPANS) -> DataFrame:
+def ema(spark: SparkSession, data_dir: str, spans=ind.DEFAULT_SPANS, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.ema(_prices(spark, data_dir), spans)
+    return ind.ema(_prices(spark, data_dir, store_root), spans)
 
 
-def sma(spark: SparkSession, data_dir: str, period: int = 20) -> DataFrame:
+def sma(spark: SparkSession, data_dir: str, period: int = 20, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.sma(_prices(spark, data_dir), period)
+    return ind.sma(_prices(spark, data_dir, store_root), period)
 
 
-def rsi(spark: SparkSession, data_dir: str, period: int = ind.RSI_PERIOD) -> DataFrame:
+def rsi(spark: SparkSession, data_dir: str, period: int = ind.RSI_PERIOD, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.rsi(_prices(spark, data_dir), period)
+    return ind.rsi(_prices(spark, data_dir, store_root), period)
 
 
-def ema_history(spark: SparkSession, data_dir: str, spans=ind.DEFAULT_SPANS) -> DataFrame:
+def ema_history(spark: SparkSession, data_dir: str, spans=ind.DEFAULT_SPANS, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.ema_history(_prices(spark, data_dir), spans)
+    return ind.ema_history(_prices(spark, data_dir, store_root), spans)
 
 
-def rsi_history(spark: SparkSession, data_dir: str, period: int = ind.RSI_PERIOD) -> DataFrame:
+def rsi_history(spark: SparkSession, data_dir: str, period: int = ind.RSI_PERIOD,
+                store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.rsi_history(_prices(spark, data_dir), period)
+    return ind.rsi_history(_prices(spark, data_dir, store_root), period)
 
 
-def sma_history(spark: SparkSession, data_dir: str, period: int = 20) -> DataFrame:
+def sma_history(spark: SparkSession, data_dir: str, period: int = 20, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return ind.sma_history(_prices(spark, data_dir), period)
+    return ind.sma_history(_prices(spark, data_dir, store_root), period)
 
 
-def resample_bars(spark: SparkSession, data_dir: str, interval: str = "5m") -> DataFrame:
+def resample_bars(spark: SparkSession, data_dir: str, interval: str = "5m", store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return dy.resample_bars(_prices(spark, data_dir), interval)
+    return dy.resample_bars(_prices(spark, data_dir, store_root), interval)
 
 
-def candle_indicators(spark: SparkSession, data_dir: str, interval: str = "5m") -> DataFrame:
+def candle_indicators(spark: SparkSession, data_dir: str, interval: str = "5m",
+                      store_root: str | None = None) -> DataFrame:
     """Gated session indicators over candles; ts is the candle's bucket start."""
     configure(spark)
-    candles = dy.resample_bars(_prices(spark, data_dir), interval)
+    candles = dy.resample_bars(_prices(spark, data_dir, store_root), interval)
     return ind.compute_indicators(candles, ts_col="bucket_start")
 
 
 # ------------------------------------------------------------------ reads
 
-def scan_prices(spark: SparkSession, data_dir: str, start=None, end=None, symbols=None) -> DataFrame:
+def scan_prices(spark: SparkSession, data_dir: str, start=None, end=None, symbols=None,
+                store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.scan_prices(_prices(spark, data_dir), start, end, symbols)
+    return rd.scan_prices(_prices(spark, data_dir, store_root), start, end, symbols)
 
 
 def scan_indicators(spark: SparkSession, data_dir: str, start=None, end=None, symbols=None,
-                    indicator_type=None) -> DataFrame:
+                    indicator_type=None, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.scan_indicators(_indicators(spark, data_dir), start, end, symbols, indicator_type)
+    return rd.scan_indicators(_indicators(spark, data_dir, store_root), start, end, symbols, indicator_type)
 
 
 def recent_quotes(spark: SparkSession, data_dir: str, as_of=None, symbol=None, limit: int = 100,
-                  hours: int = 24) -> DataFrame:
+                  hours: int = 24, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     as_of = as_of if as_of is not None else max_time(prices)
     return rd.recent_quotes(prices, as_of, symbol, limit, hours)
 
 
 def recent_indicators(spark: SparkSession, data_dir: str, as_of=None, symbol=None, indicator_type=None,
-                      period=None, limit: int = 100, hours: int = 24) -> DataFrame:
+                      period=None, limit: int = 100, hours: int = 24, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    indicators = _indicators(spark, data_dir)
+    indicators = _indicators(spark, data_dir, store_root)
     as_of = as_of if as_of is not None else max_time(indicators)
     return rd.recent_indicators(indicators, as_of, symbol, indicator_type, period, limit, hours)
 
 
-def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_prices(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.latest_prices(_prices(spark, data_dir))
+    return rd.latest_prices(_prices(spark, data_dir, store_root))
 
 
-def latest_quotes(spark: SparkSession, data_dir: str, symbols=None) -> DataFrame:
+def latest_quotes(spark: SparkSession, data_dir: str, symbols=None, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.latest_quotes(_prices(spark, data_dir), symbols)
+    return rd.latest_quotes(_prices(spark, data_dir, store_root), symbols)
 
 
-def latest_indicators(spark: SparkSession, data_dir: str, symbol=None, indicator_type=None) -> DataFrame:
+def latest_indicators(spark: SparkSession, data_dir: str, symbol=None, indicator_type=None,
+                      store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.latest_indicators(_indicators(spark, data_dir), symbol, indicator_type)
+    return rd.latest_indicators(_indicators(spark, data_dir, store_root), symbol, indicator_type)
 
 
-def previous_prices(spark: SparkSession, data_dir: str, gap_minutes: int = 1) -> DataFrame:
+def previous_prices(spark: SparkSession, data_dir: str, gap_minutes: int = 1, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.previous_prices(_prices(spark, data_dir), gap_minutes)
+    return rd.previous_prices(_prices(spark, data_dir, store_root), gap_minutes)
 
 
-def market_summary(spark: SparkSession, data_dir: str, gap_minutes: int = 1) -> DataFrame:
+def market_summary(spark: SparkSession, data_dir: str, gap_minutes: int = 1, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.market_summary(_prices(spark, data_dir), gap_minutes)
+    return rd.market_summary(_prices(spark, data_dir, store_root), gap_minutes)
 
 
-def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_symbols(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.list_symbols(_prices(spark, data_dir))
+    return rd.list_symbols(_prices(spark, data_dir, store_root))
 
 
-def available_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def available_indicators(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return rd.available_indicators(_indicators(spark, data_dir))
+    return rd.available_indicators(_indicators(spark, data_dir, store_root))
 
 
-def daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_aggregates(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return dy.daily_aggregates(_prices(spark, data_dir))
+    return dy.daily_aggregates(_prices(spark, data_dir, store_root))
 
 
-def daily_bar_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bar_context(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return dy.daily_bar_context(_prices(spark, data_dir))
+    return dy.daily_bar_context(_prices(spark, data_dir, store_root))
 
 
 # ---------------------------------------------------------------- series
@@ -236,48 +241,51 @@ def _chart_range(df, start, end, days: int = 7):
     return start, end
 
 
-def close_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def close_series(spark: SparkSession, data_dir: str, start=None, end=None, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     start, end = _chart_range(prices, start, end)
     return dy.close_series(prices, start, end)
 
 
-def volume_series(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def volume_series(spark: SparkSession, data_dir: str, start=None, end=None, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     start, end = _chart_range(prices, start, end)
     return dy.volume_series(prices, start, end)
 
 
-def ema_series(spark: SparkSession, data_dir: str, start=None, end=None, period: int = 21) -> DataFrame:
+def ema_series(spark: SparkSession, data_dir: str, start=None, end=None, period: int = 21,
+               store_root: str | None = None) -> DataFrame:
     configure(spark)
-    indicators = _indicators(spark, data_dir)
+    indicators = _indicators(spark, data_dir, store_root)
     start, end = _chart_range(indicators, start, end)
     return dy.ema_series(indicators, start, end, period)
 
 
-def rsi_series(spark: SparkSession, data_dir: str, start=None, end=None, period: int = 14) -> DataFrame:
+def rsi_series(spark: SparkSession, data_dir: str, start=None, end=None, period: int = 14,
+               store_root: str | None = None) -> DataFrame:
     configure(spark)
-    indicators = _indicators(spark, data_dir)
+    indicators = _indicators(spark, data_dir, store_root)
     start, end = _chart_range(indicators, start, end)
     return dy.rsi_series(indicators, start, end, period)
 
 
-def wide_series(spark: SparkSession, data_dir: str, symbols=("QXTR",), start=None, end=None) -> DataFrame:
+def wide_series(spark: SparkSession, data_dir: str, symbols=("QXTR",), start=None, end=None,
+                store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     start, end = _chart_range(prices, start, end)
     return dy.wide_series(prices, symbols, start, end)
 
 
 # ---------------------------------------------------------------- alerts
 
-def evaluate_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def evaluate_alerts(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     as_of = as_of if as_of is not None else max_time(prices)
-    return al.evaluate_alerts(_rules(spark, data_dir), prices, _indicators(spark, data_dir), as_of)
+    return al.evaluate_alerts(_rules(spark, data_dir), prices, _indicators(spark, data_dir, store_root), as_of)
 
 
 def _alert_period(prices, start, end):
@@ -288,21 +296,22 @@ def _alert_period(prices, start, end):
     return start, end
 
 
-def alert_transitions(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def alert_transitions(spark: SparkSession, data_dir: str, start=None, end=None,
+                      store_root: str | None = None) -> DataFrame:
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     start, end = _alert_period(prices, start, end)
-    return al.alert_transitions(_rules(spark, data_dir), prices, _indicators(spark, data_dir), start, end)
+    return al.alert_transitions(_rules(spark, data_dir), prices, _indicators(spark, data_dir, store_root), start, end)
 
 
 def alert_messages(spark: SparkSession, data_dir: str, start=None, end=None,
                    store_root: str | None = None) -> DataFrame:
     """Messages for the period's firing / resolved changes, appended to the outbox once."""
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     rules = _rules(spark, data_dir)
     start, end = _alert_period(prices, start, end)
-    changes = al.alert_transitions(rules, prices, _indicators(spark, data_dir), start, end)
+    changes = al.alert_transitions(rules, prices, _indicators(spark, data_dir, store_root), start, end)
     messages = stage(al.alert_messages(changes, rules))
     store = TableStore(spark, store_root or new_scratch_dir(spark, "alerts"))
     append_to_outbox(store, messages)
@@ -404,7 +413,7 @@ def insert_missing(spark: SparkSession, data_dir: str, as_of=None, store_root: s
 def indicator_rebuild(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
     """Recompute indicators of every stored session and merge them into the indicators table."""
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     as_of = as_of if as_of is not None else max_time(prices)
     store = open_store(spark, data_dir, "indicator-rebuild", ("indicators",), store_root)
     batch = stage(mg.indicator_batch(prices))
@@ -434,7 +443,7 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
                              store_root: str | None = None) -> DataFrame:
     """Recompute the stored daily summary for all dates or the given ones; returns the rows written."""
     configure(spark)
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, store_root)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "daily"))
     if dates is None:
         fresh = stage(dy.daily_aggregates(prices))
@@ -454,21 +463,21 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
     return fresh
 
 
-def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_integrity(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return mg.store_integrity(_prices(spark, data_dir), _indicators(spark, data_dir))
+    return mg.store_integrity(_prices(spark, data_dir, store_root), _indicators(spark, data_dir, store_root))
 
 
 # --------------------------------------------------------- data quality
 
-def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_gaps(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return qa.session_gaps(_prices(spark, data_dir))
+    return qa.session_gaps(_prices(spark, data_dir, store_root))
 
 
-def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_drift(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
-    return qa.indicator_drift(_prices(spark, data_dir), _indicators(spark, data_dir))
+    return qa.indicator_drift(_prices(spark, data_dir, store_root), _indicators(spark, data_dir, store_root))
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:

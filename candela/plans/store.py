@@ -18,11 +18,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from candela.functions import utc_date
+from candela.schemas import INDICATORS, PRICES
 from candela.session import new_scratch_dir
 
 PARTITION_COL = "ts_date"
+STORED_SCHEMAS = {"prices": PRICES, "indicators": INDICATORS}
 
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -73,12 +76,20 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
-    def read(self, name: str, dates: list | None = None) -> DataFrame:
+    def read(self, name: str, dates: list | None = None, schema: StructType | None = None) -> DataFrame:
         """The table's rows, optionally only those of ``dates`` (partition pruning).
 
-        The partition column is derived from the time column, so it is dropped.
+        ``schema`` defaults to the declared one of ``prices`` and ``indicators``. With a schema, a
+        table that doesn't exist yet or has no files is empty. The partition column is derived from
+        the time column, so it is dropped.
         """
-        df = self.spark.read.parquet(self.path(name))
+        schema = schema or STORED_SCHEMAS.get(name)
+        if schema is None:
+            df = self.spark.read.parquet(self.path(name))
+        else:
+            whole = StructType([*schema.fields, StructField(PARTITION_COL, DateType())])
+            df = (self.spark.read.schema(whole).parquet(self.path(name)) if self.exists(name)
+                  else self.spark.createDataFrame([], whole))
         if dates is not None:
             df = df.filter(F.col(PARTITION_COL).isin(list(dates)))
         return df.drop(PARTITION_COL)

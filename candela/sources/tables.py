@@ -35,12 +35,10 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
     The schema is declared, so the stream starts without sampling files and
     new files with extra columns cannot change it. ``file_glob`` restricts the
-    stream to matching file names (e.g. ``bar_feed*.parquet`` in a folder that
-    also holds other tables).
+    stream to matching entries of the folder, files or folders of part files
+    (e.g. ``bar_feed*.parquet`` in a folder that also holds other tables).
     """
     reader = spark.readStream.schema(BAR_FEED).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.load(landing_dir)
+    return reader.load(os.path.join(landing_dir, file_glob) if file_glob else landing_dir)

@@ -99,7 +99,7 @@ def test_quarantine_summary_counts_repeats(spark):
 
 
 @pytest.mark.parametrize("text,expected", [
-    (None, None), ("", None), (" , ", None),
+    (None, None), ("", None), (" , ", []), ([], []),
     ("aapl, MSFT ,aapl,, goog", ["AAPL", "MSFT", "GOOG"]),
 ])
 def test_symbol_lists(text, expected):
