@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from candela.llm.words import chunks, utf8
+from candela.llm.words import chunks, hash_words, utf8
 
 KEPT_FRAGMENTS = 500_000
 KEPT_BYTES = 32 << 20
@@ -109,6 +109,21 @@ def fragment_encoding(config: dict) -> Callable[[str], list[int]] | None:
     return lambda text: merged("".join(w + "\0" for w in words.findall(unicodedata.normalize("NFC", text).lower())))
 
 
+def distinct_fragments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each distinct fragment, and for every fragment which of those it equals.
+
+    Fragments are told apart by their hashes, and then compared byte by byte with the one that
+    stands for them. Should two hashes ever clash, each fragment stands for itself.
+    """
+    _, first, which = np.unique(hash_words(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
+    sizes, model = ends - starts, first[which]
+    if (sizes == sizes[model]).all() and len(starts):
+        shift = np.repeat(starts - starts[model], sizes)
+        if (data[starts[0]:ends[-1]] == data[np.arange(starts[0], ends[-1]) - shift]).all():
+            return first, which
+    return np.arange(len(starts)), np.arange(len(starts))
+
+
 class FragmentEncoder:
     """Encodes texts as the tokenizer of a JSON file does, without adding special tokens."""
 
@@ -150,15 +165,15 @@ class FragmentEncoder:
         self.known.update(zip(fragments, range(n, n + len(ids))))
         self.known_bytes += sum(map(len, fragments))
 
-    def _encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each fragment has."""
+    def _encode_fragments(self, fragments: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``fragments[which]`` in a row, and how many each has."""
         if len(self.known) > KEPT_FRAGMENTS or self.known_bytes > KEPT_BYTES:
             self._forget()
         at = list(map(self.known.get, fragments))
         if None in at:
             self._learn(list(dict.fromkeys(f for f, i in zip(fragments, at) if i is None)))
             at = list(map(self.known.__getitem__, fragments))
-        at = np.array(at, np.int64)
+        at = np.array(at, np.int64)[which]
         starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         before = np.cumsum(sizes) - sizes
         return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
@@ -172,10 +187,11 @@ class FragmentEncoder:
             cut[1:-1] = self.cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
             cut[bounds] = True
             at = np.flatnonzero(cut)
-            raw, sizes, edges = data.tobytes(), [np.zeros(0, np.int64)], at.tolist()
-            for i in range(0, len(edges) - 1, _FRAGMENTS_AT_ONCE):
-                own = edges[i:i + _FRAGMENTS_AT_ONCE + 1]
-                ids, n = self._encode_fragments([raw[a:b] for a, b in zip(own, own[1:])])
+            raw, sizes = data.tobytes(), [np.zeros(0, np.int64)]
+            for i in range(0, len(at) - 1, _FRAGMENTS_AT_ONCE):
+                own = at[i:i + _FRAGMENTS_AT_ONCE + 1]
+                first, which = distinct_fragments(data, own[:-1], own[1:])
+                ids, n = self._encode_fragments([raw[a:b] for a, b in zip(own[first].tolist(), own[first + 1].tolist())], which)
                 parts.append(ids)
                 sizes.append(n)
             total = np.r_[0, np.cumsum(np.concatenate(sizes))]
