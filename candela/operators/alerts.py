@@ -5,8 +5,9 @@ of a period), takes the latest value inside its look-back window (closed at
 both ends) and fires when the value is strictly above (``gt``) or below
 (``lt``) its threshold. An empty window is ``no_data``.
 
-Replay does not evaluate every (rule, minute) against all bars. Each bar
-covers the minute ticks from its own time up to the earlier of the next bar
+Replay compares states only where a bar's coverage begins or ends. The live
+stream keeps a grid of states instead, so that late bars can change any part
+of it. There each bar covers the minute ticks from its own time up to the earlier of the next bar
 and the end of its look-back. Bars are numbered within (rule, UTC date)
 windows, which are bounded by one day. A coverage that crosses midnight is
 settled by a grouped max per (rule, tick). The result is at most one row per
@@ -153,9 +154,49 @@ def changes(states: DataFrame) -> DataFrame:
             .select("rule_id", "tick", "from_state", F.col("state").alias("to_state"), "value"))
 
 
-def transitions_from_series(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
-    """State changes of every active rule at each whole minute in [start, end]."""
-    return changes(state_grid(series, active, start, end))
+def _beside(df: DataFrame, column: str, name: str, ahead: bool) -> DataFrame:
+    """``df`` with ``name``: ``column`` of the rule's next (``ahead``) or previous row by ``tick_s``.
+
+    Windows hold one day of a rule; neighbours across days come from one summary row per rule and day.
+    """
+    move, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    df = df.withColumn("day", F.floor(F.col("tick_s") / 86_400))
+    days = df.groupBy("rule_id", "day").agg(edge(column, "tick_s").alias("edge")).select(
+        "rule_id", "day", move("edge").over(Window.partitionBy("rule_id").orderBy("day")).alias("beyond"))
+    inside = move(column).over(Window.partitionBy("rule_id", "day").orderBy("tick_s"))
+    return (df.withColumn("inside", inside).join(days, ["rule_id", "day"])
+            .withColumn(name, F.coalesce("inside", "beyond")).drop("day", "inside", "beyond"))
+
+
+def transitions_from_series(series: DataFrame, active: DataFrame, start, end, known: DataFrame | None = None) -> DataFrame:
+    """State changes of every active rule at each whole minute in [start, end].
+
+    A state can only change at the first minute a bar covers or the first after its look-back, so
+    only those minutes are compared. ``known`` (rule_id, state) is what held before ``start``;
+    rules not in it were ``normal``.
+    """
+    start_s, end_s = _tick_bounds(start, end)
+    us = F.unix_micros("ts")
+    bars = series.join(active.select("rule_id", "lookback_s", "op", "threshold"), "rule_id").select(
+        "rule_id", F.greatest(_epoch_minute_ceil(us), start_s).alias("tick_s"),
+        F.struct("ts", "value", _epoch_minute_floor(us + F.col("lookback_s").cast("long") * F.lit(1_000_000)).alias("until_s"),
+                 state_of(F.col("value"), F.col("op"), F.col("threshold")).alias("state")).alias("bar"))
+    covering = (bars.filter(F.col("tick_s") <= F.least("bar.until_s", end_s))
+                .groupBy("rule_id", "tick_s").agg(F.max("bar").alias("bar")))
+    expiry = F.col("bar.until_s") + F.lit(60)
+    expires = (expiry <= end_s) & (F.col("next_s").isNull() | (F.col("next_s") > expiry))
+    none = F.lit(None).cast("double").alias("value")
+    events = _beside(covering, "tick_s", "next_s", ahead=True).select("rule_id", F.explode(F.array_compact(F.array(
+        F.struct("tick_s", F.col("bar.state").alias("state"), F.col("bar.value").alias("value")),
+        F.when(expires, F.struct(expiry.alias("tick_s"), F.lit("no_data").alias("state"), none))))).alias("event"))
+    opening = (active.select("rule_id").join(covering.filter(F.col("tick_s") == start_s), "rule_id", "left_anti")
+               .filter(start_s <= end_s).select("rule_id", start_s.alias("tick_s"), F.lit("no_data").alias("state"), none))
+    states = _beside(events.select("rule_id", "event.*").unionByName(opening), "state", "from_state", ahead=False)
+    if known is not None:
+        states = (states.join(known.select("rule_id", F.col("state").alias("known")), "rule_id", "left")
+                  .withColumn("from_state", F.coalesce("from_state", "known")))
+    return changes(states.select("rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state",
+                                 F.coalesce("from_state", F.lit("normal")).alias("from_state")))
 
 
 def feed_alert_transitions(rules: DataFrame, finals: DataFrame, start, end) -> DataFrame:
@@ -165,13 +206,14 @@ def feed_alert_transitions(rules: DataFrame, finals: DataFrame, start, end) -> D
     return transitions_from_series(series, active, start, end)
 
 
-def alert_transitions(rules: DataFrame, prices: DataFrame, indicators: DataFrame, start, end) -> DataFrame:
-    """Replay evaluation at every whole minute of [start, end] and emit each state change."""
+def alert_transitions(rules: DataFrame, prices: DataFrame, indicators: DataFrame, start, end,
+                      known: DataFrame | None = None) -> DataFrame:
+    """Each state change at a whole minute of [start, end]; ``known`` states held before it, else ``normal``."""
     active, max_lb = prepare_rules(active_rules(rules))
     s, e = as_timestamp(start), as_timestamp(end)
     ts_filter = (F.col("ts") <= e) & (F.col("ts") >= s - F.make_dt_interval(secs=F.lit(max_lb)))
     series = rule_series(active, prices, indicators, ts_filter)
-    return transitions_from_series(series, active, start, end)
+    return transitions_from_series(series, active, start, end, known)
 
 
 def alert_messages(transitions: DataFrame, rules: DataFrame) -> DataFrame:

@@ -70,6 +70,24 @@ def resample_bars(prices: DataFrame, interval: str = "5m") -> DataFrame:
     return agg.select("symbol", "bucket_start", "o", "h", "l", "c", "v", F.col("n").alias("bars"))
 
 
+def vwap(prices: DataFrame, interval: str = "5m") -> DataFrame:
+    """Volume-weighted average of (h + l + c) / 3 per candle and per session, as indicator rows.
+
+    A candle's period is its minutes, a session's 1440. Bars without volume don't count, and values
+    too large for the indicators table are left out. Sessions are summed from the candles.
+    """
+    minutes = RESAMPLE_MINUTES[interval]
+    sums = [F.sum("paid").alias("paid"), F.sum("v").alias("v")]
+    candles = (prices.filter(F.col("v") > 0)
+               .select("symbol", bucket_start("ts", interval).alias("ts"), ((F.col("h") + F.col("l") + F.col("c")) * F.col("v")).alias("paid"), "v")
+               .groupBy("symbol", "ts").agg(*sums))
+    sessions = candles.groupBy("symbol", F.date_trunc("day", "ts").alias("ts")).agg(*sums)
+    both = candles.withColumn("period", F.lit(minutes)).unionByName(sessions.withColumn("period", F.lit(1440)))
+    value = F.col("paid").cast("double") / (3 * F.col("v"))
+    return (both.select("symbol", "ts", F.lit("vwap").alias("indicator_type"), "period", value.alias("value"))
+            .filter(F.abs(F.round("value", 4)) < 1_000_000))
+
+
 # --------------------------------------------------------------- chart series
 
 def default_range(as_of, days: int = 7):

@@ -7,6 +7,8 @@
   the stored prices, to review before an indicator rebuild.
 - feed_latency: how often bars are re-sent and revised, and how late their
   final versions land, per ticker and day.
+- bar_repairs, history_reconciliation, refetch_plan: what to restore, compare
+  with the provider's daily bars, and request again.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions import utc_date
-from candela.operators.feed import ARRIVAL_ORDER, valid_rows, validate_bars
+from candela.functions import canonical_symbol, to_price, utc_date
+from candela.operators.daily import daily_aggregates
+from candela.operators.feed import ARRIVAL_ORDER, PRICE_COLS, daily_history, normalize_bars, valid_rows, validate_bars
 from candela.operators.indicators import DEFAULT_SPANS, RSI_PERIOD, compute_indicators
 from candela.schemas import INDICATOR_KEY
 
@@ -76,3 +79,41 @@ def feed_latency(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("versions") > 1).alias("revised_bars"),
         F.max(delay).alias("max_final_delay_s"),
         F.count_if(delay > F.lit(LATE_AFTER_SECONDS)).alias("late_bars"))
+
+
+def bar_repairs(raw: DataFrame) -> DataFrame:
+    """Bars whose last arrival is valid but can't be true, with the newest plausible version to restore.
+
+    Plausible bars have positive prices, no negative volume, and open and close between low and high.
+    """
+    version = F.struct(*ARRIVAL_ORDER)
+    plausible = ((F.least("o", "h", "l", "c") > 0) & (F.col("v") >= 0)
+                 & (F.least("o", "c") >= F.col("l")) & (F.greatest("o", "c") <= F.col("h")))
+    best = valid_rows(validate_bars(raw)).groupBy("symbol", "ts").agg(
+        F.max(version).alias("last"), F.max(F.when(plausible, version)).alias("good"))
+    return best.filter(F.col("good").isNull() | (F.col("good") != F.col("last"))).select(
+        "symbol", "ts", F.col("last.fetch_id").alias("bad_fetch_id"), "good.fetch_id",
+        *[to_price(f"good.{c}").alias(c) for c in PRICE_COLS], "good.v")
+
+
+def history_reconciliation(prices: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every stored session beside the provider's own daily bar: which side has it, and the differences."""
+    minutes, daily = daily_aggregates(prices), daily_history(raw)
+    pairs = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
+    status = (F.when(F.col("data_points").isNull(), "daily_only").when(F.col("in_daily").isNull(), "minutes_only").otherwise("both"))
+    return minutes.join(daily.withColumn("in_daily", F.lit(True)), ["symbol", "date"], "full_outer").select(
+        "symbol", "date", status.alias("status"), F.coalesce("data_points", F.lit(0)).alias("bars"),
+        *[(F.col(f"day_{name}") - F.col(c)).alias(f"{name}_diff") for name, c in pairs.items()])
+
+
+def refetch_plan(fetch_log: DataFrame, raw: DataFrame) -> DataFrame:
+    """Tickers and days to request again: a one-minute request failed and no later response has bars of that day."""
+    failed = fetch_log.filter((F.col("bar_interval") == "1m") & (F.col("status") == "error")).select(
+        canonical_symbol("symbol").alias("symbol"), utc_date("requested_at").alias("date"), "requested_at", "fetch_id", "http_status")
+    delivered = (normalize_bars(raw.filter(F.col("bar_interval") == "1m"), interval="1m")
+                 .groupBy("symbol", utc_date("ts").alias("date")).agg(F.max("fetched_at").alias("delivered_at")))
+    still = failed.join(delivered, ["symbol", "date"], "left").filter(
+        F.col("delivered_at").isNull() | (F.col("delivered_at") <= F.col("requested_at")))
+    return still.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("failed_requests"), F.min("requested_at").alias("first_failed_at"),
+        F.max("requested_at").alias("last_failed_at"), F.max_by("http_status", F.struct("requested_at", "fetch_id")).alias("http_status"))

@@ -85,3 +85,12 @@ def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFra
         F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("string").alias("status"),
         "prices", "indicators", "rejected")
     return rows.unionByName(totals)
+
+
+def ingest_totals(report: DataFrame) -> DataFrame:
+    """One row over the tickers of an :func:`ingest_report`: all, successful, failed, prices and indicators."""
+    zero = F.lit(0).cast("bigint")
+    return report.filter(F.col("symbol").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total_symbols"), F.count_if(F.col("status") != "error").alias("successful"),
+        F.count_if(F.col("status") == "error").alias("failed"), F.coalesce(F.sum("prices"), zero).alias("total_prices"),
+        F.coalesce(F.sum("indicators"), zero).alias("total_indicators"))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from candela.operators import feed as fd
 from candela.operators import merge as mg
 from candela.operators import watchlists as wl
+from candela.plans import jobs
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
 from candela.plans.store import TableStore, release, stage
-from candela.session import configure
+from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
 
@@ -62,3 +63,14 @@ def ingest_run(spark: SparkSession, data_dir: str, as_of=None, store_root: str |
     run_ingest(spark, feed, store, as_of,
                read_table(spark, data_dir, "fetch_log"), read_table(spark, data_dir, "watchlists"))
     return store.read("prices").select(*mg.PRICE_OUT)
+
+
+def bootstrap_store(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """Ingest the landed feed into a store that may not exist yet and serve the market summary from it."""
+    configure(spark)
+    feed = read_table(spark, data_dir, "bar_feed").filter(F.col("bar_interval") == "1m")
+    as_of = as_of if as_of is not None else max_time(feed, "fetched_at")
+    root = store_root or new_scratch_dir(spark, "new-store")
+    run_ingest(spark, feed, TableStore(spark, root), as_of)
+    jobs.refresh_daily_aggregates(spark, data_dir, store_root=root)
+    return jobs.market_summary(spark, data_dir, store_root=root)

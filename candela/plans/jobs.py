@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.functions import as_timestamp
 from candela.operators import alerts as al
 from candela.operators import daily as dy
 from candela.operators import feed as fd
@@ -306,25 +307,33 @@ def alert_transitions(spark: SparkSession, data_dir: str, start=None, end=None,
 
 def alert_messages(spark: SparkSession, data_dir: str, start=None, end=None,
                    store_root: str | None = None) -> DataFrame:
-    """Messages for the period's firing / resolved changes, appended to the outbox once."""
+    """Messages for the period's firing / resolved changes, appended to the outbox once.
+
+    The store also remembers the changes, so a run goes on from the states the runs before it left.
+    """
     configure(spark)
     prices = _prices(spark, data_dir, store_root)
     rules = _rules(spark, data_dir)
     start, end = _alert_period(prices, start, end)
-    changes = al.alert_transitions(rules, prices, _indicators(spark, data_dir, store_root), start, end)
-    messages = stage(al.alert_messages(changes, rules))
     store = TableStore(spark, store_root or new_scratch_dir(spark, "alerts"))
-    append_to_outbox(store, messages)
+    known = None
+    if store.exists("alert_changes"):
+        known = (store.read("alert_changes").filter(F.col("tick") < as_timestamp(start))
+                 .groupBy("rule_id").agg(F.max_by("to_state", "tick").alias("state")))
+    changes = stage(al.alert_transitions(rules, prices, _indicators(spark, data_dir, store_root), start, end, known))
+    messages = stage(al.alert_messages(changes, rules))
+    append_new(store, "outbox", messages)
+    append_new(store, "alert_changes", changes)
+    release(changes)
     return messages
 
 
-def append_to_outbox(store: TableStore, messages: DataFrame) -> None:
-    """Append messages whose (rule_id, tick) the outbox does not hold yet."""
-    new = messages
-    if store.exists("outbox"):
-        sent = store.read("outbox").select("rule_id", "tick")
-        new = stage(messages.join(sent, ["rule_id", "tick"], "left_anti"))
-    store.append("outbox", new, time_col="tick")
+def append_new(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Append the rows whose (rule_id, tick) the table does not hold yet."""
+    new = rows
+    if store.exists(name):
+        new = stage(rows.join(store.read(name).select("rule_id", "tick"), ["rule_id", "tick"], "left_anti"))
+    store.append(name, new, time_col="tick")
 
 
 # ----------------------------------------------------------- watch-lists
@@ -356,6 +365,11 @@ def ingest_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
                             read_table(spark, data_dir, "watchlists"), as_of, validated=validated, finals=finals)
 
 
+def ingest_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One row summing up an ingest of ``data_dir``'s feed over all current tickers."""
+    return wl.ingest_totals(ingest_report(spark, data_dir, as_of))
+
+
 # ---------------------------------------------------------- store upkeep
 
 def upsert_prices(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
@@ -422,6 +436,17 @@ def indicator_rebuild(spark: SparkSession, data_dir: str, as_of=None, store_root
     return store.read("indicators").select(*mg.INDICATOR_OUT)
 
 
+def vwap(spark: SparkSession, data_dir: str, interval: str = "5m", as_of=None, store_root: str | None = None) -> DataFrame:
+    """Merge volume-weighted average prices of candles and sessions into the indicators table; returns them."""
+    configure(spark)
+    prices = _prices(spark, data_dir, store_root)
+    as_of = as_of if as_of is not None else max_time(prices)
+    store = open_store(spark, data_dir, "vwap", ("indicators",), store_root)
+    rows = stage(dy.vwap(prices, interval))
+    upsert_indicators_into(store, rows, as_of)
+    return rows
+
+
 def apply_retention(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
                     store_root: str | None = None) -> DataFrame:
     """Drop rows older than the window from both tables; report rows deleted and kept."""
@@ -483,3 +508,18 @@ def indicator_drift(spark: SparkSession, data_dir: str, store_root: str | None =
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return qa.feed_latency(_feed(spark, data_dir))
+
+
+def bar_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return qa.bar_repairs(_feed(spark, data_dir))
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    return qa.history_reconciliation(_prices(spark, data_dir, store_root), _feed(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return qa.refetch_plan(read_table(spark, data_dir, "fetch_log"), _feed(spark, data_dir))

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from candela.functions import utc_date
-from candela.schemas import INDICATORS, PRICES
+from candela.schemas import ALERT_CHANGES, INDICATORS, OUTBOX, PRICES
 from candela.session import new_scratch_dir
 
 PARTITION_COL = "ts_date"
-STORED_SCHEMAS = {"prices": PRICES, "indicators": INDICATORS}
+STORED_SCHEMAS = {"prices": PRICES, "indicators": INDICATORS, "outbox": OUTBOX, "alert_changes": ALERT_CHANGES}
 
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -79,7 +79,7 @@ class TableStore:
     def read(self, name: str, dates: list | None = None, schema: StructType | None = None) -> DataFrame:
         """The table's rows, optionally only those of ``dates`` (partition pruning).
 
-        ``schema`` defaults to the declared one of ``prices`` and ``indicators``. With a schema, a
+        ``schema`` defaults to the declared one of the tables in ``STORED_SCHEMAS``. With a schema, a
         table that doesn't exist yet or has no files is empty. The partition column is derived from
         the time column, so it is dropped.
         """

@@ -77,6 +77,22 @@ ALERT_RULES = T.StructType([
     T.StructField("paused", T.BooleanType()),
 ])
 
+# What alert runs keep: the messages to send, and each rule's changes of state.
+OUTBOX = T.StructType([
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("tick", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("subject", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
+ALERT_CHANGES = T.StructType([
+    T.StructField("rule_id", T.StringType()),
+    T.StructField("tick", T.TimestampType()),
+    T.StructField("from_state", T.StringType()),
+    T.StructField("to_state", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 PRICE_KEY = ["symbol", "ts"]
 INDICATOR_KEY = ["symbol", "ts", "indicator_type", "period"]
 PRICE_VALUES = ["o", "h", "l", "c", "v"]
