@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.compression import compress, decompress
 from candela.llm.ordering import with_previous
 
 # Elements whose contents are no text of the page.
@@ -37,8 +38,6 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|textarea|title)\b(?:"[^
                      r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
-LINES = "array<struct<text string, main boolean>>"
-
 
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The text lines of a page outside its side matter, and whether each is in its marked article.
@@ -111,20 +110,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ``text`` is empty where nothing remains, also for null html. The first page of a host, and a page
     without a URL, is compared with none. Pages of equal path are ordered by ``page_id``.
     """
-    @F.arrow_udf(LINES)
+    # One line of text each, after a mark for the article: compressed, they make the shuffle smaller than the pages.
+    @F.arrow_udf("string")
     def lines(pages_: pa.Array) -> pa.Array:
-        return pa.array([[{"text": t, "main": m} for t, m in page_lines(p or "")] for p in pages_.to_pylist()],
-                        pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())])))
+        return pa.array(["\n".join(("+" if main else "-") + text for text, main in page_lines(p or "")) for p in pages_.to_pylist()], pa.string())
+
+    def split(joined: str | None) -> list[dict]:
+        return [{"text": line[1:], "main": line[0] == "+"} for line in joined.split("\n")] if joined else []
 
     @F.arrow_udf("string")
     def remaining(own: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([main_text(a, b) for a, b in zip(own.to_pylist(), others.to_pylist())], pa.string())
+        return pa.array([main_text(split(a), split(b)) for a, b in zip(own.to_pylist(), others.to_pylist())], pa.string())
 
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://[^/?#]*([^?#]*)", 1)
-    placed = pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), lines("html").alias("lines"),
+    placed = pages.select("page_id", "url", F.coalesce(host, F.lit("")).alias("host"), compress(lines("html")).alias("lines"),
                           F.concat_ws("\t", host, path, F.lpad(F.col("page_id").cast("string"), 20, "0")).alias("place"))
     pairs = with_previous(placed, "place", ["host", "lines"])
     near = F.when((F.col("host") == F.col("previous.host")) & (F.col("host") != ""), F.col("previous.lines"))
-    return (pairs.select("page_id", "url", remaining(F.col("lines"), near).alias("text"))
+    return (pairs.select("page_id", "url", remaining(decompress(F.col("lines")), decompress(near)).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
