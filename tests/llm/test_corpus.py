@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candela.llm import chat, language, packing, token_files, tokens
+from candela.llm.compression import compress, decompress
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.near_copies import near_copy_groups
 from candela.llm.pages import extract_pages, shared_lines
@@ -169,3 +170,10 @@ def test_fingerprints_estimate_the_overlap(spark):
     exact = [len(shingles(x) & shingles(y)) / max(1, len(shingles(x) | shingles(y))) for x, y in pairs]
     exact[5] = 1
     assert np.allclose(got, exact, atol=0.12)
+
+
+def test_compressed_texts_come_back(spark):
+    texts = [None, "", "a", "é\n  " * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    back = rows.select("id", decompress(compress(F.col("text"))).alias("text"))
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
