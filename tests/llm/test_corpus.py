@@ -115,6 +115,16 @@ def test_only_the_first_place_keeps_a_passage(spark):
     assert rows[:2] == texts[:2] and rows[2].split() == f"{clean[2]} {clean[3]}".split() and rows[3:] == texts[3:]
 
 
+def test_passages_without_punctuation_are_found(spark):
+    own, passage, short = [words(200 + k, 40) for k in range(4)], words(210, 50), words(211, 25)
+    whole = " ".join(words(212, 300))
+    texts = [" ".join(own[0] + passage + own[1]), " ".join(own[2] + passage + own[3]), whole, whole, " ".join(short), " ".join(short), "so " * 200]
+    rows = [r.text for r in remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()]
+    left = rows[1].split()
+    assert left[:40] == own[2] and left[-40:] == own[3] and len(left) < 80 + 15
+    assert rows[0] == texts[0] and rows[2:6] == [whole, "", texts[4], ""] and 40 < len(rows[6].split()) <= 50
+
+
 def test_languages_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "tz"], "cc": ["eau", "oux", "é", "ille"]}
     r = random.Random(1)
