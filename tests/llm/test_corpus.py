@@ -139,6 +139,17 @@ def test_languages_of_held_out_texts(spark):
     assert far.first()[0]
 
 
+def test_unknown_languages_of_the_same_script_are_rejected(spark):
+    sounds = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "tz"], "new": ["ka", "to", "wu", "lyx", "pof", "ge"]}
+    r = random.Random(4)
+    text = lambda lang, n: " ".join("".join(r.choices(sounds[lang], k=3)) for _ in range(n))
+    model = language.train(spark.createDataFrame([(i, text(lang, 60), lang) for i, lang in enumerate(["aa", "bb"] * 60)], "doc_id bigint, text string, lang string"))
+    asked = [(lang, n, text(lang, n)) for lang in sounds for n in (2, 60) for _ in range(20)]
+    found = spark.createDataFrame(asked, "lang string, n int, text string").select("lang", "n", language.identify(F.col("text"), model)["rejected"].alias("rejected"))
+    rejected = {(x.lang, x.n): x.r for x in found.groupBy("lang", "n").agg(F.sum(F.col("rejected").cast("int")).alias("r")).collect()}
+    assert rejected["new", 60] == 20 and not any(rejected[lang, n] for lang in ("aa", "bb") for n in (2, 60))
+
+
 def test_pages_keep_what_neighbours_do_not_share(spark):
     page = "<html><body><div>Site name</div><nav>Menu</nav>{}<p>All rights &amp; more</p></body>"
     rows = [(1, "http://h/a/1", page.format("<p>First\n <b>te</b>xt")), (2, "https://H/a/2?x", page.format("<p>Second<br>text")),
