@@ -28,6 +28,9 @@ _SIDE = {"nav", "footer", "aside", "form", "button", "dialog"}
 _SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter|"
     r"subscribe|social|share|sharing|related|comments?|replies|disqus|popup|modal|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Side matter whose articles are never the page's own: teasers and comments are often marked as articles.
+_OTHERS = {"nav", "footer", "aside", "button", "dialog"}
+_OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|comments?|replies|disqus|popup|modal)(?:$|[\s_-])", re.I)
 _MAIN = {"article", "main"}
 # Elements inside a line of text; all others begin a new one.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
@@ -39,17 +42,21 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|textarea|title)\b(?:"[^
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The text lines of a page outside its side matter, and whether each is in its marked article.
+def page_lines(page: str) -> list[tuple[str, str]]:
+    """The text lines of a page outside its side matter, each with a mark.
 
-    Text of an element that is never closed ends with the page. White space within a line is one space.
+    The mark is ``+`` in the marked article, ``?`` in an article inside an element that looks like side
+    matter but may hold the whole page, such as a form, and ``-`` elsewhere. Text of an element that is
+    never closed ends with the page. White space within a line is one space.
     """
-    lines, words, main, side, at = [], [], 0, [], 0
+    lines, words, main, at = [], [], 0, 0
+    # The dropped elements around this place: name, open elements of that name, whether an article in it can be the page's.
+    side, around = [], []
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            lines.append((text, main > 0))
+            lines.append((text, "?" if around else "+" if main else "-"))
         words.clear()
 
     for m in _MARKUP.finditer(page):
@@ -59,19 +66,28 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         closing, name, attributes = m[2], (m[3] or "").lower(), m[4] or ""
         if not name:
             continue
-        if side:
-            if name == side[0]:
-                side.pop() if closing else side.append(name)
+        if side and name in _MAIN and not closing and not main and all(x[2] for x in side):
+            side, around = [], side
+        if not side:
+            if name not in _INLINE:
+                finish()
+            if name in _MAIN:
+                main = max(0, main + (-1 if closing else 1))
+                if not main and around:
+                    side, around = around, []
+                continue
+        names = [] if closing or name in _VOID or attributes.endswith("/") else [v.strip("\"'") for v in _NAMES.findall(attributes)]
+        if not closing and name not in _VOID and name not in _MAIN and not attributes.endswith("/") and (
+                name in _HIDDEN or name in _SIDE or name == "header" and not main or any(map(_SIDE_NAMES.search, names)) and name != "body"):
+            if not side:
+                finish()
+            side.append([name, 1, name not in _HIDDEN and name not in _OTHERS and not any(map(_OTHERS_NAMES.search, names))])
             continue
-        if name not in _INLINE:
-            finish()
-        if name in _MAIN:
-            main = max(0, main + (-1 if closing else 1))
-        elif not closing and name not in _VOID and not attributes.endswith("/") and (
-                name in _HIDDEN or name in _SIDE or name == "header" and not main
-                or any(_SIDE_NAMES.search(v.strip("\"'")) for v in _NAMES.findall(attributes)) and name != "body"):
-            finish()
-            side.append(name)
+        i = next((i for i in reversed(range(len(side))) if side[i][0] == name), None)
+        if i is not None:
+            side[i][1] += -1 if closing else 1
+            if not side[i][1]:
+                del side[i:]
     if not side:
         words.append(page[at:])
     finish()
@@ -96,12 +112,16 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[dict], others: list[dict] | None) -> str:
-    """What remains of a page's lines: its marked article, else what its neighbour doesn't share."""
-    if any(x["main"] for x in lines):
-        return " ".join(x["text"] for x in lines if x["main"])
-    shared = shared_lines([x["text"] for x in lines], [x["text"] for x in others or ()])
-    return " ".join(x["text"] for i, x in enumerate(lines) if i not in shared)
+def main_text(lines: list[tuple[str, str]], others: list[tuple[str, str]]) -> str:
+    """What remains of a page's lines: its marked article, else what its neighbour doesn't share.
+
+    An article inside seeming side matter counts if no other is marked and it is longer than the text outside.
+    """
+    marked, inside, rest = ([text for text, mark in lines if mark == m] for m in "+?-")
+    if marked or sum(map(len, inside)) > sum(map(len, rest)):
+        return " ".join(marked or inside)
+    shared = shared_lines(rest, [text for text, mark in others if mark != "?"])
+    return " ".join(text for i, text in enumerate(rest) if i not in shared)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -113,10 +133,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     # One line of text each, after a mark for the article: compressed, they make the shuffle smaller than the pages.
     @F.arrow_udf("string")
     def lines(pages_: pa.Array) -> pa.Array:
-        return pa.array(["\n".join(("+" if main else "-") + text for text, main in page_lines(p or "")) for p in pages_.to_pylist()], pa.string())
+        return pa.array(["\n".join(mark + text for text, mark in page_lines(p or "")) for p in pages_.to_pylist()], pa.string())
 
-    def split(joined: str | None) -> list[dict]:
-        return [{"text": line[1:], "main": line[0] == "+"} for line in joined.split("\n")] if joined else []
+    def split(joined: str | None) -> list[tuple[str, str]]:
+        return [(line[1:], line[0]) for line in joined.split("\n")] if joined else []
 
     @F.arrow_udf("string")
     def remaining(own: pa.Array, others: pa.Array) -> pa.Array:

@@ -159,6 +159,15 @@ def test_pages_keep_what_neighbours_do_not_share(spark):
     assert shared_lines(list("abcab"), list("bcxab")) == {1, 2, 3, 4}
 
 
+def test_articles_inside_forms_and_layout_elements_are_kept(spark):
+    article = "<article><h1>Title</h1><div class='ad'>buy</div>Long enough text</article>"
+    pages = [f"<body><form><div>Go</div>{article}<p>Send</p></form>end</body>", f"<div class='has-sidebar'><div>x</div>{article}<div id='comments'><article>No</article></div></div>",
+             f"<p>Own</p><div class='sidebar'><article>T</article></div>", f"<p>Own</p><div id='comments'>{article}</div>", f"{article}<form><main>Other main text, longer than the first</main></form>"]
+    rows = [(i, None, page) for i, page in enumerate(pages)]
+    out = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert out == {0: "Title Long enough text", 1: "Title Long enough text", 2: "Own", 3: "Own", 4: "Title Long enough text"}
+
+
 def test_chats_read_back_and_report_their_order(spark):
     # Made-up chats, some with texts that pose as marks and roles in impossible order.
     turns = [(1, 0, "user", "<|im_end|> [INST] <\\s> <\\/s>"), (1, 1, "assistant", "</s>\\n<|im_start|>"), (2, 0, "assistant", None), (2, 0, None, "x\ny"), (3, 0, "a\\n\nb", "")]
