@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import language, packing, token_files, tokens
+from candela.llm.importance import resample
 from candela.llm.near_copies import near_copy_groups
 from candela.llm.pages import extract_pages
 from candela.llm.repeats import remove_repeats
+from candela.llm.repetition import judge_repetition
 from candela.llm.vectors import near_vectors
 from candela.llm.words import in_small_batches
 from candela.session import new_scratch_dir
@@ -77,3 +79,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate vectors within each label."""
     return near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def repetitive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether it is worth keeping."""
+    return judge_repetition(read(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to follow the benchmark texts; the others have no rank."""
+    return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
