@@ -75,6 +75,8 @@ def validate_bars(raw: DataFrame) -> DataFrame:
     or negative prices, negative volumes and a high below the low stay valid.
     """
     bars = normalize_bars(raw.filter(F.col("bar_interval") == "1m"), interval="1m")
+    # A filter on the reason would be moved below the parsing, which then ran twice; it isn't moved below a generator.
+    bars = bars.select(F.inline(F.array(F.struct(*bars.columns))))
     return bars.select(
         "fetch_id", "symbol", "ts", "o", "h", "l", "c", "v", "fetched_at",
         reject_reason().alias("reason"),
