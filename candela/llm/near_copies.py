@@ -7,11 +7,15 @@ meet on the contents of a segment, and every pair that meets is verified on its
 
 Sizes fall into bands that reach from some size to its double; each band has its own number of
 segments. A document files all its segments under its own band and, where larger documents of the
-next band could be similar to it, also enters there, choosing only as many segments as the
-pigeonhole needs, fullest first because their contents are the rarest. A document with so many
-empty segments that the rest don't reach this number adds the neighbourhoods of its segments: their
+next band could be similar to it, also there. A document with so many empty segments that the rest
+don't reach the number that the pigeonhole needs adds the neighbourhoods of its segments: their
 contents with one shingle left out, each such segment then allowing one difference. If that isn't
 enough either, its empty segments count as contents too.
+
+Most documents file more segments than needed. What a segment costs is the number of documents that
+meet there, so each document keeps the needed number of segments with the fewest others in them. Two
+similar documents still meet on the rarest segment that they share, while a passage that a third of
+all documents hold brings none of them together.
 """
 
 from __future__ import annotations
@@ -23,11 +27,13 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import components
 from candela.llm.words import chunks, in_small_batches, mix, shingle_hashes
-from candela.plans.store import stage
+from candela.plans.store import release, stage
 
 SKETCH_LONGS = 16
 _PROFILE_BUCKETS = 2048
 _LEADERS = 3
+# Classes are compared with new leaders while a round finds a link for so many rows that are left.
+_ROWS_A_LINK = 100
 _SKETCH_BITS = 64 * SKETCH_LONGS
 # Ids that one broadcast may hold: 8 MB.
 _BROADCAST_IDS = 500_000
@@ -48,34 +54,50 @@ def most_differences(size: np.ndarray | int, other: np.ndarray | int):
     return (size + other) // 7
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Hashes of segment contents on which a document of these distinct shingles meets all similar ones."""
+def _filings(shingles: np.ndarray):
+    """Each band that a document of these shingles files its segments under.
+
+    Gives the band's mark, each shingle's segment, the number of segments, and how many of them two
+    similar sets may differ in, plus one.
+    """
     n = len(shingles)
-    if not n:
-        return np.zeros(0, np.uint64)
-    band, out = n.bit_length() - 1, []
-    for b in (band, band + 1):
-        smallest, largest = 1 << b, (2 << b) - 1
+    own = n.bit_length() - 1
+    for band in (own, own + 1):
+        largest = (2 << band) - 1
         partner = min(largest, 4 * n // 3)
-        if partner < smallest:
-            continue
-        count = most_differences(largest, largest) + 1 + largest // 64
-        needed = most_differences(n, partner) + 1
-        segment = ((shingles >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+        if partner >= 1 << band:
+            count = most_differences(largest, largest) + 1 + largest // 64
+            yield band, ((shingles >> np.uint64(20)) % np.uint64(count)).astype(np.int64), count, most_differences(n, partner) + 1
+
+
+def spare_signatures(shingles: np.ndarray) -> tuple[int, int]:
+    """How many signatures more than needed a document files under even and under odd bands."""
+    out = [0, 0]
+    for band, segment, count, needed in _filings(shingles) if len(shingles) else ():
+        out[band & 1] = max(0, int(np.count_nonzero(np.bincount(segment, minlength=count))) - needed)
+    return tuple(out)
+
+
+def signatures(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of segment contents on which a document of these distinct shingles meets all similar ones.
+
+    The lowest bit tells whether the band is odd.
+    """
+    if not len(shingles):
+        return np.zeros(0, np.uint64)
+    out = []
+    for band, segment, count, needed in _filings(shingles):
         sizes, contents = np.bincount(segment, minlength=count), _combined(segment, shingles, count)
-        salt = mix(np.arange(count, dtype=np.uint64) | np.uint64(b << 40))
+        salt = mix(np.arange(count, dtype=np.uint64) | np.uint64(band << 40))
         filled = np.flatnonzero(sizes)
-        if len(filled) >= needed:
-            if b > band:
-                filled = filled[np.argsort(-sizes[filled], kind="stable")[:needed]]
-            out.append(mix(contents[filled] ^ salt[filled]))
-            continue
-        out.append(mix(contents[filled] ^ salt[filled]))
-        several = sizes[segment] > 1
-        at = segment[several]
-        out.append(mix((contents[at] - mix(shingles[several] ^ np.uint64(0x5bd1e995))) ^ salt[at]))
-        if np.minimum(sizes, 2).sum() < needed:
-            out.append(mix(salt[sizes == 0]))
+        found = [contents[filled] ^ salt[filled]]
+        if len(filled) < needed:
+            several = sizes[segment] > 1
+            at = segment[several]
+            found.append((contents[at] - mix(shingles[several] ^ np.uint64(0x5bd1e995))) ^ salt[at])
+            if np.minimum(sizes, 2).sum() < needed:
+                found.append(salt[sizes == 0])
+        out.append(mix(np.concatenate(found)) & ~_ONE | np.uint64(band & 1))
     return np.unique(np.concatenate(out))
 
 
@@ -110,10 +132,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             hashes = np.array([mix(s.sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64).view(np.int64)
             sketches = np.array([_sketch(s) for s in sets], np.int64).reshape(-1, SKETCH_LONGS)
             sizes = np.array([len(s) for s in sets], np.int64)
+            spare = np.array([spare_signatures(s) for s in sets], np.int32).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(hashes, mask=sizes == 0), *[pa.array(c) for c in np.ascontiguousarray(sketches.T)]],
-                ["doc_id", "n_shingles", "class_hash", *[f"s{i}" for i in range(SKETCH_LONGS)]])
-    return docs.mapInArrow(describe, f"doc_id bigint, n_shingles bigint, class_hash bigint, {_SKETCHES}")
+                [batch["doc_id"], pa.array(sizes), pa.array(hashes, mask=sizes == 0), *[pa.array(c) for c in np.ascontiguousarray(spare.T)],
+                 *[pa.array(c) for c in np.ascontiguousarray(sketches.T)]],
+                ["doc_id", "n_shingles", "class_hash", "spare_even", "spare_odd", *[f"s{i}" for i in range(SKETCH_LONGS)]])
+    return docs.mapInArrow(describe, f"doc_id bigint, n_shingles bigint, class_hash bigint, spare_even int, spare_odd int, {_SKETCHES}")
 
 
 def _filed(docs: DataFrame) -> DataFrame:
@@ -141,11 +165,11 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     sides = pairs
     for side in "ab":
         sides = sides.join(sketched.select(*[F.col(c).alias(f"{side}_{c}" if c != "class_hash" else side) for c in sketched.columns]), side)
-    pairs = stage(sides.where(_may_be_similar("a_", "b_")).select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size")), "candidates")
-    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("class_hash")).distinct().join(classes, "class_hash")
+    possible = stage(sides.where(_may_be_similar("a_", "b_")).select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size")), "candidates")
+    wanted = found = stage(possible.select(F.explode(F.array("a", "b")).alias("class_hash")).distinct().join(classes, "class_hash")
                    .select("class_hash", F.col("first_id").alias("doc_id")), "wanted")
-    if wanted.count() <= _BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    if found.count() <= _BROADCAST_IDS:
+        wanted = F.broadcast(found)
 
     @F.arrow_udf("struct<shingles binary, profile binary>")
     def packed(texts: pa.Array) -> pa.Array:
@@ -169,9 +193,12 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
 
     sets = stage(docs.join(wanted, "doc_id").select("class_hash", packed("text").alias("set")).select("class_hash", "set.*"), "sets")
     left, right = (sets.select(F.col("class_hash").alias(s), F.col("profile").alias(f"{s}_profile")) for s in "ab")
-    pairs = stage(pairs.join(left, "a").join(right, "b").where(alike("a_profile", "b_profile", "size")).select("a", "b"), "candidates")
+    close = stage(possible.join(left, "a").join(right, "b").where(alike("a_profile", "b_profile", "size")).select("a", "b"), "candidates")
+    release(possible, found)
     left, right = (sets.select(F.col("class_hash").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab")
-    return stage(pairs.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b"), "links")
+    links = stage(close.join(left, "a").join(right, "b").where(similar("a_set", "b_set")).select("a", "b"), "links")
+    release(close, sets)
+    return links
 
 
 def _may_be_similar(a: str, b: str):
@@ -181,6 +208,58 @@ def _may_be_similar(a: str, b: str):
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * flipped <= n + m)
 
 
+def _rare_shared(filed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``signature, class_hash``: signatures of several classes, without those each class can spare.
+
+    A class spares those that most others have. All rows of a signature count it alike, so the order
+    is the same for all classes.
+    """
+    together = Window.partitionBy("signature")
+    several = (filed.select("*", F.min("class_hash").over(together).alias("low"), F.max("class_hash").over(together).alias("high"), F.count("*").over(together).alias("n"))
+               .where("low < high").drop("low", "high"))
+    # Copies filed by different tasks repeat a signature, so ranks are dense.
+    common = F.dense_rank().over(Window.partitionBy("class_hash", "odd").orderBy(F.desc("n"), "signature"))
+    spare = classes.select("class_hash", "spare_even", "spare_odd")
+    rare = (several.withColumn("odd", F.col("signature").bitwiseAND(1)).join(spare, "class_hash").withColumn("common", common)
+            .where(F.col("common") > F.when(F.col("odd") == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))))
+    return stage(rare.select("signature", "class_hash").distinct(), "shared")
+
+
+def _apart(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """The rows of signatures whose classes lie in several components.
+
+    ``part`` is a class's component and ``low`` the lowest one of the signature.
+    """
+    together = Window.partitionBy("signature")
+    rows = shared.withColumn("part", F.col("class_hash"))
+    if parts is not None:
+        rows = shared.join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left").select("signature", "class_hash", F.coalesce("component", "class_hash").alias("part"))
+    rows = rows.select("*", F.min("part").over(together).alias("low"), F.max("part").over(together).alias("high"))
+    return stage(rows.where("low < high").drop("high"), "apart")
+
+
+def _with_leaders(apart: DataFrame, salt: int) -> DataFrame:
+    """Pairs of each class with a few leaders of other components that it shares a signature with.
+
+    A signature's leaders are the first in some orders by hash. Of those it meets, a class takes the
+    first of each order, which most of a group agree on.
+    """
+    together, orders = Window.partitionBy("signature"), range(salt * _LEADERS, (salt + 1) * _LEADERS)
+    leader = [F.min(F.struct(F.xxhash64("class_hash", F.lit(k)).alias("order"), "class_hash", "part")).over(together).alias(f"l{k}") for k in orders]
+    rows = apart.select("class_hash", "part", *leader)
+    first = rows.groupBy("class_hash").agg(*[F.min(F.when(F.col(f"l{k}.part") != F.col("part"), F.col(f"l{k}"))).alias(f"l{k}") for k in orders])
+    return (first.select("class_hash", F.explode(F.array(*[F.col(f"l{k}.class_hash") for k in orders])).alias("leader")).where("leader IS NOT NULL")
+            .select(F.least("class_hash", "leader").alias("a"), F.greatest("class_hash", "leader").alias("b")).distinct())
+
+
+def _joined(links: DataFrame | None, found: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """All links so far and their components; the tables given are deleted."""
+    both = found if links is None else stage(links.union(found), "links")
+    joined = components(both)
+    release(*(t for t in (links, None if both is found else found, parts) if t is not None))
+    return both, joined
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -190,39 +269,38 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets are one class throughout, so copies are never paired. Where many classes share a
     signature, all are first compared with a few of them, chosen by hash. That joins large groups of
-    near copies, and only pairs that are still in different components are compared after.
+    near copies, more with every round, and only pairs that are still in different components are
+    compared in the end.
     """
     docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(shingle_sets(docs), "shingle-sets")
     classes = stage(described.where("class_hash IS NOT NULL").groupBy("class_hash").agg(
-        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", *[f"s{i}" for i in range(SKETCH_LONGS)])]), "classes")
-
-    together = Window.partitionBy("signature")
-    lead = [F.min(F.struct(F.xxhash64("class_hash", F.lit(k)), "class_hash")).over(together)["class_hash"].alias(f"l{k}") for k in range(_LEADERS)]
-    shared = stage(_filed(docs).select("*", F.min("class_hash").over(together).alias("low"), F.max("class_hash").over(together).alias("high"), *lead)
-                   .where("low < high").drop("low", "high"), "shared")
-    # Of the leaders it meets, a class is compared with the first of each order, which most of a group agree on.
-    first = [F.min(F.struct(F.xxhash64(f"l{k}", F.lit(k)).alias("order"), F.col(f"l{k}").alias("leader"))).alias(f"f{k}") for k in range(_LEADERS)]
-    with_leaders = (shared.groupBy("class_hash").agg(*first)
-                    .select("class_hash", F.explode(F.array(*[F.col(f"f{k}.leader") for k in range(_LEADERS)])).alias("leader"))
-                    .where("class_hash != leader")
-                    .select(F.least("class_hash", "leader").alias("a"), F.greatest("class_hash", "leader").alias("b")).distinct())
-    links = _similar(with_leaders, classes, docs)
-
-    parts = components(links)
-    labelled = (shared.select("signature", "class_hash").distinct().join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left")
-                .withColumn("part", F.coalesce("component", "class_hash")))
-    apart = (labelled.select("signature", "class_hash", "part", F.min("part").over(together).alias("low"), F.max("part").over(together).alias("high"))
-             .where("low < high").drop("low", "high"))
-    apart = stage(apart.join(classes.withColumnRenamed("n_shingles", "n").drop("first_id"), "class_hash"), "apart")
-    a, b = (apart.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in apart.columns if c != "signature"]) for s in "ab")
-    rest = (a.join(b, "signature").where((F.col("a_class_hash") < F.col("b_class_hash")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar("a_", "b_"))
-            .select(F.col("a_class_hash").alias("a"), F.col("b_class_hash").alias("b")).distinct())
-    parts = components(links.union(_similar(rest, classes, docs)))
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "spare_even", "spare_odd", *[f"s{i}" for i in range(SKETCH_LONGS)])]), "classes")
+
+    shared = _rare_shared(_filed(docs), classes)
+    apart = _apart(shared, None)
+    links, parts, rounds, new = None, None, 0, True
+    while new:
+        found = _similar(_with_leaders(apart, rounds), classes, docs)
+        new, rounds = found.count() * _ROWS_A_LINK > apart.count(), rounds + 1
+        links, parts = _joined(links, found, parts)
+        release(apart)
+        apart = _apart(shared, parts)
+    enough = classes.select("class_hash", F.col("n_shingles").alias("n"), *[f"s{i}" for i in range(SKETCH_LONGS)])
+    rows = apart.select("signature", "class_hash", "part", "low").join(enough, "class_hash")
+    a, b = (rows.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in rows.columns if c != "signature"]) for s in "ab")
+    # The largest component has the lowest label nearly always; its own members need not meet.
+    once = (F.col("b_part") == F.col("b_low")) | (F.col("a_class_hash") < F.col("b_class_hash"))
+    rest = (a.where("a_part != a_low").join(b, "signature").where((F.col("a_part") != F.col("b_part")) & once & _may_be_similar("a_", "b_"))
+            .select(F.least("a_class_hash", "b_class_hash").alias("a"), F.greatest("a_class_hash", "b_class_hash").alias("b")).distinct())
+    links, parts = _joined(links, _similar(rest, classes, docs), parts)
+    release(apart, shared, links)
 
     member = classes.select("class_hash", "first_id").join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left") \
         .withColumn("part", F.coalesce("component", "class_hash"))
     smallest = member.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    return (described.select("doc_id", "n_shingles", "class_hash")
-            .join(member.join(smallest, "part").select("class_hash", "component_id"), "class_hash", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    groups = stage(described.select("doc_id", "n_shingles", "class_hash")
+                   .join(member.join(smallest, "part").select("class_hash", "component_id"), "class_hash", "left")
+                   .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "near-copies")
+    release(described, classes, parts)
+    return groups

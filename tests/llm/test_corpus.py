@@ -91,6 +91,10 @@ def test_near_copies_equal_all_pairs(spark):
             for _ in range(r.randrange(0, n // 20 + 2)):
                 copy[r.randrange(n)] = "new" + str(r.random())
             texts.append(" ".join(copy))
+    # A passage that a third of all documents share, and copies so loose that only some pairs are near.
+    passage, base = words(90, 40), words(91, 60)
+    texts += [" ".join(words(300 + k, r.randint(0, 90)) + passage + words(400 + k, r.randint(0, 20))) for k in range(45)]
+    texts += [" ".join(w if r.random() > 0.03 else "own" + str(r.random()) for w in base) for _ in range(40)]
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
