@@ -5,13 +5,9 @@ of a period), takes the latest value inside its look-back window (closed at
 both ends) and fires when the value is strictly above (``gt``) or below
 (``lt``) its threshold. An empty window is ``no_data``.
 
-Replay compares states only where a bar's coverage begins or ends. The live
-stream keeps a grid of states instead, so that late bars can change any part
-of it. There each bar covers the minute ticks from its own time up to the earlier of the next bar
-and the end of its look-back. Bars are numbered within (rule, UTC date)
-windows, which are bounded by one day. A coverage that crosses midnight is
-settled by a grouped max per (rule, tick). The result is at most one row per
-rule and tick.
+A state can only change where a bar's coverage begins or ends, so states are compared only there, in
+windows of one day of a rule. The live stream does the same, but only around the bars that a
+micro-batch changed.
 """
 
 from __future__ import annotations
@@ -103,53 +99,14 @@ def _epoch_minute_floor(micros: Column) -> Column:
     return F.floor(micros / F.lit(60_000_000)) * F.lit(60)
 
 
-def covered_ticks(series: DataFrame, rules: DataFrame, start_s: Column, end_s: Column) -> DataFrame:
-    """(rule_id, tick, ts, value): for each tick the bar that is latest and inside the look-back."""
-    lb = rules.select("rule_id", "lookback_s")
-    s = series.join(lb, "rule_id").withColumn("d", F.to_date("ts"))
-    w = Window.partitionBy("rule_id", "d").orderBy("ts")
-    s = s.withColumn("next_us", F.lead(F.unix_micros("ts")).over(w))
-    us = F.unix_micros(F.col("ts"))
-    until = us + F.col("lookback_s").cast("long") * F.lit(1_000_000)
-    until = F.when(F.col("next_us").isNotNull(), F.least(until, F.col("next_us") - F.lit(1))).otherwise(until)
-    first = F.greatest(_epoch_minute_ceil(us), start_s)
-    last = F.least(_epoch_minute_floor(until), end_s)
-    ticks = s.filter(first <= last).select(
-        "rule_id", "ts", "value",
-        F.explode(F.sequence(first, last, F.lit(60).cast("long"))).alias("tick_s"))
-    best = ticks.groupBy("rule_id", "tick_s").agg(F.max(F.struct("ts", "value")).alias("_l"))
-    return best.select("rule_id", "tick_s", F.col("_l.value").alias("value"))
-
-
 def _tick_bounds(start, end) -> tuple[Column, Column]:
     start_s = _epoch_minute_ceil(F.unix_micros(as_timestamp(start)))
     end_s = _epoch_minute_floor(F.unix_micros(as_timestamp(end)))
     return start_s, end_s
 
 
-def state_grid(series: DataFrame, active: DataFrame, start, end) -> DataFrame:
-    """Every active rule's state at each whole minute in [start, end], with the previous tick's state.
-
-    Columns: rule_id, tick, value, state, from_state (``normal`` before the first tick).
-    The grid is rules x minutes of the period, independent of the data volume.
-    """
-    start_s, end_s = _tick_bounds(start, end)
-    cover = covered_ticks(series, active, start_s, end_s)
-    grid = active.select(
-        "rule_id", "op", "threshold",
-        F.explode(F.sequence(start_s, end_s, F.lit(60).cast("long"))).alias("tick_s"))
-    states = grid.join(cover, ["rule_id", "tick_s"], "left").select(
-        "rule_id", "tick_s", "value", state_of(F.col("value"), F.col("op"), F.col("threshold")).alias("state"))
-    # The previous tick's state by an equi-join on the shifted tick, so no task holds a rule's whole period.
-    before = states.select("rule_id", (F.col("tick_s") + F.lit(60)).alias("tick_s"),
-                           F.col("state").alias("from_state"))
-    return states.join(before, ["rule_id", "tick_s"], "left").select(
-        "rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state",
-        F.coalesce(F.col("from_state"), F.lit("normal")).alias("from_state"))
-
-
 def changes(states: DataFrame) -> DataFrame:
-    """The ticks of a state grid where the state changed."""
+    """The ticks of a rule's states where the state changed."""
     return (states.filter(F.col("from_state") != F.col("state"))
             .select("rule_id", "tick", "from_state", F.col("state").alias("to_state"), "value"))
 
@@ -199,6 +156,37 @@ def transitions_from_series(series: DataFrame, active: DataFrame, start, end, kn
                                  F.coalesce("from_state", F.lit("normal")).alias("from_state")))
 
 
+def changes_around(changed: DataFrame, bars: DataFrame, active: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state changes that some changed bars can have an influence on, and the ticks they lie in.
+
+    A bar counts from its own minute to the end of a rule's look-back, so only the states from there to
+    one minute further are worked out again, for each rule and UTC date of ``changed`` (``symbol, ts``).
+    ``bars`` are the final bars of these dates and their neighbours. The ticks come as ``rule_id,
+    first_s, last_s``; before its first bar a rule has no data.
+    """
+    rules = active.select("rule_id", "symbol", "metric", "op", "threshold", F.col("lookback_s").cast("long").alias("lookback_s"))
+    us, minute = F.unix_micros("ts"), F.lit(60)
+    ticks = changed.select("symbol", "ts").join(rules, "symbol").groupBy("rule_id", F.to_date("ts").alias("day")).agg(
+        F.min(_epoch_minute_ceil(us)).alias("first_s"), (F.max(_epoch_minute_floor(us + F.col("lookback_s") * 1_000_000)) + minute).alias("last_s"))
+    series = rule_series(rules, bars, None).join(rules.drop("symbol", "metric"), "rule_id").join(ticks, "rule_id")
+    # The state one minute before is needed too, and the look-back before that.
+    near = series.filter((us >= (F.col("first_s") - minute - F.col("lookback_s")) * 1_000_000) & (us <= F.col("last_s") * 1_000_000))
+    until = _epoch_minute_floor(us + F.col("lookback_s") * 1_000_000)
+    own = F.struct("ts", "value", until.alias("until_s"), state_of(F.col("value"), F.col("op"), F.col("threshold")).alias("state"))
+    span = ["rule_id", "day", "first_s", "last_s"]
+    covering = near.filter(_epoch_minute_ceil(us) <= until).groupBy(*span, _epoch_minute_ceil(us).alias("tick_s")).agg(F.max(own).alias("bar"))
+    in_span = Window.partitionBy(*span).orderBy("tick_s")
+    expiry = F.col("bar.until_s") + minute
+    expires = F.coalesce(F.col("next_s") > expiry, F.lit(True))
+    events = covering.withColumn("next_s", F.lead("tick_s").over(in_span)).select(*span, F.explode(F.array_compact(F.array(
+        F.struct("tick_s", F.col("bar.state").alias("state"), F.col("bar.value").alias("value")),
+        F.when(expires, F.struct(expiry.alias("tick_s"), F.lit("no_data").alias("state"), F.lit(None).cast("double").alias("value")))))).alias("e")).select(*span, "e.*")
+    states = events.withColumn("from_state", F.coalesce(F.lag("state").over(in_span), F.lit("no_data")))
+    found = states.filter(F.col("tick_s").between(F.col("first_s"), F.col("last_s"))).select("rule_id", F.timestamp_seconds("tick_s").alias("tick"), "value", "state", "from_state")
+    # Ticks around midnight can belong to two dates.
+    return changes(found).distinct(), ticks.select("rule_id", "first_s", "last_s")
+
+
 def feed_alert_transitions(rules: DataFrame, finals: DataFrame, start, end) -> DataFrame:
     """Replay of the close and volume rules over final feed bars (the streaming twin's batch form)."""
     active, _ = prepare_rules(active_rules(rules, PRICE_METRICS))

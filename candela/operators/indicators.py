@@ -219,6 +219,86 @@ def compute_indicators(prices: DataFrame, spans=DEFAULT_SPANS, rsi_period: int =
     return out.filter(F.abs(F.col("value")) < F.lit(VALUE_LIMIT))
 
 
+# ------------------------------------------------- sessions in instalments
+
+# What is kept of a session: how many bars it had, the last close, the last moves and a sum for each span.
+CONTINUED = ["n", "cents", "moves"]
+
+
+def state_columns(spans=DEFAULT_SPANS) -> list[str]:
+    return [*CONTINUED, *[f"s{int(p)}" for p in spans]]
+
+
+def continue_sessions(bars: DataFrame, states: DataFrame, spans=DEFAULT_SPANS, rsi_period: int = RSI_PERIOD) -> DataFrame:
+    """Indicators of further bars of sessions whose earlier bars are only known by their state.
+
+    ``bars`` are ``symbol, session_date, ts, c`` and any other columns, and ``states`` one row for each
+    session with :func:`state_columns`; a session without a state begins. Each bar gets its position
+    ``i``, its position ``j`` among the new ones, ``ema<span>``, ``gains`` and ``losses`` of the last
+    moves, and the state after it (``moves`` but for the last ``j + 1``, which are in ``delta``).
+    """
+    session = Window.partitionBy(*SESSION_KEY).orderBy("ts")
+    zero = F.lit(0).cast("long")
+    old = [F.col(c).alias(f"old_{c}") for c in state_columns(spans)]
+    rows = (bars.join(states.select(*SESSION_KEY, *old), SESSION_KEY, "left")
+            .withColumn("j", F.row_number().over(session) - 1).withColumn("i", F.coalesce("old_n", zero) + F.col("j"))
+            .withColumn("cents", _cents(F.col("c"))).withColumn("moves", F.coalesce("old_moves", F.array().cast("array<bigint>"))))
+    rows = rows.withColumn("delta", F.coalesce(F.col("cents") - F.coalesce(F.lag("cents").over(session), F.col("old_cents")), zero))
+    sums = {}
+    for p in map(int, spans):
+        r = _decay(p)
+        if r <= 0 or _epoch_rows(r) < DAY_MINUTES:
+            raise ValueError(f"a session's EMA of span {p} can't be continued: its weights overflow within a day")
+        run = F.sum(F.pow(F.lit(r), -F.col("j")) * F.col("c").cast("double")).over(session.rowsBetween(Window.unboundedPreceding, 0))
+        sums[f"s{p}"] = F.pow(F.lit(r), F.col("j")) * (run + F.lit(r) * F.coalesce(f"old_s{p}", F.lit(0.0)))
+    recent = session.rowsBetween(1 - rsi_period, 0)
+    missing = F.lit(rsi_period - 1) - F.col("j")
+    before = F.slice("moves", F.greatest(F.size("moves") - missing, F.lit(0)) + 1, F.greatest(missing, F.lit(0)))
+
+    def total(sign: int) -> Column:
+        part = lambda move: F.greatest(move * sign, zero)
+        earlier = F.when(missing > 0, F.aggregate(before, zero, lambda t, move: t + part(move))).otherwise(zero)
+        return F.sum(part(F.col("delta"))).over(recent) + earlier
+
+    rows = rows.select("*", *[c.alias(name) for name, c in sums.items()], total(1).alias("gains"), total(-1).alias("losses"))
+    weights = {p: (1 - F.pow(F.lit(_decay(p)), F.col("i") + 1)) / (1 - _decay(p)) for p in map(int, spans)}
+    return rows.select("*", *[(F.col(f"s{p}") / w).alias(f"ema{p}") for p, w in weights.items()])
+
+
+def states_after(rows: DataFrame, carry: list[str], spans=DEFAULT_SPANS, rsi_period: int = RSI_PERIOD) -> DataFrame:
+    """The state of each session of :func:`continue_sessions` before its last bar, which may still change.
+
+    That bar is kept as ``newest``, a struct of its ``carry`` columns.
+    """
+    rows = rows.withColumn("later", F.count("*").over(Window.partitionBy(*SESSION_KEY)) - 1 - F.col("j"))
+    settled, kept = F.col("later") > 0, ["cents", *[f"s{int(p)}" for p in spans]]
+    last = F.max(F.when(settled, F.struct("j", (F.col("i") + 1).alias("n"), *kept)))
+    moves = F.array_sort(F.collect_list(F.when(settled & (F.col("later") < rsi_period), F.struct("j", "delta"))))
+    per = rows.groupBy(*SESSION_KEY).agg(
+        last.alias("last"), moves.alias("new"), F.first("moves").alias("earlier"), *[F.first(f"old_{c}").alias(f"old_{c}") for c in ("n", *kept)],
+        F.max(F.when(~settled, F.struct(*carry))).alias("newest"))
+    both = F.concat("earlier", F.transform("new", lambda x: x["delta"]))
+    return per.select(*SESSION_KEY, F.coalesce("last.n", "old_n", F.lit(0)).cast("bigint").alias("n"), F.coalesce("last.cents", "old_cents").alias("cents"),
+                      F.slice(both, F.greatest(F.size(both) - (rsi_period - 1), F.lit(0)) + 1, F.lit(rsi_period - 1)).alias("moves"),
+                      *[F.coalesce(f"last.{c}", f"old_{c}").alias(c) for c in kept[1:]], "newest")
+
+
+def ungated(rows: DataFrame, spans=DEFAULT_SPANS, rsi_period: int = RSI_PERIOD) -> DataFrame:
+    """Bars of :func:`continue_sessions` in long form, before it is known how long their sessions get."""
+    entries = [F.struct(F.lit("ema").alias("indicator_type"), F.lit(int(p)).alias("period"), _round_value(F.col(f"ema{int(p)}")).alias("value")) for p in spans]
+    entries.append(F.when(F.col("i") >= rsi_period - 1, F.struct(
+        F.lit("rsi").alias("indicator_type"), F.lit(int(rsi_period)).alias("period"), rsi_rounded(F.col("gains"), F.col("losses")).alias("value"))))
+    return (rows.select("symbol", "ts", F.explode(F.array_compact(F.array(*entries))).alias("x")).select("symbol", "ts", "x.*")
+            .filter(F.abs(F.col("value")) < F.lit(VALUE_LIMIT)))
+
+
+def gated(rows: DataFrame, lengths: DataFrame, min_bars: int = SESSION_MIN_BARS) -> DataFrame:
+    """The rows of :func:`ungated` that sessions of the given ``lengths`` (``symbol, session_date, n``) show."""
+    enough = F.greatest(F.lit(min_bars), F.when(F.col("indicator_type") == "ema", F.col("period")).otherwise(0))
+    return (rows.withColumn("session_date", utc_date("ts")).join(lengths, SESSION_KEY).filter(F.col("n") >= enough)
+            .select("symbol", "ts", "indicator_type", "period", "value"))
+
+
 # ---------------------------------------------------------------- histories
 
 def _day_summary_window() -> Window:

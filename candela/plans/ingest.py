@@ -7,7 +7,8 @@ One Spark job per run covers all tickers at once:
 3. merge those bars into the prices table, rewriting only the touched dates,
 4. recompute the indicators of every (ticker, UTC date) session the batch
    touches, over the merged prices, and merge them into the indicators table,
-5. write the per-ticker run report.
+5. bring the daily summary of those dates up to date,
+6. write the per-ticker run report.
 
 The validated rows and the batch are checkpointed because several steps
 read them. Rerunning with the same inputs and ``as_of`` leaves every table as
@@ -32,7 +33,8 @@ from candela.sources import read_table
 
 def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
                fetch_log: DataFrame | None = None, watchlists: DataFrame | None = None) -> dict:
-    """Run one ingest over ``feed`` against the tables in ``store``."""
+    """Run one ingest over ``feed`` against the tables in ``store``, which are created if there are none."""
+    store.create("prices", "indicators", "daily")
     validated = stage(fd.validate_bars(feed))
     store.write_plain("quarantine", fd.quarantined_rows(validated))
     batch = stage(fd.final_bars_of_valid(fd.valid_rows(validated)))
@@ -46,6 +48,7 @@ def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
         fresh = stage(mg.indicator_batch(touched))
         indicator_dates = upsert_indicators_into(store, fresh, as_of)
         release(fresh)
+        jobs.refresh_changed_days(store)
     if fetch_log is not None and watchlists is not None:
         report = wl.ingest_report(feed, fetch_log, watchlists, as_of, validated=validated, finals=batch)
         store.write_plain("ingest_report", report)
@@ -72,5 +75,4 @@ def bootstrap_store(spark: SparkSession, data_dir: str, as_of=None, store_root:
     as_of = as_of if as_of is not None else max_time(feed, "fetched_at")
     root = store_root or new_scratch_dir(spark, "new-store")
     run_ingest(spark, feed, TableStore(spark, root), as_of)
-    jobs.refresh_daily_aggregates(spark, data_dir, store_root=root)
     return jobs.market_summary(spark, data_dir, store_root=root)

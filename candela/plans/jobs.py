@@ -27,7 +27,7 @@ from candela.operators import merge as mg
 from candela.operators import quality as qa
 from candela.operators import reads as rd
 from candela.operators import watchlists as wl
-from candela.plans.defaults import latest_event, max_time, time_span
+from candela.plans.defaults import from_micros, latest_event, max_time, time_span
 from candela.plans.store import TableStore, dates_of, release, stage
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
@@ -63,7 +63,7 @@ def open_store(spark: SparkSession, data_dir: str, label: str, tables=("prices",
     store = TableStore(spark, new_scratch_dir(spark, label))
     seeds = {"prices": _prices, "indicators": _indicators}
     for name in tables:
-        store.write_all(name, seeds[name](spark, data_dir), stage=False)
+        store.write_all(name, seeds[name](spark, data_dir))
     return store
 
 
@@ -99,8 +99,8 @@ def daily_history_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     configure(spark)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "daily-history"))
     daily = fd.daily_history(_feed(spark, data_dir))
-    store.write_all("daily_bars", daily, time_col="date", stage=False)
-    return store.read("daily_bars", schema=daily.schema).select("symbol", "date", "o", "h", "l", "c", "v")
+    store.write_all("daily_bars", daily, time_col="date")
+    return store.read("daily_bars").select("symbol", "date", "o", "h", "l", "c", "v")
 
 
 # ------------------------------------------------------------ indicators
@@ -330,10 +330,7 @@ def alert_messages(spark: SparkSession, data_dir: str, start=None, end=None,
 
 def append_new(store: TableStore, name: str, rows: DataFrame) -> None:
     """Append the rows whose (rule_id, tick) the table does not hold yet."""
-    new = rows
-    if store.exists(name):
-        new = stage(rows.join(store.read(name).select("rule_id", "tick"), ["rule_id", "tick"], "left_anti"))
-    store.append(name, new, time_col="tick")
+    store.append(name, rows.join(store.read(name).select("rule_id", "tick"), ["rule_id", "tick"], "left_anti"), time_col="tick")
 
 
 # ----------------------------------------------------------- watch-lists
@@ -449,21 +446,36 @@ def vwap(spark: SparkSession, data_dir: str, interval: str = "5m", as_of=None, s
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
                     store_root: str | None = None) -> DataFrame:
-    """Drop rows older than the window from both tables; report rows deleted and kept."""
+    """Drop rows older than the window from both tables; report rows deleted and kept.
+
+    Whole dates go without rewriting a row. The clock defaults to the newest time of both tables.
+    """
     configure(spark)
     store = open_store(spark, data_dir, "retention", ("prices", "indicators"), store_root)
     prices, indicators = store.read("prices"), store.read("indicators")
     if as_of is None:
-        as_of = max_time(prices)
+        as_of = max((t for t in map(max_time, (prices, indicators)) if t is not None), default=None)
     report = stage(mg.retention_report(prices, indicators, as_of, days))
-    cut = mg.retention_cutoff(as_of, days)
     for name in ("prices", "indicators"):
-        table = store.read(name)
-        if table.filter(F.col("ts") < cut).limit(1).count():
-            store.write_all(name, table.filter(F.col("ts") >= cut))
+        expire(store, name, mg.retention_cutoff(as_of, days))
     return report
 
 
+def expire(store: TableStore, name: str, cutoff) -> None:
+    """Remove the rows of a stored table before ``cutoff`` (a timestamp column without input)."""
+    version = store.version(name)
+    moment = from_micros(store.spark.range(1).select(F.unix_micros(cutoff)).first()[0])
+    if version is None or moment is None:
+        return
+    day = moment.date().isoformat()
+    gone = [d for d in version.dates if d < day]
+    last = store.read(name, [day])
+    if not last.filter(F.col("ts") < cutoff).isEmpty():
+        store.replace_dates(name, last.filter(F.col("ts") >= cutoff), dates=[*gone, day])
+    elif gone:
+        store.drop_dates(name, gone)
+
+
 def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
                              store_root: str | None = None) -> DataFrame:
     """Recompute the stored daily summary for all dates or the given ones; returns the rows written."""
@@ -471,21 +483,29 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, dates=None,
     prices = _prices(spark, data_dir, store_root)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "daily"))
     if dates is None:
-        fresh = stage(dy.daily_aggregates(prices))
-        store.write_all("daily", fresh, time_col="date", stage=False)
-        return fresh
+        store.write_all("daily", dy.daily_aggregates(prices), time_col="date", notes=_prices_version(store))
+        return store.read("daily")
     wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates})
-    fresh = stage(dy.daily_aggregates(prices.filter(F.to_date("ts").isin(wanted))))
-    if not store.exists("daily"):
-        store.write_all("daily", fresh, time_col="date", stage=False)
-        return fresh
-    present = set(dates_of(fresh, "date"))
-    if set(wanted) - present:
-        kept = store.read("daily").filter(~F.col("date").isin(wanted))
-        store.write_all("daily", kept.unionByName(fresh), time_col="date")
-    else:
-        store.replace_dates("daily", fresh, time_col="date", stage=False)
-    return fresh
+    store.replace_dates("daily", dy.daily_aggregates(prices.filter(F.to_date("ts").isin(wanted))), time_col="date", dates=wanted)
+    return store.read("daily", wanted)
+
+
+def _prices_version(store: TableStore) -> dict:
+    """What a daily summary notes down: the version of the prices that it sums up."""
+    return {"prices": max(store.versions("prices"), default=None)}
+
+
+def refresh_changed_days(store: TableStore) -> list[str]:
+    """Bring the stored daily summary up to date; returns the dates that had to be recomputed.
+
+    Only dates whose bars were written since the last refresh are read. A date that lost all of its
+    bars loses its summary.
+    """
+    old = store.version("daily")
+    changed = store.changed_dates("prices", old.notes.get("prices") if old else None)
+    if changed or old is None:
+        store.replace_dates("daily", dy.daily_aggregates(store.read("prices", changed)), time_col="date", dates=changed, notes=_prices_version(store))
+    return changed
 
 
 def store_integrity(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

@@ -93,6 +93,52 @@ ALERT_CHANGES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+# The daily summary of the prices table.
+DAILY = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("day_low", PRICE),
+    T.StructField("day_high", PRICE),
+    T.StructField("day_open", PRICE),
+    T.StructField("day_close", PRICE),
+    T.StructField("day_volume", T.LongType()),
+    T.StructField("data_points", T.LongType()),
+])
+
+# What the indicator stream keeps: bars, the state of each session, and values.
+_SESSION = [T.StructField("symbol", T.StringType()), T.StructField("session_date", T.DateType())]
+_BAR_VERSION = [
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("c", PRICE),
+    T.StructField("v", T.LongType()),
+    T.StructField("o", PRICE),
+    T.StructField("h", PRICE),
+    T.StructField("l", PRICE),
+]
+INDICATOR_BARS = T.StructType([*_SESSION, *_BAR_VERSION])
+INDICATOR_SESSIONS = T.StructType([
+    *_SESSION,
+    T.StructField("n", T.LongType()),
+    T.StructField("cents", T.LongType()),
+    T.StructField("moves", T.ArrayType(T.LongType())),
+    *[T.StructField(f"s{span}", T.DoubleType()) for span in (9, 21, 50)],
+    T.StructField("newest", T.StructType(_BAR_VERSION)),
+])
+STREAM_INDICATORS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("indicator_type", T.StringType()),
+    T.StructField("period", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+# What tables of a store hold before anything is written to them.
+STORED_SCHEMAS = {"prices": PRICES, "indicators": INDICATORS, "outbox": OUTBOX, "alert_changes": ALERT_CHANGES,
+                  "live_alert_changes": ALERT_CHANGES, "daily": DAILY,
+                  "indicator_bars": INDICATOR_BARS, "indicator_sessions": INDICATOR_SESSIONS, "stream_indicators": STREAM_INDICATORS}
+
 PRICE_KEY = ["symbol", "ts"]
 INDICATOR_KEY = ["symbol", "ts", "indicator_type", "period"]
 PRICE_VALUES = ["o", "h", "l", "c", "v"]

@@ -23,14 +23,14 @@ from candela.functions import as_timestamp, utc_date
 from candela.operators import alerts as al
 from candela.operators import merge as mg
 from candela.operators.feed import valid_rows, validate_bars
-from candela.operators.indicators import compute_indicators
 from candela.operators.reads import quote_records
 from candela.plans.defaults import from_micros, time_span
 from candela.plans.jobs import open_store
-from candela.plans.store import TableStore, release
+from candela.plans.store import TableStore, release, stage
+from candela.schemas import ALERT_CHANGES
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_feed_stream, read_table
-from candela.streaming import state
+from candela.streaming import sessions, state
 
 INGEST_TRIGGER = {"processingTime": "5 minutes"}
 LIVE_TRIGGER = {"processingTime": "1 minute"}
@@ -79,32 +79,15 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, store: TableStore
 
 # ------------------------------------------------------------- indicators
 
-INDICATOR_TABLE = "stream_indicators"
-
-
 def start_indicator_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                            trigger: dict = INGEST_TRIGGER, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Session indicators over the landed feed, kept equal to the batch result over final bars.
 
-    Gates are retroactive and a revised bar changes every later EMA of its
-    session, so each micro-batch recomputes exactly the sessions it touched
-    (at most one trading day of bars each) and replaces their rows.
+    Read them with :func:`candela.streaming.sessions.current`.
     """
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        raw = batch_df.filter(F.col("bar_interval") == "1m")
-        batch, dates = state.fold_batch(store, raw, epoch_id, quarantine=False)
-        if batch is None:
-            return
-        sessions = mg.touched_sessions(batch)
-        fresh = compute_indicators(_touched_rows(state.versions(store, dates), sessions))
-        out = fresh
-        if store.exists(INDICATOR_TABLE):
-            kept = (store.read(INDICATOR_TABLE, dates).withColumn("session_date", utc_date("ts"))
-                    .join(sessions, ["symbol", "session_date"], "left_anti").drop("session_date"))
-            out = kept.unionByName(fresh)
-        store.replace_dates(INDICATOR_TABLE, out)
-        release(batch)
+        sessions.fold(store, batch_df.filter(F.col("bar_interval") == "1m"), epoch_id)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/indicators"), trigger, "candela_indicators")
@@ -141,83 +124,54 @@ def start_quote_stream(spark: SparkSession, landing_dir: str, store: TableStore,
 
 # ----------------------------------------------------------------- alerts
 
-STATE_TABLE = "alert_states"
-BOUNDS_TABLE = "alert_bounds"
-
-
-def _read_bounds(store: TableStore):
-    if not store.exists(BOUNDS_TABLE):
-        return None, None
-    row = store.read_plain(BOUNDS_TABLE).collect()
-    if not row:
-        return None, None
-    return from_micros(row[0]["lo_us"]), from_micros(row[0]["hi_us"])
-
-
-def _floor_minute(t: dt.datetime) -> dt.datetime:
-    return t.replace(second=0, microsecond=0)
-
-
-def _ceil_minute(t: dt.datetime) -> dt.datetime:
-    f = _floor_minute(t)
-    return f if f == t else f + dt.timedelta(minutes=1)
+CHANGE_TABLE = "live_alert_changes"
 
 
 def start_alert_stream(spark: SparkSession, landing_dir: str, rules: DataFrame, store: TableStore,
                        trigger: dict = LIVE_TRIGGER, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-minute close/volume alert states over the landed feed.
+    """Per-minute close/volume alert states over the landed feed, kept as their changes.
 
-    The stored grid holds every rule's state at every minute from the first
-    to the last final bar. A micro-batch changes states only from its
-    earliest bar on (and extends the grid when it brings newer bars), so that
-    suffix is recomputed, seeded with the state one tick before it. Changes
-    are the grid rows whose state differs from the previous tick's.
+    A micro-batch replaces only the changes that its bars can have an influence on; late bars are no
+    exception. The ends of look-backs are stored ahead of time and count once the feed has got there.
+    Read the result with :func:`alert_changes`.
     """
     active, max_lb = al.prepare_rules(al.active_rules(rules, al.PRICE_METRICS))
 
     def handle(batch_df: DataFrame, epoch_id: int) -> None:
-        raw = batch_df.filter(F.col("bar_interval") == "1m")
-        old_lo, old_hi = _read_bounds(store)
-        batch, dates = state.fold_batch(store, raw, epoch_id, quarantine=False)
+        batch, dates = state.fold_batch(store, batch_df.filter(F.col("bar_interval") == "1m"), epoch_id, quarantine=False)
         if batch is None:
             return
-        b_lo, b_hi = time_span(batch)
-        lo = b_lo if old_lo is None else min(old_lo, b_lo)
-        hi = b_hi if old_hi is None else max(old_hi, b_hi)
-        first_tick, last_tick = _ceil_minute(lo), _floor_minute(hi)
-        start = _ceil_minute(b_lo)
-        if old_hi is not None and _floor_minute(old_hi) < last_tick:
-            start = min(start, _floor_minute(old_hi) + dt.timedelta(minutes=1))
-        start = max(start, first_tick)
-        if start > last_tick:
-            release(batch)
-            return
-        seed = start - dt.timedelta(minutes=1) if start > first_tick else start
-        since = seed - dt.timedelta(seconds=max_lb)
-        days = [since.date() + dt.timedelta(days=k) for k in range((hi.date() - since.date()).days + 1)]
-        recent = state.versions(store, days).filter(
-            (F.col("ts") >= as_timestamp(since)) & (F.col("ts") <= as_timestamp(hi)))
-        series = al.rule_series(active, recent, None)
-        grid = al.state_grid(series, active, seed, last_tick).filter(F.col("tick") >= as_timestamp(start))
-        out = grid
-        start_date = start.date()
-        if store.exists(STATE_TABLE):
-            earlier = store.read(STATE_TABLE, [start_date]).filter(F.col("tick") < as_timestamp(start))
-            out = earlier.unionByName(grid)
-        store.replace_dates(STATE_TABLE, out, time_col="tick")
-        bounds = spark.createDataFrame(
-            [(int(lo.timestamp() * 1_000_000), int(hi.timestamp() * 1_000_000))], "lo_us long, hi_us long")
-        store.write_plain(BOUNDS_TABLE, bounds)
-        release(batch)
+        reach = dt.timedelta(seconds=max_lb + 120)
+        days = {d + dt.timedelta(days=k) for d in dates for k in range(-reach.days - 1, reach.days + 2)}
+        found, ticks = al.changes_around(batch, state.versions(store, sorted(days)), active)
+        found, ticks = stage(found, "alert-changes"), stage(ticks, "alert-ticks")
+        tick_s = F.unix_seconds("tick")
+        kept = store.read(CHANGE_TABLE, sorted(days)).join(ticks, "rule_id", "left").groupBy(*ALERT_CHANGES.names).agg(
+            F.max(F.coalesce(tick_s.between(F.col("first_s"), F.col("last_s")), F.lit(False))).alias("again")).filter(~F.col("again")).drop("again")
+        old = store.version(CHANGE_TABLE)
+        bounds = [t for t in (*time_span(batch), *map(from_micros, old.notes.values() if old else ())) if t is not None]
+        span = {name: int(t.timestamp() * 1_000_000) for name, t in (("from", min(bounds)), ("to", max(bounds)))}
+        store.replace_dates(CHANGE_TABLE, kept.unionByName(found), time_col="tick", dates=sorted(days), notes=span)
+        release(batch, found, ticks)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/alerts"), trigger, "candela_alerts")
 
 
-def alert_changes(store: TableStore) -> DataFrame:
-    """State changes recorded by the alert stream."""
-    return al.changes(store.read(STATE_TABLE))
+def alert_changes(store: TableStore, rules: DataFrame) -> DataFrame:
+    """State changes from the first to the last minute of the feed so far; before it, all rules were normal."""
+    stored = store.version(CHANGE_TABLE)
+    if stored is None:
+        return store.read(CHANGE_TABLE)
+    first, last = (as_timestamp(from_micros(stored.notes[k])) for k in ("from", "to"))
+    first = F.timestamp_seconds(F.ceil(F.unix_micros(first) / 60_000_000) * 60)
+    found = store.read(CHANGE_TABLE).filter((F.col("tick") >= first) & (F.col("tick") <= last))
+    opening = found.filter(F.col("tick") == first)
+    silent = al.active_rules(rules, al.PRICE_METRICS).join(opening, "rule_id", "left_anti").filter(first <= last).select(
+        "rule_id", first.alias("tick"), F.lit("normal").alias("from_state"), F.lit("no_data").alias("to_state"), F.lit(None).cast("double").alias("value"))
+    found = found.withColumn("from_state", F.when(F.col("tick") == first, "normal").otherwise(F.col("from_state")))
+    return found.filter(F.col("from_state") != F.col("to_state")).unionByName(silent)
 
 
 # ------------------------------------------------- jobs over a data folder
@@ -240,10 +194,7 @@ def stream_indicators(spark: SparkSession, data_dir: str, store_root: str | None
     configure(spark)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-indicators"))
     _catch_up(start_indicator_stream(spark, data_dir, store, CATCH_UP, FEED_FILES))
-    if not store.exists(INDICATOR_TABLE):
-        return spark.createDataFrame([], "symbol string, ts timestamp, indicator_type string, period int, "
-                                         "value double")
-    return store.read(INDICATOR_TABLE).select("symbol", "ts", "indicator_type", "period", "value")
+    return sessions.current(store)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -258,4 +209,4 @@ def stream_alerts(spark: SparkSession, data_dir: str, store_root: str | None = N
     store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-alerts"))
     rules = read_table(spark, data_dir, "alert_rules")
     _catch_up(start_alert_stream(spark, data_dir, rules, store, CATCH_UP, FEED_FILES))
-    return alert_changes(store)
+    return alert_changes(store, rules)

@@ -77,18 +77,14 @@ def test_store_integrity(spark):
 
 def test_store_rewrites_only_touched_dates(spark, scratch):
     store = TableStore(spark, scratch)
-    day1 = [("A", at(0), 1, 1, 1, 1, 1), ("A", at(0, day=1), 2, 2, 2, 2, 2)]
-    store.write_all("prices", prices_df(spark, day1), stage=False)
-    import glob
-    import os
-    untouched = glob.glob(os.path.join(scratch, "prices", f"ts_date={at(0, day=1).date()}", "*.parquet"))
-    before = {p: os.path.getmtime(p) for p in untouched}
+    first = store.write_all("prices", prices_df(spark, [("A", at(0), 1, 1, 1, 1, 1), ("A", at(0, day=1), 2, 2, 2, 2, 2)]))
     batch = prices_df(spark, [("A", at(0), 9, 9, 9, 9, 9)]).drop("created_at", "updated_at")
-    dates = [at(0).date()]
-    store.replace_dates("prices", mg.merge_prices(store.read("prices", dates), batch, RUN))
-    after = {p: os.path.getmtime(p) for p in untouched if os.path.exists(p)}
-    assert after == before
-    got = {r["ts"]: float(r["c"]) for r in store.read("prices").collect()}
-    assert got == {at(0).replace(tzinfo=None): 9.0, at(0, day=1).replace(tzinfo=None): 2.0}
-    plan = store.read("prices", dates).filter(F.col("symbol") == "A")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ts_date" in plan
+    today, tomorrow = at(0).date().isoformat(), at(0, day=1).date().isoformat()
+    second = store.replace_dates("prices", mg.merge_prices(store.read("prices", [today]), batch, RUN))
+    assert second.dates[tomorrow] == first.dates[tomorrow] and second.dates[today] != first.dates[today]
+    assert store.changed_dates("prices", first.number) == [today]
+    closes = lambda **which: {r["ts"]: float(r["c"]) for r in store.read("prices", **which).collect()}
+    assert closes() == {at(0).replace(tzinfo=None): 9.0, at(0, day=1).replace(tzinfo=None): 2.0}
+    assert closes(version=first.number)[at(0).replace(tzinfo=None)] == 1.0
+    assert closes(dates=[tomorrow]) == {at(0, day=1).replace(tzinfo=None): 2.0}
+    assert all(today in f for f in store.read("prices", [today]).inputFiles())

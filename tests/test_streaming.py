@@ -1,5 +1,6 @@
 """Streams end equal to their batch twins, however the feed is cut and across a restart."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -18,6 +19,8 @@ from candela.plans.jobs import open_store
 from candela.plans.store import TableStore
 from candela.sources import read_table
 from candela.streaming import jobs as sj
+from candela.streaming import sessions
+from helpers import at, feed_df, rules_df
 
 
 def _land(source_dir, files=6, seed=0):
@@ -77,9 +80,7 @@ def test_indicator_stream_any_cut_equals_batch(spark, sf0001, batch_finals):
         _publish(folder, paths)
         store = TableStore(spark, tempfile.mkdtemp(prefix="candela-si-"))
         _run(sj.start_indicator_stream(spark, folder, store, sj.CATCH_UP, max_files_per_trigger=cut))
-        got = (oracle.spark_rows(store.read(sj.INDICATOR_TABLE).select("symbol", "ts", "indicator_type",
-                                                                      "period", "value"))
-               if store.exists(sj.INDICATOR_TABLE) else [])
+        got = oracle.spark_rows(sessions.current(store))
         assert not oracle.diff(got, want)
 
 
@@ -105,5 +106,21 @@ def test_alert_stream_restart_equals_batch_replay(spark, sf0001, batch_finals):
     _run(sj.start_alert_stream(spark, folder, rules, store, sj.CATCH_UP, max_files_per_trigger=1))
     _publish(folder, paths[2:])
     _run(sj.start_alert_stream(spark, folder, rules, store, sj.CATCH_UP, max_files_per_trigger=2))
-    got = oracle.spark_rows(sj.alert_changes(store))
+    got = oracle.spark_rows(sj.alert_changes(store, rules))
     assert not oracle.diff(got, want)
+
+
+def test_alerts_of_bars_off_the_minute_and_of_no_bars(spark, scratch):
+    # Made-up bars: one between two minutes, then a late one, a day's gap and a repeated response.
+    rules = rules_df(spark, [("up", "up", "A", "close", None, "gt", 10.0, 120, None, False), ("b", "b", "B", "volume", None, "lt", 5.0, 60, None, False)])
+    text = lambda s: (at(0) + dt.timedelta(seconds=s)).strftime("%Y-%m-%d %H:%M:%S+00:00")
+    bar = lambda s, c, arrived: (arrived, "A", text(s), c, c, c, c, 1, at(arrived))
+    parts = [[], [bar(30, 11.0, 1)], [bar(600, 9.0, 20), bar(-200, 12.0, 21)], [bar(86_400, 11.0, 22), bar(30, 11.0, 1)], [bar(630, 13.0, 23)]]
+    store, done = TableStore(spark, f"{scratch}/store"), []
+    for k, part in enumerate(parts):
+        feed_df(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+        _run(sj.start_alert_stream(spark, f"{scratch}/landed", rules, store, sj.CATCH_UP))
+        done += part
+        finals = fd.final_bars(feed_df(spark, done))
+        want = al.feed_alert_transitions(rules, finals, *time_span(finals)) if done else rules.limit(0)
+        assert not oracle.diff(oracle.spark_rows(sj.alert_changes(store, rules)), oracle.spark_rows(want)), k
