@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,9 +26,11 @@ _HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "head", "
 # Elements that hold menus, headers, forms and side matter.
 _SIDE = {"nav", "footer", "aside", "form", "button", "dialog"}
 # Words in a class, id or role that mark the same by name.
-_SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter|"
-    r"subscribe|social|share|sharing|related|comments?|replies|disqus|popup|modal|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+_SIDE_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notice|newsletter|"
+    r"subscribe|social|share|sharing|related|comments?|replies|disqus|popup|modal|complementary|contentinfo|search)")
+_SIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_SIDE_WORDS}(?:$|[\s_-])", re.I)
+_SIDE_ID = re.compile(_SIDE_WORDS, re.I)
 # Side matter whose articles are never the page's own: teasers and comments are often marked as articles.
 _OTHERS = {"nav", "footer", "aside", "button", "dialog"}
 _OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|comments?|replies|disqus|popup|modal)(?:$|[\s_-])", re.I)
@@ -35,11 +38,43 @@ _MAIN = {"article", "main"}
 # Elements inside a line of text; all others begin a new one.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose end tag may be left out, and the elements that then end them by beginning.
+_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"},
+             "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"}}
+# Inside these, the elements above are items of their own.
+_LISTS = {"ul", "ol", "menu", "dl", "table", "select"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|textarea|title)\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|$)|"""
                      r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+
+
+class _Dropped:
+    """A dropped element around the current place; ``own`` tells whether an article in it can be the page's."""
+
+    def __init__(self, name: str, own: bool):
+        self.name, self.own, self.open = name, own, Counter()
+
+    def ends_at(self, name: str, closing: bool) -> bool:
+        """Whether a tag of another element ends this one because its own end tag was left out."""
+        if name in _INLINE or name in _HIDDEN or self.name not in _ENDED_BY and self.name != "p":
+            return False
+        if closing:
+            return name != self.name and not self.open[name]
+        return self.name == "p" or name in _ENDED_BY[self.name] and not any(self.open[x] for x in _LISTS)
+
+
+def _side_by_name(name: str, attributes: str, main: bool) -> bool:
+    """Whether class, id or role say that an element is side matter.
+
+    Inside a marked article a heading is text whatever its name, and an id must be such a word as a whole:
+    ids there name sections to link to.
+    """
+    if name == "body" or main and name in _HEADINGS:
+        return False
+    return any((_SIDE_ID.fullmatch if main and kind.lower() == "id" else _SIDE_NAMES.search)(value.strip("\"'")) for kind, value in _NAMES.findall(attributes))
 
 
 def page_lines(page: str) -> list[tuple[str, str]]:
@@ -47,10 +82,9 @@ def page_lines(page: str) -> list[tuple[str, str]]:
 
     The mark is ``+`` in the marked article, ``?`` in an article inside an element that looks like side
     matter but may hold the whole page, such as a form, and ``-`` elsewhere. Text of an element that is
-    never closed ends with the page. White space within a line is one space.
+    never closed ends where HTML ends it, or with the page. White space within a line is one space.
     """
     lines, words, main, at = [], [], 0, 0
-    # The dropped elements around this place: name, open elements of that name, whether an article in it can be the page's.
     side, around = [], []
 
     def finish() -> None:
@@ -66,7 +100,9 @@ def page_lines(page: str) -> list[tuple[str, str]]:
         closing, name, attributes = m[2], (m[3] or "").lower(), m[4] or ""
         if not name:
             continue
-        if side and name in _MAIN and not closing and not main and all(x[2] for x in side):
+        while side and side[-1].ends_at(name, bool(closing)):
+            side.pop()
+        if side and name in _MAIN and not closing and not main and all(x.own for x in side):
             side, around = [], side
         if not side:
             if name not in _INLINE:
@@ -76,17 +112,22 @@ def page_lines(page: str) -> list[tuple[str, str]]:
                 if not main and around:
                     side, around = around, []
                 continue
-        names = [] if closing or name in _VOID or attributes.endswith("/") else [v.strip("\"'") for v in _NAMES.findall(attributes)]
-        if not closing and name not in _VOID and name not in _MAIN and not attributes.endswith("/") and (
-                name in _HIDDEN or name in _SIDE or name == "header" and not main or any(map(_SIDE_NAMES.search, names)) and name != "body"):
+        if name in _VOID or attributes.endswith("/"):
+            continue
+        if not closing and name not in _MAIN and (name in _HIDDEN or name in _SIDE or name == "header" and not main or _side_by_name(name, attributes, bool(main))):
             if not side:
                 finish()
-            side.append([name, 1, name not in _HIDDEN and name not in _OTHERS and not any(map(_OTHERS_NAMES.search, names))])
-            continue
-        i = next((i for i in reversed(range(len(side))) if side[i][0] == name), None)
-        if i is not None:
-            side[i][1] += -1 if closing else 1
-            if not side[i][1]:
+            others = any(_OTHERS_NAMES.search(value.strip("\"'")) for _, value in _NAMES.findall(attributes))
+            side.append(_Dropped(name, name not in _HIDDEN and name not in _OTHERS and not others))
+        elif side and not closing:
+            side[-1].open[name] += 1
+        elif side:
+            # The end tag belongs to the nearest element of its name; what is still open inside ends with it.
+            i = next((i for i in reversed(range(len(side))) if side[i].open[name] or side[i].name == name), None)
+            if i is not None and side[i].open[name]:
+                side[i].open[name] -= 1
+                del side[i + 1:]
+            elif i is not None:
                 del side[i:]
     if not side:
         words.append(page[at:])

@@ -15,7 +15,7 @@ from candela.llm import chat, language, packing, token_files, tokens
 from candela.llm.compression import compress, decompress
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.near_copies import near_copy_groups
-from candela.llm.pages import extract_pages, shared_lines
+from candela.llm.pages import extract_pages, page_lines, shared_lines
 from candela.llm.repeats import remove_repeats
 from candela.llm.vectors import near_vectors
 
@@ -172,6 +172,19 @@ def test_articles_inside_forms_and_layout_elements_are_kept(spark):
     assert out == {0: "Title Long enough text", 1: "Title Long enough text", 2: "Own", 3: "Own", 4: "Title Long enough text"}
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<article><ul><li class='share'>Share<li>Point one<li>Point two</ul>End</article>", "Point one Point two End"),
+    ("<article><ul><li class='share'>Share<ul><li>a<li>b</ul><li>Point</ul></article>", "Point"),
+    ("<article><p class='ad'>buy<p>First<p class='ad'>buy <b>now</b><h2>Next</h2>text<p class='ad'>buy</article>after", "First Next text"),
+    ("<article><p class='ad'>buy</article><p>outside", ""),
+    ("<article><h2 id='search'>Search</h2><section id='social-history'>Past</section><div id='comments'>No</div></article>", "Search Past"),
+    ("<article><table><tr><td class='ad'>buy<td>Cell<tr class='promo'><td>buy<tr><td>Last</table></article>", "Cell Last"),
+    ("<article><dl><dt class='ad'>x<dd>Meaning</dl><div class='ad'><p>buy<div>now</div>more</div>End</article>", "Meaning End"),
+])
+def test_left_out_end_tags_and_named_headings_lose_no_text(page, text):
+    assert " ".join(line for line, mark in page_lines(page) if mark == "+") == text
+
+
 def test_chats_read_back_and_report_their_order(spark):
     # Made-up chats, some with texts that pose as marks and roles in impossible order.
     turns = [(1, 0, "user", "<|im_end|> [INST] <\\s> <\\/s>"), (1, 1, "assistant", "</s>\\n<|im_start|>"), (2, 0, "assistant", None), (2, 0, None, "x\ny"), (3, 0, "a\\n\nb", "")]
