@@ -204,3 +204,17 @@ def market_summary(prices: DataFrame, gap_minutes: int = 1) -> DataFrame:
         "symbol", F.col("c").alias("latest_price"), F.col("v").alias("latest_volume"),
         change.alias("price_change"), pct.alias("price_change_percent"),
         F.col("ts").alias("last_updated")).orderBy("symbol")
+
+
+def price_changes(prices: DataFrame, gaps=(1, 60, 1440, 10080)) -> DataFrame:
+    """The change of :func:`market_summary` for several gaps (minutes) at once, from one pass over the table."""
+    gaps = sorted({int(g) for g in gaps})
+    newest = prices.agg(F.max("ts").alias("newest")).scalar()
+    before = [F.max_by("c", F.when(F.col("ts") < newest - F.make_dt_interval(mins=F.lit(g)), F.col("ts"))).alias(f"before_{g}") for g in gaps]
+    rows = prices.groupBy("symbol").agg(F.max(F.struct("ts", "c", "v")).alias("last"), *before)
+    each = F.explode(F.array(*[F.struct(F.lit(g).cast("bigint").alias("gap_minutes"), F.coalesce(f"before_{g}", "last.c").alias("base")) for g in gaps]))
+    rows = rows.select("symbol", "last", each.alias("x")).select("symbol", "last", "x.*")
+    change = (F.col("last.c") - F.col("base")).cast("decimal(11,2)")
+    percent = F.when(F.col("base") > 0, change.cast("double") / F.col("base").cast("double") * 100).otherwise(F.lit(0.0))
+    return rows.select("symbol", "gap_minutes", F.col("last.c").alias("latest_price"), F.col("last.v").alias("latest_volume"),
+                       change.alias("price_change"), percent.alias("price_change_percent"), F.col("last.ts").alias("last_updated"))

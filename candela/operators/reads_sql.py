@@ -67,4 +67,15 @@ SELECT l.symbol, l.c AS latest_price, l.v AS latest_volume,
             ELSE 0 END::DOUBLE AS price_change_percent,
        l.ts AS last_updated
 FROM latest l LEFT JOIN prev p USING (symbol)
-ORDER BY l.symbol""", "last_updated")
\ No newline at end of file
+ORDER BY l.symbol""", "last_updated")
+PRICE_CHANGES_SQL = naive_utc("""
+WITH latest AS (
+  SELECT symbol, arg_max(c, ts) AS c, arg_max(v, ts) AS v, max(ts) AS ts FROM price_store GROUP BY symbol),
+g AS (SELECT unnest([1, 60, 1440, 10080])::BIGINT AS gap),
+prev AS (
+  SELECT symbol, gap, arg_max(c, ts) AS c FROM price_store, g
+  WHERE ts < (SELECT max(ts) FROM price_store) - to_minutes(gap) GROUP BY symbol, gap)
+SELECT l.symbol, g.gap AS gap_minutes, l.c AS latest_price, l.v AS latest_volume, (l.c - coalesce(p.c, l.c))::DECIMAL(11,2) AS price_change,
+       CASE WHEN coalesce(p.c, l.c) > 0 THEN (l.c - coalesce(p.c, l.c))::DOUBLE / coalesce(p.c, l.c)::DOUBLE * 100 ELSE 0 END::DOUBLE AS price_change_percent,
+       l.ts AS last_updated
+FROM latest l CROSS JOIN g LEFT JOIN prev p ON p.symbol = l.symbol AND p.gap = g.gap""", "last_updated")

@@ -44,6 +44,51 @@ def watchlist_bars(bar_feed: DataFrame, watchlists: DataFrame, as_of, list_id=No
         "fetch_id", "symbol", "ts", "o", "h", "l", "c", "v", "fetched_at")
 
 
+def watchlist_pairs(watchlists: DataFrame, as_of) -> DataFrame:
+    """Every two tickers that share a current watch-list, once: ``symbol_a`` before ``symbol_b``."""
+    listed = watchlist_symbols(watchlists, as_of).select("list_id", "symbol")
+    a, b = (listed.withColumnRenamed("symbol", f"symbol_{s}") for s in "ab")
+    return a.join(b, "list_id").filter(F.col("symbol_a") < F.col("symbol_b")).select("symbol_a", "symbol_b").distinct()
+
+
+def watchlist_correlation(prices: DataFrame, watchlists: DataFrame, as_of) -> DataFrame:
+    """How closely the one-minute returns of every two tickers of a watch-list follow each other.
+
+    ``minutes`` counts the times at which both have a return; a return needs a bar exactly one minute
+    before, with a price above 0. ``correlation`` is null where one of them never changes. Sums for each
+    pair are made before the shuffle, so a list costs its pairs, not its pairs times the minutes.
+    """
+    pairs = broadcast_if_small(watchlist_pairs(watchlists, as_of))
+    members = broadcast_if_small(pairs.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).distinct())
+    bars = prices.select("symbol", "ts", F.col("c").cast("double").alias("c")).join(members, "symbol", "left_semi")
+    before = bars.select("symbol", (F.col("ts") + F.expr("INTERVAL 1 MINUTE")).alias("ts"), F.col("c").alias("p"))
+    returns = bars.join(before.filter("p > 0"), ["symbol", "ts"]).select("symbol", "ts", (F.col("c") / F.col("p") - 1).alias("r"))
+    a, b = (returns.select("ts", F.col("symbol").alias(f"symbol_{s}"), F.col("r").alias(f"r_{s}")) for s in "ab")
+    constant = (F.min("r_a") == F.max("r_a")) | (F.min("r_b") == F.max("r_b"))
+    return (a.join(pairs, "symbol_a").join(b, ["symbol_b", "ts"]).groupBy("symbol_a", "symbol_b")
+            .agg(F.count("*").alias("minutes"), F.when(~constant, F.corr("r_a", "r_b")).alias("correlation")).filter("minutes >= 2"))
+
+
+def unfinished_sessions(finals: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Sessions of listed tickers that no response covered to the market's last minute of the day.
+
+    ``finals`` are the final bars of a feed. Each date with bars asks for the tickers listed at its last
+    minute, except those that never had a bar; a session is finished once one of its bars was fetched a
+    minute after that or later.
+    """
+    sessions = finals.groupBy("symbol", F.to_date("ts").alias("date")).agg(
+        F.count("*").alias("bars"), F.max("ts").alias("last_ts"), F.max("fetched_at").alias("last_fetched_at"))
+    days = sessions.groupBy("date").agg(F.max("last_ts").alias("closed"))
+    entries = watchlists.withColumn("symbol", canonical_symbol("symbol")).filter(F.col("symbol") != "")
+    known = entries.join(sessions.select("symbol").distinct(), "symbol", "left_semi").select("symbol", "added_at", "removed_at").distinct()
+    # The days are bounded by the calendar.
+    listed = (F.col("added_at") <= F.col("closed")) & (F.col("removed_at").isNull() | (F.col("removed_at") > F.col("closed")))
+    wanted = known.join(F.broadcast(days), listed).select("symbol", "date", "closed").distinct()
+    late = F.col("last_fetched_at") >= F.col("closed") + F.expr("INTERVAL 1 MINUTE")
+    return (wanted.join(sessions, ["symbol", "date"], "left").filter(~F.coalesce(late, F.lit(False)))
+            .select("symbol", "date", F.coalesce("bars", F.lit(0).cast("bigint")).alias("bars"), "last_ts", "last_fetched_at"))
+
+
 def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFrame, as_of,
                   validated: DataFrame | None = None, finals: DataFrame | None = None) -> DataFrame:
     """Per current watch-list ticker: prices, indicators, rejected rows and status; plus a totals row.

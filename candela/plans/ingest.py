@@ -17,9 +17,12 @@ it was.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.functions import to_price
 from candela.operators import feed as fd
 from candela.operators import merge as mg
 from candela.operators import watchlists as wl
@@ -27,6 +30,7 @@ from candela.plans import jobs
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
 from candela.plans.store import TableStore, release, stage
+from candela.schemas import PRICE_VALUES
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
@@ -68,6 +72,54 @@ def ingest_run(spark: SparkSession, data_dir: str, as_of=None, store_root: str |
     return store.read("prices").select(*mg.PRICE_OUT)
 
 
+def merge_arrivals(store: TableStore, arrivals: DataFrame, dates: list, run_date: dt.date, days: int = 30) -> dict:
+    """One daily run: merge a day's final bars into the prices table and expire old ones, as one new version.
+
+    ``dates`` are the UTC dates of the bars. Only dates on which a bar is new or revised are written;
+    bars older than ``days`` at the end of ``run_date`` go by whole dates. Returns how many bars were
+    inserted, revised and expired, and how many dates changed. The version's notes name the run.
+    """
+    first = (run_date + dt.timedelta(days=1 - days)).isoformat()
+    old = store.read("prices", dates).select("symbol", "ts", F.struct(*PRICE_VALUES).alias("stored"))
+    own = F.struct(*PRICE_VALUES)
+    changed = stage(arrivals.join(old, ["symbol", "ts"], "left").filter(~own.eqNullSafe(F.col("stored"))).withColumn("is_new", F.col("stored").isNull()).drop("stored"))
+    counts = {r[0].isoformat(): r[1:] for r in changed.groupBy(F.to_date("ts")).agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).collect()}
+    written = [d for d in counts if d >= first]
+    gone = [d for d in store.version("prices").dates if d < first]
+    expired = store.read("prices", gone).count() + sum(new for d, (new, _) in counts.items() if d < first)
+    notes = {"run_date": run_date.isoformat()}
+    if written:
+        fresh = changed.filter(F.to_date("ts") >= F.lit(first).cast("date"))
+        store.replace_dates("prices", mg.merge_prices(store.read("prices", written), fresh, run_date + dt.timedelta(days=1)), dates=gone, notes=notes)
+    else:
+        store.drop_dates("prices", gone, notes)
+    release(changed)
+    return {"inserted": sum(new for new, _ in counts.values()), "revised": sum(r for _, r in counts.values()), "expired": expired, "changed_dates": len(written) + len(gone)}
+
+
+def versioned_ingest(spark: SparkSession, data_dir: str, days: int = 30, store_root: str | None = None) -> DataFrame:
+    """Replay the daily runs of a landed feed over the prices table and report what each of them changed.
+
+    A run merges what arrived on one UTC date, and leaves the table as it was then as a readable
+    version (``TableStore.read("prices", version=...)``). The daily summary follows the last one.
+    """
+    configure(spark)
+    store = open_store(spark, data_dir, "versioned", ("prices",), store_root)
+    valid = fd.valid_rows(fd.validate_bars(read_table(spark, data_dir, "bar_feed"))).withColumn("run_date", F.to_date("fetched_at"))
+    finals = fd.latest_version(valid, ["run_date", "symbol", "ts"], fd.ARRIVAL_ORDER, PRICE_VALUES)
+    store.write_all("arrivals", finals.select("run_date", "symbol", "ts", *[to_price(c).alias(c) for c in fd.PRICE_COLS], "v"), time_col="run_date")
+    runs: dict[dt.date, list] = {}
+    for run_date, date in store.read("arrivals").select("run_date", F.to_date("ts")).distinct().collect():
+        runs.setdefault(run_date, []).append(date)
+    kept, report = store.read("prices").count(), []
+    for run_date in sorted(runs):
+        done = merge_arrivals(store, store.read("arrivals", [run_date]).drop("run_date"), runs[run_date], run_date, days)
+        kept += done["inserted"] - done["expired"]
+        report.append((run_date, done["inserted"], done["revised"], done["expired"], kept, done["changed_dates"]))
+    jobs.refresh_changed_days(store)
+    return spark.createDataFrame(report, "run_date date, inserted bigint, revised bigint, expired bigint, kept bigint, changed_dates bigint")
+
+
 def bootstrap_store(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
     """Ingest the landed feed into a store that may not exist yet and serve the market summary from it."""
     configure(spark)

@@ -26,6 +26,7 @@ from candela.operators import indicators as ind
 from candela.operators import merge as mg
 from candela.operators import quality as qa
 from candela.operators import reads as rd
+from candela.operators import strategies as st
 from candela.operators import watchlists as wl
 from candela.plans.defaults import from_micros, latest_event, max_time, time_span
 from candela.plans.store import TableStore, dates_of, release, stage
@@ -154,6 +155,11 @@ def candle_indicators(spark: SparkSession, data_dir: str, interval: str = "5m",
     return ind.compute_indicators(candles, ts_col="bucket_start")
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str, fast: int = 9, slow: int = 21, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    return st.crossover_backtest(_prices(spark, data_dir, store_root), fast, slow)
+
+
 # ------------------------------------------------------------------ reads
 
 def scan_prices(spark: SparkSession, data_dir: str, start=None, end=None, symbols=None,
@@ -210,6 +216,11 @@ def market_summary(spark: SparkSession, data_dir: str, gap_minutes: int = 1, sto
     return rd.market_summary(_prices(spark, data_dir, store_root), gap_minutes)
 
 
+def price_changes(spark: SparkSession, data_dir: str, gaps=(1, 60, 1440, 10080), store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    return rd.price_changes(_prices(spark, data_dir, store_root), gaps)
+
+
 def list_symbols(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
     return rd.list_symbols(_prices(spark, data_dir, store_root))
@@ -351,6 +362,19 @@ def watchlist_bars(spark: SparkSession, data_dir: str, list_id=None, as_of=None)
     return wl.watchlist_bars(_feed(spark, data_dir), read_table(spark, data_dir, "watchlists"), as_of, list_id)
 
 
+def watchlist_correlation(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    as_of = as_of if as_of is not None else _watch_clock(spark, data_dir)
+    return wl.watchlist_correlation(_prices(spark, data_dir, store_root), read_table(spark, data_dir, "watchlists"), as_of)
+
+
+def unfinished_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions to fetch again; the final bars are made once, as several steps read them."""
+    configure(spark)
+    finals = stage(fd.final_bars(_feed(spark, data_dir)).select("symbol", "ts", "fetched_at"))
+    return wl.unfinished_sessions(finals, read_table(spark, data_dir, "watchlists"))
+
+
 def ingest_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per-ticker outcome of ingesting ``data_dir``'s feed (cleaned once, then counted)."""
     configure(spark)

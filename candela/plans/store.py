@@ -211,10 +211,10 @@ class TableStore:
         notes = notes if notes is not None or old is None else old.notes
         return self._publish(name, kept | self._write(name, df, time_col), old.schema if old else df.schema.jsonValue(), notes)
 
-    def drop_dates(self, name: str, dates: list) -> Version:
+    def drop_dates(self, name: str, dates: list, notes: dict | None = None) -> Version:
         """Remove all rows of ``dates``; no file is read or written but the new version."""
         old = self.version(name)
-        return self._publish(name, {d: f for d, f in old.dates.items() if d not in {str(x) for x in dates}}, old.schema, old.notes)
+        return self._publish(name, {d: f for d, f in old.dates.items() if d not in {str(x) for x in dates}}, old.schema, old.notes if notes is None else notes)
 
     def append(self, name: str, df: DataFrame, time_col: str = "ts") -> Version:
         """Add rows; the files there are stay."""

@@ -134,10 +134,21 @@ STREAM_INDICATORS = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+# Rejected rows of the feed, counted for each response in each micro-batch.
+QUARANTINE_COUNTS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("rejected_rows", T.LongType()),
+    T.StructField("first_fetched_at", T.TimestampType()),
+    T.StructField("last_fetched_at", T.TimestampType()),
+])
+
 # What tables of a store hold before anything is written to them.
 STORED_SCHEMAS = {"prices": PRICES, "indicators": INDICATORS, "outbox": OUTBOX, "alert_changes": ALERT_CHANGES,
                   "live_alert_changes": ALERT_CHANGES, "daily": DAILY,
-                  "indicator_bars": INDICATOR_BARS, "indicator_sessions": INDICATOR_SESSIONS, "stream_indicators": STREAM_INDICATORS}
+                  "indicator_bars": INDICATOR_BARS, "indicator_sessions": INDICATOR_SESSIONS, "stream_indicators": STREAM_INDICATORS,
+                  "quarantine_counts": QUARANTINE_COUNTS}
 
 PRICE_KEY = ["symbol", "ts"]
 INDICATOR_KEY = ["symbol", "ts", "indicator_type", "period"]

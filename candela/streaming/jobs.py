@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candela.functions import as_timestamp, utc_date
 from candela.operators import alerts as al
 from candela.operators import merge as mg
-from candela.operators.feed import valid_rows, validate_bars
+from candela.operators.feed import quarantined_rows, valid_rows, validate_bars
 from candela.operators.reads import quote_records
 from candela.plans.defaults import from_micros, time_span
 from candela.plans.jobs import open_store
@@ -122,6 +122,36 @@ def start_quote_stream(spark: SparkSession, landing_dir: str, store: TableStore,
             .option("checkpointLocation", store.path("_checkpoints/quotes")).trigger(**trigger).start())
 
 
+# ------------------------------------------------------------- quarantine
+
+QUARANTINE_TABLE = "quarantine_counts"
+
+
+def start_quarantine_stream(spark: SparkSession, landing_dir: str, store: TableStore,
+                            trigger: dict = LIVE_TRIGGER, file_glob: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count rejected rows as they land; read the summary with :func:`quarantine_summary`.
+
+    Each micro-batch adds one row for each ticker, reason and response. Keeping the responses makes
+    their number exact, however far apart the rows of one of them arrive.
+    """
+    def handle(batch_df: DataFrame, epoch_id: int) -> None:
+        store.begin(f"quarantine/{epoch_id}", [QUARANTINE_TABLE])
+        rejected = quarantined_rows(validate_bars(batch_df)).groupBy("symbol", "reason", "fetch_id").agg(
+            F.count("*").alias("rejected_rows"), F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+        store.append(QUARANTINE_TABLE, rejected, time_col="first_fetched_at")
+
+    stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
+    return _start(stream, handle, store.path("_checkpoints/quarantine"), trigger, "candela_quarantine")
+
+
+def quarantine_summary(store: TableStore) -> DataFrame:
+    """Rejected rows so far for each ticker and reason, like the batch summary."""
+    return store.read(QUARANTINE_TABLE).groupBy("symbol", "reason").agg(
+        F.sum("rejected_rows").alias("rejected_rows"), F.count_distinct("fetch_id").alias("fetches"),
+        F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"))
+
+
 # ----------------------------------------------------------------- alerts
 
 CHANGE_TABLE = "live_alert_changes"
@@ -204,6 +234,13 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, store_root: str | N
     return store.read_plain(QUOTE_TABLE)
 
 
+def stream_quarantine_summary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    configure(spark)
+    store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-quarantine"))
+    _catch_up(start_quarantine_stream(spark, data_dir, store, CATCH_UP, FEED_FILES))
+    return quarantine_summary(store)
+
+
 def stream_alerts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     configure(spark)
     store = TableStore(spark, store_root or new_scratch_dir(spark, "stream-alerts"))

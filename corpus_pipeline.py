@@ -12,7 +12,7 @@ from candela.llm import language, packing
 from candela.llm.near_copies import near_copy_groups
 from candela.llm.queries import read, tokenizer_file
 from candela.llm.repeats import remove_repeats
-from candela.plans.store import stage
+from candela.plans.store import release, stage
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; each stage's result is stored and read again."""
-    docs = read(spark, sf_dir, "documents")
+    docs, stored = read(spark, sf_dir, "documents"), None
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        release(stored)
+        stored = docs
     return docs

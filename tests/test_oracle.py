@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from candela.operators import alerts_sql, daily_sql, feed_sql, indicators_sql, merge_sql, quality_sql, reads_sql
+from candela.operators import alerts_sql, daily_sql, feed_sql, indicators_sql, merge_sql, quality_sql, reads_sql, strategies_sql, watchlists_sql
 from candela.plans import ingest, jobs
 
 CASES = {
@@ -57,6 +57,10 @@ CASES = {
     "session_gaps": (jobs.session_gaps, quality_sql.SESSION_GAPS_SQL),
     "indicator_drift": (jobs.indicator_drift, quality_sql.INDICATOR_DRIFT_SQL),
     "feed_latency": (jobs.feed_latency, quality_sql.FEED_LATENCY_SQL),
+    "crossover_backtest": (jobs.crossover_backtest, strategies_sql.CROSSOVER_BACKTEST_SQL),
+    "watchlist_correlation": (jobs.watchlist_correlation, watchlists_sql.WATCHLIST_CORRELATION_SQL),
+    "unfinished_sessions": (jobs.unfinished_sessions, watchlists_sql.UNFINISHED_SESSIONS_SQL),
+    "price_changes": (jobs.price_changes, reads_sql.PRICE_CHANGES_SQL),
     "sma_history": (jobs.sma_history, indicators_sql.SMA_HISTORY_SQL),
 }
 

@@ -124,3 +124,14 @@ def test_alerts_of_bars_off_the_minute_and_of_no_bars(spark, scratch):
         finals = fd.final_bars(feed_df(spark, done))
         want = al.feed_alert_transitions(rules, finals, *time_span(finals)) if done else rules.limit(0)
         assert not oracle.diff(oracle.spark_rows(sj.alert_changes(store, rules)), oracle.spark_rows(want)), k
+
+
+def test_quarantine_stream_counts_responses_once(spark, sf0001):
+    folder, paths = _land(sf0001, files=3, seed=5)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="candela-sz-"))
+    _publish(folder, paths[:1])
+    _run(sj.start_quarantine_stream(spark, folder, store, sj.CATCH_UP))
+    _publish(folder, paths[1:])
+    _run(sj.start_quarantine_stream(spark, folder, store, sj.CATCH_UP, max_files_per_trigger=1))
+    want = oracle.spark_rows(fd.quarantine_summary(read_table(spark, sf0001, "bar_feed")))
+    assert want and not oracle.diff(oracle.spark_rows(sj.quarantine_summary(store)), want)
