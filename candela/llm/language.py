@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.words import chunks, in_small_batches, utf8
+from candela.llm.words import HASHED_BYTES, chunks, in_small_batches, utf8
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -63,7 +63,7 @@ class LanguageModel:
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's nearest centroid, its cosine, and whether that is too low for a text of this length."""
         near, lengths = [np.zeros((0, len(self.languages)), np.float32)], [np.zeros(0, np.int64)]
-        for _, some in chunks(texts, 1 << 20):
+        for _, some in chunks(texts, HASHED_BYTES):
             counts = trigram_counts(some)
             near.append(_weighted(counts, self.idf) @ self.centroids.T)
             lengths.append((counts > 0).sum(1))
@@ -119,7 +119,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, centr
 
     @F.arrow_udf("binary")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([c.astype(np.uint16).tobytes() for _, some in chunks(texts, 1 << 20)
+        return pa.array([c.astype(np.uint16).tobytes() for _, some in chunks(texts, HASHED_BYTES)
                          for c in np.minimum(trigram_counts(some), 65535)], pa.binary())
 
     rows = chosen.select("lang", counted("text").alias("counts")).toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])

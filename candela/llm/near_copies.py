@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
-from candela.llm.words import chunks, in_small_batches, mix, shingle_hashes
+from candela.llm.words import HASHED_BYTES, chunks, in_small_batches, mix, shingle_hashes
 from candela.plans.store import release, stage
 
 SKETCH_LONGS = 16
@@ -103,7 +103,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 def distinct_shingles(texts: pa.Array):
     """Each text's distinct shingle hashes, sorted."""
-    for _, some in chunks(texts, 2 << 20):
+    for _, some in chunks(texts, HASHED_BYTES):
         hashes, offsets = shingle_hashes(some)
         yield from (np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:]))
 

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 SHINGLE_WORDS = 5
 BATCH_ROWS = 1000
+# Text hashed at once: the arrays made on the way are several times as large and stay with a worker.
+HASHED_BYTES = 1 << 18
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_WINDOW_BYTES = 1 << 20
+_WINDOW_BYTES = 1 << 17
 
 _BYTE_VALUES = np.random.default_rng(20240304).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
