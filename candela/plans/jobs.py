@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import as_timestamp
+from candela.operators import activity as act
 from candela.operators import alerts as al
 from candela.operators import daily as dy
 from candela.operators import feed as fd
@@ -368,6 +369,19 @@ def watchlist_correlation(spark: SparkSession, data_dir: str, as_of=None, store_
     return wl.watchlist_correlation(_prices(spark, data_dir, store_root), read_table(spark, data_dir, "watchlists"), as_of)
 
 
+def watchlist_day_change(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
+    """How each watch-list stands against the previous close, all day long."""
+    configure(spark)
+    as_of = as_of if as_of is not None else _watch_clock(spark, data_dir)
+    return act.watchlist_day_change(_prices(spark, data_dir, store_root), read_table(spark, data_dir, "watchlists"), as_of)
+
+
+def relative_volume(spark: SparkSession, data_dir: str, time_zone: str = act.EXCHANGE_ZONE, store_root: str | None = None) -> DataFrame:
+    """Volume so far in the day against the usual volume by that time."""
+    configure(spark)
+    return act.relative_volume(_prices(spark, data_dir, store_root), time_zone)
+
+
 def unfinished_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions to fetch again; the final bars are made once, as several steps read them."""
     configure(spark)
