@@ -6,7 +6,7 @@ defaults to the whole span of the prices table, the evaluation clock to its
 newest bar.
 """
 
-from candela.operators.feed_sql import CANON, naive_utc
+from candela.operators.feed_sql import CANON, FINAL, VALIDATED, naive_utc
 
 RULES = f"""
 SELECT rule_id, title, {CANON.format(col='symbol')} AS symbol, metric, period, op, threshold,
@@ -69,4 +69,31 @@ SELECT c.rule_id, c.tick, c.status,
 FROM (SELECT *, CASE WHEN to_state = 'firing' THEN 'firing'
                      WHEN from_state = 'firing' THEN 'resolved' END AS status FROM c) c
 JOIN r USING (rule_id)
-WHERE c.status IS NOT NULL""", "tick")
\ No newline at end of file
+WHERE c.status IS NOT NULL""", "tick")
+
+_FIRES = """CASE metric WHEN 'close' THEN c::DECIMAL(10,2)::DOUBLE ELSE v::DOUBLE END AS value,
+  (op = 'gt' AND value > threshold) OR (op = 'lt' AND value < threshold) AS fires"""
+_LAST_MINUTE = "(epoch_us(ts) + lookback_s * 1000000) // 60000000"
+
+# Every rule at every minute that a bar covers, in minutes since 1970.
+ALERT_REVIEW_SQL = naive_utc(f"""
+WITH r AS (SELECT * FROM ({RULES}) x WHERE metric IN ('close', 'volume')),
+versions AS (
+  SELECT rule_id, true AS live, ts, fetched_at, fetch_id, c, v, o, h, l, {_FIRES},
+         unnest(generate_series(ceil(epoch_us(greatest(ts, fetched_at)) / 60000000)::BIGINT, {_LAST_MINUTE})) AS m
+  FROM ({VALIDATED}) b JOIN r USING (symbol) WHERE reason IS NULL),
+finals AS (
+  SELECT rule_id, false AS live, ts, fetched_at, fetch_id, c, v, NULL AS o, NULL AS h, NULL AS l, {_FIRES},
+         unnest(generate_series(ceil(epoch_us(ts) / 60000000)::BIGINT, {_LAST_MINUTE})) AS m
+  FROM ({FINAL}) b JOIN r USING (symbol)),
+states AS (
+  SELECT rule_id, live, m, fires FROM (FROM versions UNION ALL FROM finals)
+  QUALIFY row_number() OVER (PARTITION BY rule_id, live, m ORDER BY ts DESC, fetched_at DESC, fetch_id DESC, c DESC, v DESC, o DESC, h DESC, l DESC) = 1),
+firing AS (
+  SELECT *, m - row_number() OVER (PARTITION BY rule_id, live ORDER BY m) AS run FROM states WHERE fires),
+minutes AS (SELECT a.*, b.m IS NOT NULL AS other FROM firing a LEFT JOIN firing b ON b.rule_id = a.rule_id AND b.live <> a.live AND b.m = a.m),
+runs AS (SELECT rule_id, live, min(m) AS s, max(m) AS e, min(m) FILTER (other) AS common FROM minutes GROUP BY rule_id, live, run)
+SELECT rule_id, to_timestamp(s * 60) AS started, to_timestamp(e * 60) AS ended,
+       CASE WHEN live THEN 'false_alarm' WHEN common IS NULL THEN 'missed' ELSE 'seen' END AS status,
+       to_timestamp(CASE WHEN live THEN s ELSE common END * 60) AS live_from
+FROM runs WHERE NOT live OR common IS NULL""", "started", "ended", "live_from")

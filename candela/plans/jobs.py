@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.functions import as_timestamp
 from candela.operators import activity as act
+from candela.operators import alert_review as ar
 from candela.operators import alerts as al
 from candela.operators import daily as dy
 from candela.operators import feed as fd
@@ -317,6 +318,13 @@ def alert_transitions(spark: SparkSession, data_dir: str, start=None, end=None,
     return al.alert_transitions(_rules(spark, data_dir), prices, _indicators(spark, data_dir, store_root), start, end)
 
 
+def alert_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts the live feed gave, missed or gave wrongly; the runs are made once, as several steps read them."""
+    configure(spark)
+    runs = stage(ar.firing_runs(fd.valid_rows(fd.validate_bars(_feed(spark, data_dir))), _rules(spark, data_dir)))
+    return ar.review_alerts(runs)
+
+
 def alert_messages(spark: SparkSession, data_dir: str, start=None, end=None,
                    store_root: str | None = None) -> DataFrame:
     """Messages for the period's firing / resolved changes, appended to the outbox once.

@@ -61,6 +61,7 @@ CASES = {
     "watchlist_correlation": (jobs.watchlist_correlation, watchlists_sql.WATCHLIST_CORRELATION_SQL),
     "unfinished_sessions": (jobs.unfinished_sessions, watchlists_sql.UNFINISHED_SESSIONS_SQL),
     "price_changes": (jobs.price_changes, reads_sql.PRICE_CHANGES_SQL),
+    "alert_review": (jobs.alert_review, alerts_sql.ALERT_REVIEW_SQL),
     "relative_volume": (jobs.relative_volume, activity_sql.RELATIVE_VOLUME_SQL),
     "watchlist_day_change": (jobs.watchlist_day_change, activity_sql.WATCHLIST_DAY_CHANGE_SQL),
     "sma_history": (jobs.sma_history, indicators_sql.SMA_HISTORY_SQL),
