@@ -55,18 +55,24 @@ def watchlist_correlation(prices: DataFrame, watchlists: DataFrame, as_of) -> Da
     """How closely the one-minute returns of every two tickers of a watch-list follow each other.
 
     ``minutes`` counts the times at which both have a return; a return needs a bar exactly one minute
-    before, with a price above 0. ``correlation`` is null where one of them never changes. Sums for each
-    pair are made before the shuffle, so a list costs its pairs, not its pairs times the minutes.
+    before, with a price above 0. ``correlation`` is null where one of them never changes. Pairs with a
+    ticker that has no prices are left out before the bars are multiplied by them.
     """
-    pairs = broadcast_if_small(watchlist_pairs(watchlists, as_of))
+    priced = prices.select("symbol").distinct()
+    pairs = watchlist_pairs(watchlists, as_of)
+    for s in "ab":
+        pairs = pairs.join(priced.withColumnRenamed("symbol", f"symbol_{s}"), f"symbol_{s}", "left_semi")
+    pairs = broadcast_if_small(pairs, max_rows=1_000_000)
     members = broadcast_if_small(pairs.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).distinct())
     bars = prices.select("symbol", "ts", F.col("c").cast("double").alias("c")).join(members, "symbol", "left_semi")
     before = bars.select("symbol", (F.col("ts") + F.expr("INTERVAL 1 MINUTE")).alias("ts"), F.col("c").alias("p"))
     returns = bars.join(before.filter("p > 0"), ["symbol", "ts"]).select("symbol", "ts", (F.col("c") / F.col("p") - 1).alias("r"))
     a, b = (returns.select("ts", F.col("symbol").alias(f"symbol_{s}"), F.col("r").alias(f"r_{s}")) for s in "ab")
     constant = (F.min("r_a") == F.max("r_a")) | (F.min("r_b") == F.max("r_b"))
+    # F.corr divides by zero for every constant return, even where its result isn't used.
+    correlation = F.try_divide(F.covar_pop("r_a", "r_b"), F.stddev_pop("r_a") * F.stddev_pop("r_b"))
     return (a.join(pairs, "symbol_a").join(b, ["symbol_b", "ts"]).groupBy("symbol_a", "symbol_b")
-            .agg(F.count("*").alias("minutes"), F.when(~constant, F.corr("r_a", "r_b")).alias("correlation")).filter("minutes >= 2"))
+            .agg(F.count("*").alias("minutes"), F.when(~constant, correlation).alias("correlation")).filter("minutes >= 2"))
 
 
 def unfinished_sessions(finals: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from candela import schemas
 from candela.operators.activity import relative_volume, watchlist_day_change
 from candela.operators.alert_review import firing_runs, review_alerts
 from candela.operators.feed import valid_rows, validate_bars
+from candela.operators.watchlists import watchlist_correlation
 from helpers import at, feed_df, prices_df, rules_df
 
 UTC = dt.timezone.utc
@@ -52,3 +53,12 @@ def test_alerts_seen_late_missed_or_false(spark):
     got = [tuple(x.replace(tzinfo=UTC) if isinstance(x, dt.datetime) else x for x in r) for r in review_alerts(runs).orderBy("started").collect()]
     assert got == [("r", at(1), at(1), "false_alarm", at(1)), ("r", at(10), at(12), "seen", at(11)), ("r", at(20), at(22), "missed", None)]
     assert not review_alerts(firing_runs(valid_rows(validate_bars(feed.limit(0))), rules)).collect()
+
+
+def test_a_ticker_that_never_moves_has_no_correlation(spark):
+    # B rises and falls with A, FLAT keeps its price, NONE has no bars.
+    lists = spark.createDataFrame([(1, s, at(0, -9), None) for s in ("A", "B", "FLAT", "NONE")], schemas.WATCHLISTS)
+    closes = {"A": (10, 20, 10, 30), "B": (1, 2, 1, 3), "FLAT": (5, 5, 5, 5)}
+    rows = [bar(s, at(m), c) for s, own in closes.items() for m, c in enumerate(own)]
+    got = {(r.symbol_a, r.symbol_b): (r.minutes, r.correlation and round(r.correlation, 9)) for r in watchlist_correlation(prices_df(spark, rows), lists, at(0)).collect()}
+    assert got == {("A", "B"): (3, 1.0), ("A", "FLAT"): (3, None), ("B", "FLAT"): (3, None)}
