@@ -29,11 +29,15 @@ from candela.operators import watchlists as wl
 from candela.plans import jobs
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
-from candela.plans.store import TableStore, release, stage
-from candela.schemas import PRICE_VALUES
+from candela.plans.sizing import broadcast_if_small
+from candela.plans.store import TableStore, gather, release, stage
+from candela.schemas import PRICE_KEY, PRICE_VALUES
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
+# So many keys of bars (a ticker and a time) are sent to every executor, rather than shuffle whole dates.
+MERGED_KEYS = 1_000_000
+
 
 def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
                fetch_log: DataFrame | None = None, watchlists: DataFrame | None = None) -> dict:
@@ -80,17 +84,30 @@ def merge_arrivals(store: TableStore, arrivals: DataFrame, dates: list, run_date
     inserted, revised and expired, and how many dates changed. The version's notes name the run.
     """
     first = (run_date + dt.timedelta(days=1 - days)).isoformat()
-    old = store.read("prices", dates).select("symbol", "ts", F.struct(*PRICE_VALUES).alias("stored"))
-    own = F.struct(*PRICE_VALUES)
-    changed = stage(arrivals.join(old, ["symbol", "ts"], "left").filter(~own.eqNullSafe(F.col("stored"))).withColumn("is_new", F.col("stored").isNull()).drop("stored"))
-    counts = {r[0].isoformat(): r[1:] for r in changed.groupBy(F.to_date("ts")).agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).collect()}
+    held = [d for d in dates if str(d) in store.version("prices").dates]
+    # Bars of other dates are all new. Of the stored bars, only those that arrived again are looked at.
+    again, fresh = arrivals.filter(F.to_date("ts").isin(held)), arrivals.filter(~F.to_date("ts").isin(held))
+    old = store.read("prices", held).join(broadcast_if_small(again.select(*PRICE_KEY), MERGED_KEYS), PRICE_KEY, "left_semi")
+    own, stored = F.struct(*PRICE_VALUES), F.struct(*[F.col(f"stored.{c}") for c in PRICE_VALUES])
+    old = old.select(*PRICE_KEY, F.struct(*PRICE_VALUES, "created_at", "updated_at").alias("stored"))
+    changed = stage(again.join(old, PRICE_KEY, "left").filter(F.col("stored").isNull() | ~own.eqNullSafe(stored)))
+    is_new = changed.select("ts", F.col("stored").isNull().alias("is_new")).unionByName(fresh.select("ts", F.lit(True).alias("is_new")))
+    counts = {r[0].isoformat(): r[1:] for r in is_new.groupBy(F.to_date("ts")).agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).collect()}
     written = [d for d in counts if d >= first]
     gone = [d for d in store.version("prices").dates if d < first]
     expired = store.read("prices", gone).count() + sum(new for d, (new, _) in counts.items() if d < first)
     notes = {"run_date": run_date.isoformat()}
     if written:
-        fresh = changed.filter(F.to_date("ts") >= F.lit(first).cast("date"))
-        store.replace_dates("prices", mg.merge_prices(store.read("prices", written), fresh, run_date + dt.timedelta(days=1)), dates=gone, notes=notes)
+        now, in_time = run_date + dt.timedelta(days=1), F.to_date("ts") >= F.lit(first).cast("date")
+        changed_bars = changed.filter(in_time)
+        revised = changed_bars.filter(F.col("stored").isNotNull()).select(*PRICE_KEY, "stored.*")
+        rows = gather(mg.merge_prices(revised, changed_bars, now).unionByName(mg.merge_prices(store.read("prices", []), fresh.filter(in_time), now)))
+        # Dates that only gain bars keep their files. On the others, the bars that stay are copied as they lie.
+        rewritten, few = [d for d in written if counts[d][1]], sum(n for _, n in counts.values()) <= MERGED_KEYS
+        keys = revised.select(*PRICE_KEY)
+        rest = store.read("prices", rewritten).select(*mg.PRICE_OUT).join(F.broadcast(keys) if few else keys, PRICE_KEY, "left_anti")
+        store.replace_dates("prices", rows.unionByName(rest if few else gather(rest)), dates=gone, notes=notes,
+                            gathered=True, added=[d for d in written if d not in rewritten])
     else:
         store.drop_dates("prices", gone, notes)
     release(changed)
@@ -107,7 +124,8 @@ def versioned_ingest(spark: SparkSession, data_dir: str, days: int = 30, store_r
     store = open_store(spark, data_dir, "versioned", ("prices",), store_root)
     valid = fd.valid_rows(fd.validate_bars(read_table(spark, data_dir, "bar_feed"))).withColumn("run_date", F.to_date("fetched_at"))
     finals = fd.latest_version(valid, ["run_date", "symbol", "ts"], fd.ARRIVAL_ORDER, PRICE_VALUES)
-    store.write_all("arrivals", finals.select("run_date", "symbol", "ts", *[to_price(c).alias(c) for c in fd.PRICE_COLS], "v"), time_col="run_date")
+    finals = finals.select("run_date", *PRICE_KEY, *[to_price(c).alias(c) for c in fd.PRICE_COLS], "v")
+    store.write_all("arrivals", finals, time_col="run_date", gathered=True)
     runs: dict[dt.date, list] = {}
     for run_date, date in store.read("arrivals").select("run_date", F.to_date("ts")).distinct().collect():
         runs.setdefault(run_date, []).append(date)

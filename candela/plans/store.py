@@ -56,6 +56,15 @@ def _remove_own(spark: SparkSession, df: DataFrame) -> None:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def gather(df: DataFrame, time_col: str = "ts") -> DataFrame:
+    """Bring the rows of a UTC date and ticker (or rule) together in one task."""
+    return df.repartition(utc_date(time_col), *_series(df))
+
+
+def _series(df: DataFrame) -> list[str]:
+    return [c for c in ("symbol", "rule_id") if c in df.columns][:1]
+
+
 @dataclass(frozen=True)
 class Version:
     """The folders that hold each date of a table, as published by one write."""
@@ -179,48 +188,60 @@ class TableStore:
             schema = schema or STORED_SCHEMAS.get(name)
             if schema is None:
                 raise ValueError(f"there is no table {name} in {self.root}")
-            return self.spark.createDataFrame([], schema)
+            return self._nothing(schema)
         schema = StructType.fromJson(found.schema)
         wanted = found.dates if dates is None else {str(d) for d in dates} & found.dates.keys()
         folders = [self.path(f"{name}/{f}") for d in sorted(wanted) for f in found.dates[d]]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self._nothing(schema)
+
+    def _nothing(self, schema: StructType) -> DataFrame:
+        """No rows; the limit lets Spark leave out joins with them."""
+        return self.spark.createDataFrame([], schema).limit(0)
 
-    def _write(self, name: str, df: DataFrame, time_col: str) -> dict[str, list[str]]:
-        """Write ``df`` to new folders that no version names yet; returns them by date."""
+    def _write(self, name: str, df: DataFrame, time_col: str, gathered: bool = False) -> dict[str, list[str]]:
+        """Write ``df`` to new folders that no version names yet; returns them by date.
+
+        Rows that are ``gathered`` already, like those of :func:`gather`, aren't shuffled again.
+        """
         folder = uuid.uuid4().hex[:16]
         self._made.setdefault(name, set()).add(folder)
-        series = [c for c in ("symbol", "rule_id") if c in df.columns][:1]
-        (df.withColumn(PARTITION_COL, utc_date(time_col)).repartition(PARTITION_COL, *series)
-         .sortWithinPartitions(PARTITION_COL, *series, time_col)
-         .write.partitionBy(PARTITION_COL).parquet(self.path(f"{name}/{folder}")))
+        ((df if gathered else gather(df, time_col)).withColumn(PARTITION_COL, utc_date(time_col))
+         .sortWithinPartitions(PARTITION_COL, *_series(df), time_col)
+         .write.option("compression", "zstd").partitionBy(PARTITION_COL).parquet(self.path(f"{name}/{folder}")))
         parts = [n for n in self._names(self.path(f"{name}/{folder}")) if n.startswith(f"{PARTITION_COL}=")]
         return {n.split("=", 1)[1]: [f"{folder}/{n}"] for n in parts}
 
-    def write_all(self, name: str, df: DataFrame, time_col: str = "ts", notes: dict | None = None) -> Version:
+    def write_all(self, name: str, df: DataFrame, time_col: str = "ts", notes: dict | None = None, gathered: bool = False) -> Version:
         """Replace the whole table with ``df``.
 
         Rows are clustered by (date, symbol) and sorted by time within each
         file, so Parquet row-group statistics prune ticker and time filters.
         """
-        return self._publish(name, self._write(name, df, time_col), df.schema.jsonValue(), notes)
+        return self._publish(name, self._write(name, df, time_col, gathered), df.schema.jsonValue(), notes)
 
-    def replace_dates(self, name: str, df: DataFrame, time_col: str = "ts", dates: list | None = None, notes: dict | None = None) -> Version:
-        """Replace the dates present in ``df``, and those of ``dates`` even if ``df`` has no row of them."""
+    def replace_dates(self, name: str, df: DataFrame, time_col: str = "ts", dates: list | None = None, notes: dict | None = None,
+                      gathered: bool = False, added: list | None = None) -> Version:
+        """Replace the dates present in ``df``, and those of ``dates`` even if ``df`` has no row of them.
+
+        On dates of ``added``, the rows of ``df`` are added to the stored ones.
+        """
         old = self.version(name)
         kept = {d: f for d, f in (old.dates if old else {}).items() if d not in {str(x) for x in dates or ()}}
         notes = notes if notes is not None or old is None else old.notes
-        return self._publish(name, kept | self._write(name, df, time_col), old.schema if old else df.schema.jsonValue(), notes)
+        beside = {str(x) for x in added or ()}
+        new = {d: (kept.get(d, []) if d in beside else []) + f for d, f in self._write(name, df, time_col, gathered).items()}
+        return self._publish(name, kept | new, old.schema if old else df.schema.jsonValue(), notes)
 
     def drop_dates(self, name: str, dates: list, notes: dict | None = None) -> Version:
         """Remove all rows of ``dates``; no file is read or written but the new version."""
         old = self.version(name)
         return self._publish(name, {d: f for d, f in old.dates.items() if d not in {str(x) for x in dates}}, old.schema, old.notes if notes is None else notes)
 
-    def append(self, name: str, df: DataFrame, time_col: str = "ts") -> Version:
+    def append(self, name: str, df: DataFrame, time_col: str = "ts", gathered: bool = False) -> Version:
         """Add rows; the files there are stay."""
         old = self.version(name)
         dates = dict(old.dates) if old else {}
-        for date, folders in self._write(name, df, time_col).items():
+        for date, folders in self._write(name, df, time_col, gathered).items():
             dates[date] = dates.get(date, []) + folders
         return self._publish(name, dates, old.schema if old else df.schema.jsonValue(), old.notes if old else None)
 

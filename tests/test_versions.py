@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from candela.plans import jobs
+from candela.plans.ingest import merge_arrivals
 from candela.plans.store import TableStore
 from helpers import at, indicators_df, prices_df
 
@@ -90,3 +91,15 @@ def test_a_day_without_bars_can_be_refreshed_first(spark, scratch):
     store.create("prices")
     assert jobs.refresh_daily_aggregates(spark, scratch, store_root=scratch).isEmpty()
     assert jobs.refresh_daily_aggregates(spark, scratch, dates=[dt.date(2024, 3, 5)], store_root=scratch).isEmpty()
+
+
+def test_a_daily_run_copies_only_dates_with_revised_bars(spark, scratch):
+    store = TableStore(spark, scratch)
+    old = store.write_all("prices", prices_df(spark, [("A", at(m, day=k), 1, 1, 1, 1, 1) for k in range(3) for m in (0, 1)]))
+    arrived = [("A", at(1, day=0), 1, 1, 1, 1, 1), ("A", at(2, day=1), 2, 2, 2, 2, 2), ("A", at(1, day=2), 3, 3, 3, 3, 3), ("A", at(0, day=3), 4, 4, 4, 4, 4)]
+    done = merge_arrivals(store, prices_df(spark, arrived).select("symbol", "ts", "o", "h", "l", "c", "v"), [at(0, day=k).date() for k in range(4)], at(0, day=3).date())
+    assert done == {"inserted": 2, "revised": 1, "expired": 0, "changed_dates": 3}
+    new = store.version("prices")
+    assert new.dates[day(0)] == old.dates[day(0)] and new.dates[day(1)][:-1] == old.dates[day(1)] and not set(new.dates[day(2)]) & set(old.dates[day(2)])
+    assert closes(store) == [(day(0), 1.0), (day(0), 1.0), (day(1), 1.0), (day(1), 1.0), (day(1), 2.0), (day(2), 1.0), (day(2), 3.0), (day(3), 4.0)]
+    assert {r.ts.minute: r.created_at is None for r in store.read("prices", [day(2)]).collect()} == {0: True, 1: True}
