@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions import utc_date
+from candela.plans.sizing import broadcast_if_small
 
 DEFAULT_SPANS = (9, 21, 50)
 RSI_PERIOD = 14
@@ -292,10 +293,14 @@ def ungated(rows: DataFrame, spans=DEFAULT_SPANS, rsi_period: int = RSI_PERIOD)
             .filter(F.abs(F.col("value")) < F.lit(VALUE_LIMIT)))
 
 
-def gated(rows: DataFrame, lengths: DataFrame, min_bars: int = SESSION_MIN_BARS) -> DataFrame:
-    """The rows of :func:`ungated` that sessions of the given ``lengths`` (``symbol, session_date, n``) show."""
+def gated(rows: DataFrame, lengths: DataFrame, spans=DEFAULT_SPANS, min_bars: int = SESSION_MIN_BARS) -> DataFrame:
+    """The rows of :func:`ungated` that sessions of the given ``lengths`` (``symbol, session_date, n``) show.
+
+    Sessions that are long enough for every span show all of them, so only the others are looked up.
+    """
     enough = F.greatest(F.lit(min_bars), F.when(F.col("indicator_type") == "ema", F.col("period")).otherwise(0))
-    return (rows.withColumn("session_date", utc_date("ts")).join(lengths, SESSION_KEY).filter(F.col("n") >= enough)
+    short = broadcast_if_small(lengths.filter(F.col("n") < max(min_bars, *map(int, spans))), max_rows=1_000_000)
+    return (rows.withColumn("session_date", utc_date("ts")).join(short, SESSION_KEY, "left").filter(F.col("n").isNull() | (F.col("n") >= enough))
             .select("symbol", "ts", "indicator_type", "period", "value"))
 
 

@@ -12,7 +12,7 @@ that a session shows only once it is long enough is stored all the same, and lef
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions import utc_date
@@ -37,6 +37,13 @@ def fold(store: TableStore, landed: DataFrame, epoch_id: int) -> None:
     store.begin(f"indicators/{epoch_id}", [BARS, SESSIONS, VALUES])
     batch = stage(final_bars(landed).withColumn("session_date", utc_date("ts")).select(*ind.SESSION_KEY, *_BAR), "bars")
     dates = dates_of(batch)
+    known = store.version(SESSIONS)
+    if known is None or not known.dates.keys() & {str(d) for d in dates}:
+        # All sessions begin with these bars.
+        if dates:
+            _continue(store, batch, store.read(SESSIONS, []), None, [])
+        release(batch)
+        return
     states = store.read(SESSIONS, dates)
     order = F.struct(*ARRIVAL_ORDER)
     placed = batch.join(states.select(*ind.SESSION_KEY, "newest"), ind.SESSION_KEY, "left").withColumn("arrived", order)
@@ -61,10 +68,12 @@ def fold(store: TableStore, landed: DataFrame, epoch_id: int) -> None:
 
 def _continue(store: TableStore, new: DataFrame, states: DataFrame, late: DataFrame | None, late_dates: list) -> None:
     """Compute what ``new`` bars add, and the sessions of ``late`` ones from their first bar on."""
-    waiting = states.join(new.select(*ind.SESSION_KEY).distinct(), ind.SESSION_KEY, "left_semi").select(*ind.SESSION_KEY, "newest.*")
-    bars = _latest(new.unionByName(waiting))
+    bars = new
+    if not states.isEmpty():
+        waiting = states.join(new.select(*ind.SESSION_KEY).distinct(), ind.SESSION_KEY, "left_semi").select(*ind.SESSION_KEY, "newest.*")
+        bars = _latest(new.unionByName(waiting))
     if late is None:
-        store.append(BARS, new)
+        store.append(BARS, new, gathered=True)
     else:
         # The days of late bars are read anyway, so superseded versions go.
         store.append(BARS, new.unionByName(late))
@@ -72,20 +81,23 @@ def _continue(store: TableStore, new: DataFrame, states: DataFrame, late: DataFr
         again = late.select(*ind.SESSION_KEY).distinct()
         bars = bars.join(again, ind.SESSION_KEY, "left_anti").unionByName(store.read(BARS, late_dates).join(again, ind.SESSION_KEY, "left_semi").select(bars.columns))
         states = states.join(again, ind.SESSION_KEY, "left_anti")
-    rows = stage(ind.continue_sessions(bars, states), "indicator-rows")
+    # Computing the rows twice moves less data than storing them with all their sums and reading them by session.
+    rows = ind.continue_sessions(bars, states)
     after = stage(ind.states_after(rows, _BAR), "session-states")
-    values = ind.ungated(rows.join(after.select(*ind.SESSION_KEY, F.col("newest.ts").alias("ts")), [*ind.SESSION_KEY, "ts"], "left_anti"))
+    last = F.max("ts").over(Window.partitionBy(*ind.SESSION_KEY))
+    values = ind.ungated(rows.withColumn("last", last).filter(F.col("ts") < F.col("last")))
     if late is None:
-        store.append(VALUES, values)
+        store.append(VALUES, values, gathered=True)
     else:
-        on_late = utc_date("ts").isin(late_dates)
+        values, on_late = stage(values, "indicator-values"), utc_date("ts").isin(late_dates)
         kept = store.read(VALUES, late_dates).withColumn("session_date", utc_date("ts")).join(again, ind.SESSION_KEY, "left_anti").drop("session_date")
         store.append(VALUES, values.filter(~on_late))
         store.replace_dates(VALUES, kept.unionByName(values.filter(on_late)), dates=late_dates)
+        release(values)
     touched = dates_of(after, "session_date")
     others = store.read(SESSIONS, touched).join(after.select(*ind.SESSION_KEY), ind.SESSION_KEY, "left_anti")
     store.replace_dates(SESSIONS, others.unionByName(after), time_col="session_date")
-    release(rows, after)
+    release(after)
 
 
 def current(store: TableStore) -> DataFrame:

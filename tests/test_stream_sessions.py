@@ -56,3 +56,12 @@ def test_any_order_and_repeated_epochs_end_equal_to_the_batch(spark, scratch):
             sessions.fold(store, feed_df(spark, part), epoch)
         done += part
     check(spark, store, done)
+
+
+def test_new_sessions_are_stored_without_their_sums(spark, scratch, monkeypatch):
+    stored, stage = [], sessions.stage
+    monkeypatch.setattr(sessions, "stage", lambda df, label: stored.append(df.columns) or stage(df, label))
+    store, rows = TableStore(spark, scratch), [landed(m, 10.0 + m % 7, 100 + m) for m in range(60)] + [landed(m, 5.0 + m % 3, 100 + m, "SHORT") for m in range(25)]
+    sessions.fold(store, feed_df(spark, rows), 0)
+    assert not any("gains" in columns for columns in stored)
+    check(spark, store, rows)
