@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions import as_timestamp
+from candela.functions import as_timestamp, utc_date
 from candela.operators import activity as act
 from candela.operators import alert_review as ar
 from candela.operators import alerts as al
@@ -31,7 +31,7 @@ from candela.operators import reads as rd
 from candela.operators import strategies as st
 from candela.operators import watchlists as wl
 from candela.plans.defaults import from_micros, latest_event, max_time, time_span
-from candela.plans.store import TableStore, dates_of, release, stage
+from candela.plans.store import TableStore, dates_of, gather, release, stage
 from candela.session import configure, new_scratch_dir
 from candela.sources import read_table
 
@@ -429,11 +429,26 @@ def upsert_prices(spark: SparkSession, data_dir: str, as_of=None, store_root: st
 def upsert_prices_into(store: TableStore, batch: DataFrame, as_of) -> list:
     dates = dates_of(batch)
     if dates:
-        merged = mg.merge_prices(store.read("prices", dates), batch, as_of)
-        store.replace_dates("prices", merged)
+        merge_into(store, "prices", batch, dates, mg.merge_prices, as_of)
     return dates
 
 
+def merge_into(store: TableStore, name: str, batch: DataFrame, dates: list, merge, as_of, gathered: bool = False) -> None:
+    """Merge the rows of ``dates`` into a stored table by ``merge(stored, batch, as_of)``.
+
+    Dates that the table doesn't hold have nothing to merge with, so their rows need no join, and no
+    shuffle either if the batch is ``gathered`` by date and ticker.
+    """
+    old = store.version(name)
+    held = [d for d in dates if old is not None and str(d) in old.dates]
+    on_held = F.coalesce(utc_date("ts").isin(held), F.lit(False))
+    merged = merge(store.read(name, []), batch.filter(~on_held), as_of)
+    if held:
+        again = merge(store.read(name, held), batch.filter(on_held), as_of)
+        merged = merged.unionByName(gather(again) if gathered else again)
+    store.replace_dates(name, merged, gathered=gathered)
+
+
 def upsert_indicators(spark: SparkSession, data_dir: str, as_of=None, store_root: str | None = None) -> DataFrame:
     """Merge indicators of the feed's final bars into the indicators table (touched dates only)."""
     configure(spark)
@@ -447,10 +462,10 @@ def upsert_indicators(spark: SparkSession, data_dir: str, as_of=None, store_root
 
 
 def upsert_indicators_into(store: TableStore, batch: DataFrame, as_of) -> list:
+    """Merge staged indicators, which lie together by session as they were computed."""
     dates = dates_of(batch)
     if dates:
-        merged = mg.merge_indicators(store.read("indicators", dates), batch, as_of)
-        store.replace_dates("indicators", merged)
+        merge_into(store, "indicators", batch, dates, mg.merge_indicators, as_of, gathered=True)
     return dates
 
 

@@ -25,7 +25,7 @@ from candela.operators import merge as mg
 from candela.operators.feed import quarantined_rows, valid_rows, validate_bars
 from candela.operators.reads import quote_records
 from candela.plans.defaults import from_micros, time_span
-from candela.plans.jobs import open_store
+from candela.plans.jobs import merge_into, open_store, upsert_indicators_into
 from candela.plans.store import TableStore, release, stage
 from candela.schemas import ALERT_CHANGES
 from candela.session import configure, new_scratch_dir
@@ -66,12 +66,12 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, store: TableStore
             return
         as_of = state.batch_clock(batch)
         winners = state.versions(store, dates).select("symbol", "ts", "o", "h", "l", "c", "v")
-        store.replace_dates("prices", mg.merge_prices(store.read("prices", dates), winners, as_of))
+        merge_into(store, "prices", winners, dates, mg.merge_prices, as_of, gathered=True)
         sessions = mg.touched_sessions(batch)
         touched = _touched_rows(store.read("prices", dates), sessions)
-        fresh = mg.indicator_batch(touched)
-        store.replace_dates("indicators", mg.merge_indicators(store.read("indicators", dates), fresh, as_of))
-        release(batch)
+        fresh = stage(mg.indicator_batch(touched))
+        upsert_indicators_into(store, fresh, as_of)
+        release(batch, fresh)
 
     stream = read_feed_stream(spark, landing_dir, max_files_per_trigger, file_glob)
     return _start(stream, handle, store.path("_checkpoints/ingest"), trigger, "candela_ingest")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from candela.functions import utc_date
 from candela.operators.feed import (ARRIVAL_ORDER, final_bars_of_valid, latest_version, quarantined_rows,
                                    valid_rows, validate_bars)
 from candela.plans.defaults import max_time
@@ -44,12 +45,16 @@ def fold_batch(store: TableStore, raw_batch: DataFrame, epoch_id: int,
     if not dates:
         release(batch)
         return None, []
-    combined = batch
-    if store.exists(VERSIONS):
-        combined = store.read(VERSIONS, dates).select(*VERSION_COLUMNS).unionByName(batch)
+    old = store.version(VERSIONS)
+    held = [d for d in dates if old is not None and str(d) in old.dates]
+    if not held:
+        store.replace_dates(VERSIONS, batch.select(*VERSION_COLUMNS))
+        return batch, dates
+    on_held = utc_date("ts").isin(held)
+    combined = store.read(VERSIONS, held).select(*VERSION_COLUMNS).unionByName(batch.filter(on_held))
     merged = latest_version(combined, ["symbol", "ts"], ARRIVAL_ORDER,
                             ["o", "h", "l", "c", "v", "fetched_at", "fetch_id"]).select(*VERSION_COLUMNS)
-    store.replace_dates(VERSIONS, merged)
+    store.replace_dates(VERSIONS, merged.unionByName(batch.filter(~on_held)))
     # Only bars whose winning version came from this batch (new or revised) need downstream work:
     # a feed that re-sends the day so far changes just its newest minutes.
     winners = store.read(VERSIONS, dates).select(*VERSION_COLUMNS)

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.functions import parse_provider_time
+from candela.operators import merge as mg
 from candela.operators import reads as rd
 from candela.operators.indicators import rsi_rounded
 from candela.plans import ingest, jobs
 from candela.plans.store import TableStore
 from candela.sources import read_feed_stream, read_table
+from candela.streaming import state
+from helpers import at, feed_df, prices_df
 
 
 @pytest.mark.parametrize("text,expected", [
@@ -71,3 +74,25 @@ def test_new_store_serves_what_was_ingested(spark, sf0001, scratch):
     jobs.apply_retention(spark, sf0001, as_of=later, store_root=root)
     assert TableStore(spark, root).read("prices").isEmpty()
     assert ingest.ingest_run(spark, sf0001, store_root=root).count() == rows
+
+
+def test_dates_without_stored_rows_are_merged_without_a_join(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write_all("prices", prices_df(spark, [("A", at(0), 1, 1, 1, 1, 1)]))
+    batch = prices_df(spark, [("A", at(0), 2, 2, 2, 2, 2), ("A", at(0, day=1), 3, 3, 3, 3, 3)])
+    assert "Join" not in mg.merge_prices(store.read("prices", []), batch, at(9))._jdf.queryExecution().optimizedPlan().toString()
+    jobs.upsert_prices_into(store, batch, at(9))
+    assert sorted((r.ts.day, float(r.c), r.created_at is None) for r in store.read("prices").collect()) == [(12, 2.0, True), (13, 3.0, False)]
+
+
+def test_the_first_bars_of_a_date_are_not_compared_with_stored_ones(spark, scratch, monkeypatch):
+    store, text = TableStore(spark, scratch), lambda m, day: at(m, day).strftime("%Y-%m-%d %H:%M:%S+00:00")
+    bar = lambda m, day, price, arrived: (arrived, "A", text(m, day), price, price, price, price, 1, at(arrived, day=2))
+    read, tables = store.read, []
+    monkeypatch.setattr(store, "read", lambda name, *a, **k: tables.append(name) or read(name, *a, **k))
+    changed, dates = state.fold_batch(store, feed_df(spark, [bar(0, 0, 1.0, 5), bar(1, 0, 1.0, 5)]), 0)
+    assert changed.count() == 2 and len(dates) == 1 and not tables
+    # One bar is older than the stored one, one is newer, and one begins a date.
+    changed, dates = state.fold_batch(store, feed_df(spark, [bar(0, 0, 2.0, 4), bar(1, 0, 3.0, 6), bar(0, 1, 4.0, 6)]), 1)
+    assert sorted(float(r.c) for r in changed.collect()) == [3.0, 4.0] and len(dates) == 2
+    assert sorted(float(r.c) for r in state.versions(store).collect()) == [1.0, 3.0, 4.0]
