@@ -96,12 +96,14 @@ def unfinished_sessions(finals: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 
 def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFrame, as_of,
-                  validated: DataFrame | None = None, finals: DataFrame | None = None) -> DataFrame:
+                  validated: DataFrame | None = None, finals: DataFrame | None = None,
+                  indicators: DataFrame | None = None) -> DataFrame:
     """Per current watch-list ticker: prices, indicators, rejected rows and status; plus a totals row.
 
     status is 'ok' with prices, else 'error' when the ticker only has failed
     requests, else 'empty'. An ingest run passes its already materialised
-    ``validated`` rows and ``finals`` so the feed is not cleaned twice.
+    ``validated`` rows, ``finals`` and the tickers of their ``indicators`` (one row for each value), so
+    that nothing is cleaned or computed twice.
     """
     members = watchlist_members(watchlists, as_of)
     if validated is None:
@@ -109,7 +111,9 @@ def ingest_report(bar_feed: DataFrame, fetch_log: DataFrame, watchlists: DataFra
     if finals is None:
         finals = final_bars_of_valid(valid_rows(validated))
     prices = finals.groupBy("symbol").agg(F.count(F.lit(1)).alias("prices"))
-    indicators = compute_indicators(finals).groupBy("symbol").agg(F.count(F.lit(1)).alias("indicators"))
+    if indicators is None:
+        indicators = compute_indicators(finals)
+    indicators = indicators.groupBy("symbol").agg(F.count(F.lit(1)).alias("indicators"))
     rejected = (validated.filter(F.col("reason").isNotNull()).groupBy("symbol")
                 .agg(F.count(F.lit(1)).alias("rejected")))
     log = (fetch_log.withColumn("symbol", canonical_symbol("symbol")).groupBy("symbol")

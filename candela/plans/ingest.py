@@ -26,6 +26,7 @@ from candela.functions import to_price
 from candela.operators import feed as fd
 from candela.operators import merge as mg
 from candela.operators import watchlists as wl
+from candela.operators.indicators import compute_indicators
 from candela.plans import jobs
 from candela.plans.defaults import max_time
 from candela.plans.jobs import open_store, upsert_indicators_into, upsert_prices_into
@@ -47,20 +48,24 @@ def run_ingest(spark: SparkSession, feed: DataFrame, store: TableStore, as_of,
     store.write_plain("quarantine", fd.quarantined_rows(validated))
     batch = stage(fd.final_bars_of_valid(fd.valid_rows(validated)))
 
+    held = store.version("prices").dates
     dates = upsert_prices_into(store, batch, as_of)
     indicator_dates: list = []
+    fresh = indicators = None
     if dates:
         sessions = mg.touched_sessions(batch)
         merged = store.read("prices", dates).withColumn("session_date", F.to_date("ts"))
         touched = merged.join(sessions, ["symbol", "session_date"], "left_semi").drop("session_date")
         fresh = stage(mg.indicator_batch(touched))
         indicator_dates = upsert_indicators_into(store, fresh, as_of)
-        release(fresh)
+        # Where nothing was stored before, the batch's own indicators are the merged ones.
+        on_held = F.to_date("ts").isin([d for d in dates if str(d) in held])
+        indicators = fresh.filter(~on_held).select("symbol").unionByName(compute_indicators(batch.filter(on_held)).select("symbol"))
         jobs.refresh_changed_days(store)
     if fetch_log is not None and watchlists is not None:
-        report = wl.ingest_report(feed, fetch_log, watchlists, as_of, validated=validated, finals=batch)
+        report = wl.ingest_report(feed, fetch_log, watchlists, as_of, validated=validated, finals=batch, indicators=indicators)
         store.write_plain("ingest_report", report)
-    release(validated, batch)
+    release(validated, batch, fresh)
     return {"price_dates": dates, "indicator_dates": indicator_dates}
 
 

@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from candela import schemas
 from candela.functions import parse_provider_time
 from candela.operators import merge as mg
 from candela.operators import reads as rd
+from candela.operators import watchlists as wl
 from candela.operators.indicators import rsi_rounded
 from candela.plans import ingest, jobs
 from candela.plans.store import TableStore
@@ -96,3 +98,15 @@ def test_the_first_bars_of_a_date_are_not_compared_with_stored_ones(spark, scrat
     changed, dates = state.fold_batch(store, feed_df(spark, [bar(0, 0, 2.0, 4), bar(1, 0, 3.0, 6), bar(0, 1, 4.0, 6)]), 1)
     assert sorted(float(r.c) for r in changed.collect()) == [3.0, 4.0] and len(dates) == 2
     assert sorted(float(r.c) for r in state.versions(store).collect()) == [1.0, 3.0, 4.0]
+
+
+def test_the_report_of_a_run_counts_the_indicators_already_computed(spark, scratch, monkeypatch):
+    # The first date has stored bars, which the report leaves out; the second one is new.
+    store, text = TableStore(spark, scratch), lambda m, day: at(m, day).strftime("%Y-%m-%d %H:%M:%S+00:00")
+    store.write_all("prices", prices_df(spark, [("A", at(m), 1 + m % 3, 9, 1, 1 + m % 3, 1) for m in range(30)]))
+    feed = feed_df(spark, [(1, "A", text(m, day), 2.0, 9.0, 1.0, 2.0 + m % 5, 1, at(0, day=2)) for day in (0, 1) for m in range(30, 55)])
+    log, lists = spark.createDataFrame([], schemas.FETCH_LOG), spark.createDataFrame([(1, "A", at(0, -9), None), (1, "B", at(0, -9), None)], schemas.WATCHLISTS)
+    want = sorted(map(str, wl.ingest_report(feed, log, lists, at(0, day=2)).collect()))
+    monkeypatch.setattr(wl, "compute_indicators", None)
+    ingest.run_ingest(spark, feed, store, at(0, day=2), log, lists)
+    assert sorted(map(str, store.read_plain("ingest_report").collect())) == want
