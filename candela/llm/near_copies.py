@@ -20,6 +20,8 @@ all documents hold brings none of them together.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,8 +34,12 @@ from candela.plans.store import release, stage
 SKETCH_LONGS = 16
 _PROFILE_BUCKETS = 2048
 _LEADERS = 3
+# Classes with the same leader differ in size by this factor at most; the steps move by half with every round.
+_SIZE_STEP = 1.1
 # Classes are compared with new leaders while a round finds a link for so many rows that are left.
-_ROWS_A_LINK = 100
+_ROWS_A_LINK = 500
+# Signatures that a row of a class remembers, so that a pair isn't made on each one that it shares.
+_REMEMBERED = 8
 _SKETCH_BITS = 64 * SKETCH_LONGS
 # Ids that one broadcast may hold: 8 MB.
 _BROADCAST_IDS = 500_000
@@ -140,6 +146,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, f"doc_id bigint, n_shingles bigint, class_hash bigint, spare_even int, spare_odd int, {_SKETCHES}")
 
 
+def _classes(described: DataFrame) -> DataFrame:
+    """One row for all documents with equal sets, with the lowest of their ids."""
+    return described.where("class_hash IS NOT NULL").groupBy("class_hash").agg(
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "spare_even", "spare_odd", *[f"s{i}" for i in range(SKETCH_LONGS)])])
+
+
 def _filed(docs: DataFrame) -> DataFrame:
     """``signature, class_hash`` of all documents; a task files equal sets once."""
     def file(batches):
@@ -209,7 +221,7 @@ def _may_be_similar(a: str, b: str):
 
 
 def _rare_shared(filed: DataFrame, classes: DataFrame) -> DataFrame:
-    """``signature, class_hash``: signatures of several classes, without those each class can spare.
+    """``signature, class_hash, n_shingles``: signatures of several classes, without those each class can spare.
 
     A class spares those that most others have. All rows of a signature count it alike, so the order
     is the same for all classes.
@@ -219,10 +231,10 @@ def _rare_shared(filed: DataFrame, classes: DataFrame) -> DataFrame:
                .where("low < high").drop("low", "high"))
     # Copies filed by different tasks repeat a signature, so ranks are dense.
     common = F.dense_rank().over(Window.partitionBy("class_hash", "odd").orderBy(F.desc("n"), "signature"))
-    spare = classes.select("class_hash", "spare_even", "spare_odd")
+    spare = classes.select("class_hash", "n_shingles", "spare_even", "spare_odd")
     rare = (several.withColumn("odd", F.col("signature").bitwiseAND(1)).join(spare, "class_hash").withColumn("common", common)
             .where(F.col("common") > F.when(F.col("odd") == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))))
-    return stage(rare.select("signature", "class_hash").distinct(), "shared")
+    return stage(rare.select("signature", "class_hash", "n_shingles").distinct(), "shared")
 
 
 def _apart(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
@@ -233,25 +245,47 @@ def _apart(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
     together = Window.partitionBy("signature")
     rows = shared.withColumn("part", F.col("class_hash"))
     if parts is not None:
-        rows = shared.join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left").select("signature", "class_hash", F.coalesce("component", "class_hash").alias("part"))
+        rows = shared.join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left").select(*shared.columns, F.coalesce("component", "class_hash").alias("part"))
     rows = rows.select("*", F.min("part").over(together).alias("low"), F.max("part").over(together).alias("high"))
     return stage(rows.where("low < high").drop("high"), "apart")
 
 
 def _with_leaders(apart: DataFrame, salt: int) -> DataFrame:
-    """Pairs of each class with a few leaders of other components that it shares a signature with.
+    """Pairs of each class with a few leaders of other components that it shares signatures with.
 
-    A signature's leaders are the first in some orders by hash. Of those it meets, a class takes the
-    first of each order, which most of a group agree on.
+    Classes of about one size that share a signature have a leader, the first in an order by hash, and for
+    the leader's own component the first of the others. Without the sizes, copies of a passage would be
+    led by longer texts that quote it. A class takes the leaders that it meets on most signatures: those
+    are its likely copies, and most of a group agree on them.
     """
-    together, orders = Window.partitionBy("signature"), range(salt * _LEADERS, (salt + 1) * _LEADERS)
-    leader = [F.min(F.struct(F.xxhash64("class_hash", F.lit(k)).alias("order"), "class_hash", "part")).over(together).alias(f"l{k}") for k in orders]
-    rows = apart.select("class_hash", "part", *leader)
-    first = rows.groupBy("class_hash").agg(*[F.min(F.when(F.col(f"l{k}.part") != F.col("part"), F.col(f"l{k}"))).alias(f"l{k}") for k in orders])
-    return (first.select("class_hash", F.explode(F.array(*[F.col(f"l{k}.class_hash") for k in orders])).alias("leader")).where("leader IS NOT NULL")
+    size = F.floor(F.log("n_shingles") / math.log(_SIZE_STEP) + salt / 2)
+    together = Window.partitionBy("signature", "size")
+    rows = (apart.select("signature", "class_hash", "part", size.alias("size"), F.struct(F.xxhash64("class_hash", F.lit(salt)).alias("order"), "class_hash", "part").alias("own"))
+            .withColumn("first", F.min("own").over(together))
+            .withColumn("other", F.min(F.when(F.col("part") != F.col("first.part"), F.col("own"))).over(together)))
+    met = rows.groupBy("class_hash", F.when(F.col("part") == F.col("first.part"), F.col("other.class_hash")).otherwise(F.col("first.class_hash")).alias("leader")).count()
+    most = F.row_number().over(Window.partitionBy("class_hash").orderBy(F.desc("count"), F.xxhash64("leader", F.lit(salt))))
+    return (met.where("leader IS NOT NULL").withColumn("nth", most).where(F.col("nth") <= _LEADERS)
             .select(F.least("class_hash", "leader").alias("a"), F.greatest("class_hash", "leader").alias("b")).distinct())
 
 
+def _still_apart(apart: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of different components that share a signature and may be similar, some more than once.
+
+    Long copies share thousands of signatures. Each row knows the few before it in its class, and a pair
+    that has met on one of those isn't made again; the first signature that two classes share always counts.
+    """
+    before = F.collect_list("signature").over(Window.partitionBy("class_hash").orderBy("signature").rowsBetween(-_REMEMBERED, -1))
+    sizes = classes.select("class_hash", F.col("n_shingles").alias("n"), *[f"s{i}" for i in range(SKETCH_LONGS)])
+    rows = apart.select("signature", "class_hash", "part", "low", before.alias("before")).join(sizes, "class_hash")
+    a, b = (rows.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in rows.columns if c != "signature"]) for s in "ab")
+    # The largest component has the lowest label nearly always; its own members need not meet.
+    once = (F.col("b_part") == F.col("b_low")) | (F.col("a_class_hash") < F.col("b_class_hash"))
+    return (a.where("a_part != a_low").join(b, "signature")
+            .where((F.col("a_part") != F.col("b_part")) & once & _may_be_similar("a_", "b_") & ~F.arrays_overlap("a_before", "b_before"))
+            .select(F.least("a_class_hash", "b_class_hash").alias("a"), F.greatest("a_class_hash", "b_class_hash").alias("b")))
+
+
 def _joined(links: DataFrame | None, found: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """All links so far and their components; the tables given are deleted."""
     both = found if links is None else stage(links.union(found), "links")
@@ -274,8 +308,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     docs = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(shingle_sets(docs), "shingle-sets")
-    classes = stage(described.where("class_hash IS NOT NULL").groupBy("class_hash").agg(
-        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "spare_even", "spare_odd", *[f"s{i}" for i in range(SKETCH_LONGS)])]), "classes")
+    classes = stage(_classes(described), "classes")
 
     shared = _rare_shared(_filed(docs), classes)
     apart = _apart(shared, None)
@@ -286,14 +319,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         links, parts = _joined(links, found, parts)
         release(apart)
         apart = _apart(shared, parts)
-    enough = classes.select("class_hash", F.col("n_shingles").alias("n"), *[f"s{i}" for i in range(SKETCH_LONGS)])
-    rows = apart.select("signature", "class_hash", "part", "low").join(enough, "class_hash")
-    a, b = (rows.select("signature", *[F.col(c).alias(f"{s}_{c}") for c in rows.columns if c != "signature"]) for s in "ab")
-    # The largest component has the lowest label nearly always; its own members need not meet.
-    once = (F.col("b_part") == F.col("b_low")) | (F.col("a_class_hash") < F.col("b_class_hash"))
-    rest = (a.where("a_part != a_low").join(b, "signature").where((F.col("a_part") != F.col("b_part")) & once & _may_be_similar("a_", "b_"))
-            .select(F.least("a_class_hash", "b_class_hash").alias("a"), F.greatest("a_class_hash", "b_class_hash").alias("b")).distinct())
-    links, parts = _joined(links, _similar(rest, classes, docs), parts)
+    links, parts = _joined(links, _similar(_still_apart(apart, classes).distinct(), classes, docs), parts)
     release(apart, shared, links)
 
     member = classes.select("class_hash", "first_id").join(parts.withColumnRenamed("node", "class_hash"), "class_hash", "left") \

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candela.llm import chat, language, packing, token_files, tokens
+from candela.llm import chat, language, near_copies, packing, token_files, tokens
 from candela.llm.compression import compress, decompress
 from candela.llm.fingerprints import fingerprint, likeness
 from candela.llm.near_copies import near_copy_groups
@@ -107,6 +107,15 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
 
 
+def test_pairs_of_long_copies_are_made_a_few_times_only(spark):
+    base, r = words(95, 3000), random.Random(6)
+    docs = documents(spark, [" ".join(w if r.random() > 0.01 else "own" + str(r.random()) for w in base) for _ in range(8)]).select("doc_id", "text")
+    classes = near_copies._classes(near_copies.shingle_sets(docs))
+    apart = near_copies._apart(near_copies._rare_shared(near_copies._filed(docs), classes), None)
+    made = near_copies._still_apart(apart, classes).groupBy("a", "b").count().agg(F.count("*"), F.max("count")).first()
+    assert made[0] == 8 * 7 // 2 and made[1] <= 10
+
+
 def test_only_the_first_place_keeps_a_passage(spark):
     sentence = lambda seed: " ".join(words(seed, 9)).capitalize() + "."
     passage = " ".join(sentence(s) for s in range(100, 107))
