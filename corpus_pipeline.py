@@ -15,6 +15,10 @@ from candela.llm.repeats import remove_repeats
 from candela.plans.store import release, stage
 
 
+# Ids of dropped documents that are sent to every task, 32 MB of them, so that no text is shuffled for the few that go.
+BROADCAST_IDS = 4_000_000
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language of the labelled ones."""
     model = language.train(docs.select("doc_id", "text", "lang"))
@@ -24,6 +28,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near copies."""
     copies = near_copy_groups(docs).where("component_id != doc_id").select("doc_id")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candela.llm import chat, language, near_copies, packing, token_files, tokens
 from candela.llm.compression import compress, decompress
 from candela.llm.fingerprints import fingerprint, likeness
@@ -116,6 +117,18 @@ def test_pairs_of_long_copies_are_made_a_few_times_only(spark):
     assert made[0] == 8 * 7 // 2 and made[1] <= 10
 
 
+def test_dropping_near_copies_shuffles_no_text(spark):
+    texts = [" ".join(words(96, 30)), " ".join(words(97, 30)), " ".join(words(96, 30)), None]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.one_of_near_copies(spark, documents(spark, texts), "")
+        assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(x.doc_id for x in kept.collect()) == [0, 1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_only_the_first_place_keeps_a_passage(spark):
     sentence = lambda seed: " ".join(words(seed, 9)).capitalize() + "."
     passage = " ".join(sentence(s) for s in range(100, 107))
